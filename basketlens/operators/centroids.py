@@ -42,6 +42,13 @@ class SegmentModel:
             cands.append(F.struct(sq.alias("sq"), F.lit(int(cid)).alias("cluster")))
         return F.array_min(F.array(*cands))
 
+    def cluster_of(self, recency: Column, frequency: Column, monetary: Column) -> Column:
+        """Nearest cluster of raw (recency, frequency, monetary) columns."""
+        z = []
+        for col, mu, s in zip((recency, frequency, monetary), self.scaler.mean, self.scaler.std):
+            z.append(F.lit(0.0) if s == 0.0 else (col.cast("double") - F.lit(mu)) / F.lit(s))
+        return self.nearest(z)["cluster"]
+
     def assign(self, rfm: DataFrame, keep: list[str] | None = None) -> DataFrame:
         """Cluster and Euclidean distance for each profile row."""
         keep = keep if keep is not None else list(rfm.columns)
@@ -72,7 +79,7 @@ def load_segment_model(table: DataFrame) -> SegmentModel:
     return SegmentModel(
         clusters=tuple(int(r["cluster"]) for r in rows),
         centers=tuple(tuple(float(x) for x in r["center"]) for r in rows),
-        scaler=Scaler(mean, std),  # type: ignore[arg-type]
+        scaler=Scaler(mean, std),
     )
 
 

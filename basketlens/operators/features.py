@@ -53,7 +53,7 @@ def fit_scaler(reference: DataFrame) -> Scaler:
         raise ValueError("cannot fit a scaler on no customers (did the outlier trim remove everyone?)")
     mean = tuple(float(row[f"mean_{m}"]) for m in METRICS)
     std = tuple(_finite_or_zero(row[f"std_{m}"]) for m in METRICS)
-    return Scaler(mean, std)  # type: ignore[arg-type]
+    return Scaler(mean, std)
 
 
 def _finite_or_zero(value) -> float:

@@ -44,15 +44,14 @@ def _first_reason(*pairs: tuple[Column, str]) -> Column:
     return out
 
 
-def parse_json_transactions(df: DataFrame, value: str = "value", truncate_price: bool = False) -> DataFrame:
-    """Parse JSON transaction lines.
+def json_columns(text: Column, truncate_price: bool = False) -> dict[str, Column]:
+    """Typed fields and fault reason of a JSON transaction line.
 
     Integers must be JSON integers (no fraction, exponent or quotes), the
     price a JSON number (an integer is fine; NaN and infinities are not),
     the date a string in basic ISO-8601 with fraction and offset.
     ``truncate_price`` drops the cents, as the original program's reader did.
     """
-    text = F.col(value)
     parsed = F.from_json(text, _JSON_SCHEMA, {"mode": "PERMISSIVE"})
     keys = F.json_object_keys(text)
     ts = parse_basic_iso(parsed["date"])
@@ -72,29 +71,23 @@ def parse_json_transactions(df: DataFrame, value: str = "value", truncate_price:
         (~parsed["date"].rlike(BASIC_ISO_REGEX), "date is not basic ISO-8601 with fraction and offset"),
         (ts.isNull(), "date is not a real calendar time"),
     ]
-    reason = _first_reason(*checks)
-    unit_price = price
-    if truncate_price:
-        unit_price = price.cast("bigint").cast("double")
-    return df.select(
-        "*",
-        parsed["customerId"].alias("customer_id"),
-        parsed["sku"].alias("sku"),
-        parsed["quantity"].alias("quantity"),
-        ts.alias("ts"),
-        unit_price.alias("unit_price"),
-        reason.isNull().alias("valid"),
-        reason.alias("reason"),
-    )
+    unit_price = price.cast("bigint").cast("double") if truncate_price else price
+    return {
+        "customer_id": parsed["customerId"],
+        "sku": parsed["sku"],
+        "quantity": parsed["quantity"],
+        "ts": ts,
+        "unit_price": unit_price,
+        "reason": _first_reason(*checks),
+    }
 
 
 def _split_integer(field: Column, kind: str) -> Column:
     return F.when(field.rlike(INTEGER_REGEX), field.try_cast(kind))
 
 
-def parse_csv_transactions(df: DataFrame, value: str = "value") -> DataFrame:
-    """Parse ``customer,sku,quantity,date,unitPrice`` lines (exactly five fields)."""
-    text = F.col(value)
+def csv_columns(text: Column) -> dict[str, Column]:
+    """Typed fields and fault reason of a ``customer,sku,quantity,date,unitPrice`` line."""
     parts = F.split(text, ",", -1)
     n = F.size(parts)
     cust = _split_integer(parts[0], "bigint")
@@ -112,32 +105,28 @@ def parse_csv_transactions(df: DataFrame, value: str = "value") -> DataFrame:
         (price.isNull(), "unit price is not a decimal number"),
     )
     valid = reason.isNull()
-    return df.select(
-        "*",
-        F.when(valid, cust).alias("customer_id"),
-        F.when(valid, sku).alias("sku"),
-        F.when(valid, qty).alias("quantity"),
-        F.when(valid, ts).alias("ts"),
-        F.when(valid, price).alias("unit_price"),
-        valid.alias("valid"),
-        reason.alias("reason"),
-    )
+    return {
+        "customer_id": F.when(valid, cust),
+        "sku": F.when(valid, sku),
+        "quantity": F.when(valid, qty),
+        "ts": F.when(valid, ts),
+        "unit_price": F.when(valid, price),
+        "reason": reason,
+    }
 
 
-def parse_rating_lines(df: DataFrame, value: str = "value") -> DataFrame:
-    """Parse ``customer::sku[::quantity[::...]]`` lines.
+def rating_columns(text: Column) -> dict[str, Column]:
+    """Fields and fault reason of a ``customer::sku[::quantity[::...]]`` line.
 
     The first two fields must be integers; the quantity is the third field
     when it is an integer, else 1.  Further fields are ignored.  The sale time
     (fourth field) is kept when it is a valid date, for audits.
     """
-    text = F.col(value)
     parts = F.split(text, "::", -1)
     n = F.size(parts)
     cust = _split_integer(parts[0], "bigint")
     sku = F.when(n >= 2, _split_integer(F.get(parts, 1), "bigint"))
-    third = F.get(parts, 2)
-    qty = F.coalesce(F.when(n >= 3, _split_integer(third, "int")), F.lit(1))
+    qty = F.coalesce(F.when(n >= 3, _split_integer(F.get(parts, 2), "int")), F.lit(1))
     ts = F.when(n >= 4, parse_basic_iso(F.get(parts, 3)))
     reason = _first_reason(
         (text.isNull() | (F.length(text) == 0), "empty line"),
@@ -146,17 +135,63 @@ def parse_rating_lines(df: DataFrame, value: str = "value") -> DataFrame:
         (sku.isNull(), "sku is not an integer"),
     )
     valid = reason.isNull()
+    return {
+        "customer_id": F.when(valid, cust),
+        "sku": F.when(valid, sku),
+        "quantity": F.when(valid, qty),
+        "ts": F.when(valid, ts),
+        "unit_price": F.lit(None).cast("double"),
+        "reason": reason,
+    }
+
+
+def _with_fields(df: DataFrame, cols: dict[str, Column], keep_price: bool = True) -> DataFrame:
+    names = ["customer_id", "sku", "quantity", "ts"] + (["unit_price"] if keep_price else [])
     return df.select(
         "*",
-        F.when(valid, cust).alias("customer_id"),
-        F.when(valid, sku).alias("sku"),
-        F.when(valid, qty).alias("quantity"),
-        F.when(valid, ts).alias("ts"),
-        valid.alias("valid"),
-        reason.alias("reason"),
+        *[cols[n].alias(n) for n in names],
+        cols["reason"].isNull().alias("valid"),
+        cols["reason"].alias("reason"),
     )
 
 
+def parse_json_transactions(df: DataFrame, value: str = "value", truncate_price: bool = False) -> DataFrame:
+    """Add typed fields, ``valid`` and ``reason`` for JSON transaction lines."""
+    return _with_fields(df, json_columns(F.col(value), truncate_price))
+
+
+def parse_csv_transactions(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add typed fields, ``valid`` and ``reason`` for comma-separated lines."""
+    return _with_fields(df, csv_columns(F.col(value)))
+
+
+def parse_rating_lines(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add fields, ``valid`` and ``reason`` for recommender training lines."""
+    return _with_fields(df, rating_columns(F.col(value)), keep_price=False)
+
+
+def columns_for(line_format: str, text: Column) -> dict[str, Column]:
+    if line_format == "json":
+        return json_columns(text)
+    if line_format == "csv":
+        return csv_columns(text)
+    if line_format == "ratings":
+        return rating_columns(text)
+    raise ValueError(f"unknown line format {line_format!r}")
+
+
+def columns_by_format(line_format: Column, text: Column) -> dict[str, Column]:
+    """Fields of a line whose format is given per row; only the matching parser runs."""
+    out: dict[str, Column] = {}
+    per = {f: columns_for(f, text) for f in ("json", "csv", "ratings")}
+    for name in ("customer_id", "sku", "quantity", "ts", "unit_price", "reason"):
+        expr = F.lit(None)
+        for f, cols in per.items():
+            expr = F.when(line_format == F.lit(f), cols[name]).otherwise(expr)
+        out[name] = expr
+    return out
+
+
 def parse_lines(df: DataFrame, line_format: str, value: str = "value") -> DataFrame:
     """Parse lines of any of the three formats (see ``landing.folder_format``)."""
     if line_format == "json":
