@@ -44,6 +44,8 @@ def bounds_dict(bounds: DataFrame) -> dict[str, tuple[float, float]]:
     rows = bounds.limit(len(METRICS) + 1).collect()
     if len(rows) > len(METRICS):
         raise ValueError("bounds must have one row per metric")
+    if {r["metric"] for r in rows} != set(METRICS):
+        raise ValueError("no customer profiles to take outlier bounds from")
     return {r["metric"]: (float(r["p5"]), float(r["p95"])) for r in rows}
 
 

@@ -21,7 +21,7 @@ from basketlens.session import exists, rename
 from basketlens.sinks.bulk import write_documents
 from basketlens.sinks.documents import RATING_INDEX, daily_index, rating_document, stable_id
 from basketlens.sources.formats import fail_on_invalid, parse_rating_lines
-from basketlens.sources.landing import task_lines
+from basketlens.sources.landing import DEFAULT_BUCKET, task_lines
 
 DEFAULT_WRITE_TIME = "2021-01-01 23:59:59"
 
@@ -54,13 +54,17 @@ def train_recommender(
     rating: str = "quantity",
     on_error: str = "quarantine",
     rejects_path: str | None = None,
+    bucket: str = DEFAULT_BUCKET,
 ) -> DataFrame:
-    """Whole training; returns the factor rows (kind, id, features)."""
+    """Whole training; returns the factor rows (kind, id, features).
+
+    ``bucket`` is the root the lines' paths start with.
+    """
     from pyspark.ml.recommendation import ALSModel
 
     if not model_location:
         raise ValueError("a model location is required")
-    folder = task_lines(lines, "Recommendations", "Training").select("path", "value")
+    folder = task_lines(lines, "Recommendations", "Training", bucket).select("path", "value")
     ratings = implicit_ratings(interactions_from_lines(folder, on_error, rejects_path), rating=rating)
     model, split = train_factor_model(ratings, seed=seed, implicit=implicit)
     test = split.where(F.col("side") == "test").select("customer_id", "sku", "rating")

@@ -82,6 +82,9 @@ def read_landed_files(spark: SparkSession, root: str, task: str, phase: str) ->
     ``root`` is the bucket or folder URI holding the task folders.  Hidden and
     temporary names are skipped by the file listing and again by the path rule.
     """
+    from basketlens.session import qualify
+
+    root = qualify(spark, root)
     folder = folder_prefix(task, phase, root)
     return (
         spark.read.option("recursiveFileLookup", "true")

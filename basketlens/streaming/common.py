@@ -19,14 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def qualify(spark: SparkSession, path: str) -> str:
-    """Fully qualified URI of a path (``/x`` becomes ``file:/x``), as file metadata reports it."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return str(fs.makeQualified(hpath)).rstrip("/")
-
-
 def batch_folder(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/batch_id={batch_id}"
 

@@ -18,7 +18,8 @@ from basketlens.sinks.bulk import write_documents
 from basketlens.sinks.documents import RATING_INDEX, daily_index, rating_document, stable_id
 from basketlens.sources.formats import parse_csv_transactions
 from basketlens.sources.landing import folder_prefix, in_folder
-from basketlens.streaming.common import batch_write_time, qualify, read_batches, write_batch
+from basketlens.session import qualify
+from basketlens.streaming.common import batch_write_time, read_batches, write_batch
 
 TXN = ["customer_id", "sku", "quantity", "ts", "unit_price", "path"]
 
