@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators.ratings import implicit_ratings as ratings_of
 from basketlens.operators.ratings import split_ratings
-from basketlens.session import ensure_utc
+from basketlens.session import ensure_utc, spread
 from basketlens.sources import landing
 from basketlens.functions.columns import parse_basic_iso
 from basketlens.sources.formats import (
@@ -29,7 +29,7 @@ TXN_COLUMNS = ["customer_id", "sku", "quantity", "ts", "unit_price", "path"]
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_utc(spark)
-    return read_table(spark, tables_dir, "landed_lines")
+    return spread(read_table(spark, tables_dir, "landed_lines"))
 
 
 def scan_task_files(spark: SparkSession, tables_dir: str, task: str = "KMeans", phase: str = "Training") -> DataFrame:
@@ -97,7 +97,7 @@ def ingest_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = tagged.where(F.col("task").isNotNull())
     cols = columns_by_format(F.col("fmt"), F.col("value"))
     parsed = tagged.select(
-        "task", "phase", "path", "modified_at", cols["reason"].isNull().alias("valid"), cols["ts"].alias("ts")
+        "task", "phase", "path", "modified_at", cols["valid"].alias("valid"), cols["ts"].alias("ts")
     )
     return parsed.groupBy("task", "phase", "path").agg(
         F.count(F.lit(1)).alias("lines"),

@@ -25,7 +25,7 @@ AS_OF = rfm_ops.DEFAULT_AS_OF
 def _kept_features(spark: SparkSession, tables_dir: str, as_of: str):
     ensure_utc(spark)
     _, kept, scaler = seg_plan.standardized_training_set(read_purchases(spark, tables_dir), as_of)
-    return kept, scaler, feature_vectors(scaler.standardize(kept)).coalesce(spark.sparkContext.defaultParallelism)
+    return kept, scaler, feature_vectors(scaler.standardize(kept))
 
 
 def kmeans_train(spark: SparkSession, tables_dir: str, k: int = 5, as_of: str = AS_OF, seed: int = 42) -> DataFrame:

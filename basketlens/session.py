@@ -20,13 +20,12 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``.  Only a local session without
-    that setting gets a fresh temporary folder; on a cluster a machine-local
-    folder would be wrong, so the setting is then required.
+    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
+    folder).  Only a local session without either gets a fresh temporary
+    folder; on a cluster a machine-local folder would be wrong, so the
+    setting is then required.
     """
-    path = spark.conf.get(_CHECKPOINT_KEY, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    path = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
         master = spark.sparkContext.master
         if not master.startswith("local"):
@@ -34,8 +33,9 @@ def shared_dir(spark: SparkSession) -> str:
                 f"{_CHECKPOINT_KEY} must name a shared folder on a cluster (master {master})"
             )
         path = tempfile.mkdtemp(prefix="basketlens-")
-        spark.conf.set(_CHECKPOINT_KEY, path)
-    spark.sparkContext.setCheckpointDir(path)
+        spark.sparkContext.setCheckpointDir(path)
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -50,6 +50,18 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer splits than there are cores over all cores.
+
+    Large inputs arrive as many splits and are left alone; a few big files
+    (or one) would otherwise be parsed by a few tasks.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def local_path(uri: str) -> str | None:
     """The local file path of a ``file:`` URI or a plain path, else None."""
     if uri.startswith("file:"):

@@ -72,13 +72,25 @@ def json_columns(text: Column, truncate_price: bool = False) -> dict[str, Column
         (ts.isNull(), "date is not a real calendar time"),
     ]
     unit_price = price.cast("bigint").cast("double") if truncate_price else price
+    # A line whose typed fields all parsed is valid; only the others pay for
+    # the extra parses that name the fault.
+    ok = F.lit(True)
+    for key in ("customerId", "sku", "quantity", "unitPrice"):
+        ok = ok & parsed[key].isNotNull()
+    ok = ok & ts.isNotNull() & ~F.isnan(price) & (F.abs(price) != float("inf")) & F.startswith(
+        F.ltrim(text), F.lit("{")
+    )
+    reason = F.when(ok, F.lit(None).cast("string")).otherwise(
+        F.coalesce(_first_reason(*checks), F.lit("not a transaction object"))
+    )
     return {
         "customer_id": parsed["customerId"],
         "sku": parsed["sku"],
         "quantity": parsed["quantity"],
         "ts": ts,
         "unit_price": unit_price,
-        "reason": _first_reason(*checks),
+        "reason": reason,
+        "valid": ok,
     }
 
 
@@ -112,6 +124,7 @@ def csv_columns(text: Column) -> dict[str, Column]:
         "ts": F.when(valid, ts),
         "unit_price": F.when(valid, price),
         "reason": reason,
+        "valid": valid,
     }
 
 
@@ -142,15 +155,17 @@ def rating_columns(text: Column) -> dict[str, Column]:
         "ts": F.when(valid, ts),
         "unit_price": F.lit(None).cast("double"),
         "reason": reason,
+        "valid": valid,
     }
 
 
 def _with_fields(df: DataFrame, cols: dict[str, Column], keep_price: bool = True) -> DataFrame:
     names = ["customer_id", "sku", "quantity", "ts"] + (["unit_price"] if keep_price else [])
+    valid = cols["valid"] if "valid" in cols else cols["reason"].isNull()
     return df.select(
         "*",
         *[cols[n].alias(n) for n in names],
-        cols["reason"].isNull().alias("valid"),
+        valid.alias("valid"),
         cols["reason"].alias("reason"),
     )
 
@@ -184,7 +199,7 @@ def columns_by_format(line_format: Column, text: Column) -> dict[str, Column]:
     """Fields of a line whose format is given per row; only the matching parser runs."""
     out: dict[str, Column] = {}
     per = {f: columns_for(f, text) for f in ("json", "csv", "ratings")}
-    for name in ("customer_id", "sku", "quantity", "ts", "unit_price", "reason"):
+    for name in ("customer_id", "sku", "quantity", "ts", "unit_price", "reason", "valid"):
         expr = F.lit(None)
         for f, cols in per.items():
             expr = F.when(line_format == F.lit(f), cols[name]).otherwise(expr)

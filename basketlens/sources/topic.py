@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.session import spread
 from basketlens.sources.formats import parse_json_transactions
 
 TOPIC_KEY = ["topic", "partition", "offset"]
@@ -43,7 +44,8 @@ def parse_topic_values(records: DataFrame) -> DataFrame:
         "unit_price",
         "produced_at",
         "line",
-        reason.isNull().alias("valid"),
+        # A null line (tombstone, bad UTF-8) never parses, so the cheap flag covers it.
+        F.col("valid").alias("valid"),
         reason.alias("reason"),
     )
 
@@ -55,7 +57,7 @@ def decode_topic_records(records: DataFrame) -> DataFrame:
     de-duplicating shuffle.
     """
     return (
-        parse_topic_values(records)
+        parse_topic_values(spread(records))
         .where("valid")
         .select(*DECODED_COLUMNS)
         .dropDuplicates(TOPIC_KEY)
