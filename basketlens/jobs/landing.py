@@ -17,6 +17,7 @@ from basketlens.sources import landing
 from basketlens.functions.columns import parse_basic_iso
 from basketlens.sources.formats import (
     columns_by_format,
+    enforce,
     parse_csv_transactions,
     parse_json_transactions,
     parse_lines,
@@ -67,12 +68,25 @@ def ingest_rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_transactions(
     spark: SparkSession, tables_dir: str, task: str = "KMeans", phase: str = "Training"
 ) -> DataFrame:
-    """Every line of a task folder with its validity and the reason it fails."""
+    """Every line of a task folder with its validity and the reason it fails.
+
+    Loads act on this with :func:`basketlens.sources.formats.enforce`: fail on
+    the first bad line by default, or quarantine bad lines and continue.
+    """
     lines = union_task_lines(spark, tables_dir, task, phase)
     parsed = parse_lines(lines, landing.folder_format(task, phase))
     return parsed.select("path", "value", "valid", "reason")
 
 
+def checked_transactions(
+    spark: SparkSession, tables_dir: str, task: str = "KMeans", phase: str = "Training",
+    on_error: str = "fail", rejects_path: str | None = None,
+) -> DataFrame:
+    """Valid parsed lines of a task folder; bad lines fail the job or go to ``rejects_path``."""
+    lines = union_task_lines(spark, tables_dir, task, phase)
+    return enforce(parse_lines(lines, landing.folder_format(task, phase)), on_error, rejects_path)
+
+
 def normalize_timestamps(spark: SparkSession, tables_dir: str, task: str = "KMeans", phase: str = "Training") -> DataFrame:
     """UTC instant of the date text of every JSON object line with a string date."""
     lines = union_task_lines(spark, tables_dir, task, phase)

@@ -9,13 +9,19 @@ overflow deep in the fit.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
 
-def check_id_range(ratings: DataFrame) -> None:
+RATINGS_PER_BLOCK = 500_000
+
+
+def check_id_range(ratings: DataFrame) -> int:
+    """Fail unless all ids fit in 32 bits; returns the number of ratings."""
     row = ratings.agg(
         F.min("customer_id").alias("c0"), F.max("customer_id").alias("c1"),
         F.min("sku").alias("s0"), F.max("sku").alias("s1"), F.count(F.lit(1)).alias("n"),
@@ -25,6 +31,7 @@ def check_id_range(ratings: DataFrame) -> None:
     for name, lo, hi in (("customer_id", row["c0"], row["c1"]), ("sku", row["s0"], row["s1"])):
         if lo < INT32_MIN or hi > INT32_MAX:
             raise ValueError(f"{name} values must fit in 32 bits for ALS; found range [{lo}, {hi}]")
+    return int(row["n"])
 
 
 def fit_als(
@@ -39,7 +46,11 @@ def fit_als(
     """Fit an ``ALSModel`` on (customer_id, sku, rating)."""
     from pyspark.ml.recommendation import ALS
 
-    check_id_range(ratings)
+    n = check_id_range(ratings)
+    # Factor blocks grow with the data, up to one per core: few ratings in
+    # many blocks only add per-iteration shuffle overhead.
+    cores = ratings.sparkSession.sparkContext.defaultParallelism
+    blocks = max(1, min(cores, math.ceil(n / RATINGS_PER_BLOCK)))
     data = ratings.select(
         F.col("customer_id").cast("int").alias("customer_id"),
         F.col("sku").cast("int").alias("sku"),
@@ -56,6 +67,8 @@ def fit_als(
         alpha=alpha,
         seed=seed,
         coldStartStrategy="drop",
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
     )
     return als.fit(data)
 

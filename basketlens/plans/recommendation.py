@@ -20,7 +20,7 @@ from basketlens.operators.ratings import implicit_ratings, split_ratings
 from basketlens.session import exists, rename
 from basketlens.sinks.bulk import write_documents
 from basketlens.sinks.documents import RATING_INDEX, daily_index, rating_document, stable_id
-from basketlens.sources.formats import fail_on_invalid, parse_rating_lines
+from basketlens.sources.formats import enforce, parse_rating_lines
 from basketlens.sources.landing import DEFAULT_BUCKET, task_lines
 
 DEFAULT_WRITE_TIME = "2021-01-01 23:59:59"
@@ -28,12 +28,7 @@ DEFAULT_WRITE_TIME = "2021-01-01 23:59:59"
 
 def interactions_from_lines(lines: DataFrame, on_error: str = "quarantine", rejects_path: str | None = None) -> DataFrame:
     """(customer_id, sku, quantity) of valid rating lines; bad lines fail or are set aside."""
-    parsed = parse_rating_lines(lines)
-    if on_error == "fail":
-        return fail_on_invalid(parsed).select("customer_id", "sku", "quantity")
-    if rejects_path:
-        parsed.where(~F.col("valid")).select("path", "value", "reason").write.mode("append").parquet(rejects_path)
-    return parsed.where("valid").select("customer_id", "sku", "quantity")
+    return enforce(parse_rating_lines(lines), on_error, rejects_path).select("customer_id", "sku", "quantity")
 
 
 def train_factor_model(ratings: DataFrame, seed: int = 42, implicit: bool = True, rank: int = 10,

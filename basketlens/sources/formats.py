@@ -52,7 +52,12 @@ def json_columns(text: Column, truncate_price: bool = False) -> dict[str, Column
     the date a string in basic ISO-8601 with fraction and offset.
     ``truncate_price`` drops the cents, as the original program's reader did.
     """
-    parsed = F.from_json(text, _JSON_SCHEMA, {"mode": "PERMISSIVE"})
+    # Strict JSON: no single-quoted strings, comments or leading zeros.
+    parsed = F.from_json(
+        text, _JSON_SCHEMA,
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowComments": "false",
+         "allowNumericLeadingZeros": "false", "allowUnquotedFieldNames": "false"},
+    )
     keys = F.json_object_keys(text)
     ts = parse_basic_iso(parsed["date"])
     price = parsed["unitPrice"]
@@ -218,6 +223,23 @@ def parse_lines(df: DataFrame, line_format: str, value: str = "value") -> DataFr
     raise ValueError(f"unknown line format {line_format!r}")
 
 
+def enforce(parsed: DataFrame, on_error: str = "fail", rejects_path: str | None = None) -> DataFrame:
+    """Valid rows of parsed lines; bad lines fail the job or are quarantined.
+
+    ``on_error="fail"`` stops at the first bad line with its reason;
+    ``"quarantine"`` appends bad lines (path, value, reason) to ``rejects_path``
+    and continues with the valid ones.
+    """
+    if on_error == "fail":
+        return fail_on_invalid(parsed)
+    if on_error != "quarantine":
+        raise ValueError("on_error must be 'fail' or 'quarantine'")
+    if rejects_path:
+        keep = [c for c in ("path", "value", "reason") if c in parsed.columns]
+        parsed.where(~F.col("valid")).select(*keep).write.mode("append").parquet(rejects_path)
+    return parsed.where("valid").drop("valid", "reason")
+
+
 def fail_on_invalid(parsed: DataFrame) -> DataFrame:
     """Make the job fail on the first invalid line, naming its fault.
 
