@@ -73,9 +73,7 @@ def write_rating_lines(scored: DataFrame, output: str | None) -> None:
     """Text output of scored pairs; nothing is written without an output path."""
     if not output:
         return
-    scored.select(rating_line(F.col("customer_id"), F.col("sku"), F.col("rating")).alias("value")).write.mode(
-        "overwrite"
-    ).text(output)
+    scored.select(rating_line(F.col("customer_id"), F.col("sku"), F.col("rating")).alias("value")).write.text(output)
 
 
 def read_rating_text(spark: SparkSession, output: str) -> DataFrame:

@@ -8,13 +8,11 @@ ROC curve is written beside it.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators.churn import area_under_roc, churn_scores, fit_churn_model
-from basketlens.session import rename
+from basketlens.session import commit_version, new_version_dir
 from basketlens.sinks.bulk import write_documents
 from basketlens.sinks.documents import daily_index, stable_id
 
@@ -22,12 +20,12 @@ CHURN_INDEX = "idx-churn-process-output"
 
 
 def _save(spark: SparkSession, model, auc: float, location: str, kind: str) -> None:
-    staging = f"{location.rstrip('/')}.staging-{uuid.uuid4().hex[:8]}"
-    model.write().overwrite().save(f"{staging}/model")
+    version = new_version_dir(location)
+    model.write().save(f"{version}/model")
     spark.createDataFrame([(kind, auc)], "evaluated_on string, area_under_roc double").coalesce(1).write.parquet(
-        f"{staging}/evaluation"
+        f"{version}/evaluation"
     )
-    rename(spark, staging, location)
+    commit_version(spark, location, version)
 
 
 def churn_prediction(spark: SparkSession, labels: DataFrame, model_location: str, seed: int = 42) -> DataFrame:

@@ -2,22 +2,21 @@
 
 Training reads the Recommendations/Training ``::`` lines, sums quantities
 into implicit ratings, splits pairs 80/20 by a hash of the pair, fits
-implicit ALS on the training side and measures the hold-out side.  The saved
-model folder holds the MLlib model (``als/``) and the hold-out metrics
-(``holdout/``); it is moved into place only after a successful fit.
+implicit ALS on the training side and measures the hold-out side.  Each fit is
+saved as a new version folder holding the MLlib model (``als/``) and the
+hold-out metrics (``holdout/``), made current by a pointer only after the
+fit and the write succeeded.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators.als import customer_factor_table, factor_rows, fit_als, product_factor_table
 from basketlens.operators.factors import holdout_metrics, top_n_products
 from basketlens.operators.ratings import implicit_ratings, split_ratings
-from basketlens.session import exists, rename
+from basketlens.session import commit_version, current_version, new_version_dir
 from basketlens.sinks.bulk import write_documents
 from basketlens.sinks.documents import RATING_INDEX, daily_index, rating_document, stable_id
 from basketlens.sources.formats import enforce, parse_rating_lines
@@ -64,19 +63,20 @@ def train_recommender(
     model, split = train_factor_model(ratings, seed=seed, implicit=implicit)
     test = split.where(F.col("side") == "test").select("customer_id", "sku", "rating")
     metrics = holdout_metrics(test, customer_factor_table(model), product_factor_table(model))
-    staging = f"{model_location.rstrip('/')}.staging-{uuid.uuid4().hex[:8]}"
-    model.write().overwrite().save(f"{staging}/als")
-    metrics.coalesce(1).write.parquet(f"{staging}/holdout")
-    rename(spark, staging, model_location)
-    return factor_rows(ALSModel.load(f"{model_location}/als"))
+    version = new_version_dir(model_location)
+    model.write().save(f"{version}/als")
+    metrics.coalesce(1).write.parquet(f"{version}/holdout")
+    commit_version(spark, model_location, version)
+    return factor_rows(ALSModel.load(f"{version}/als"))
 
 
 def load_factor_model(spark: SparkSession, model_location: str):
     from pyspark.ml.recommendation import ALSModel
 
-    if not exists(spark, f"{model_location}/als"):
+    version = current_version(spark, model_location)
+    if version is None:
         raise FileNotFoundError(f"no factor model at {model_location}")
-    return ALSModel.load(f"{model_location}/als")
+    return ALSModel.load(f"{version}/als")
 
 
 def recommender_train_or_load(

@@ -6,15 +6,17 @@ to the same state per customer and merged by customer: new customers are
 inserted, known ones updated.  Because the state is a monoid, the merged
 snapshot equals one pass over all rows.
 
-Layout: ``<root>/v<NNNNNN>/`` holds one complete version as Parquet; a
-version counts only once its ``_applied.json`` (the increments it contains)
-is written, which happens after the data.  Applying an increment whose id a
+Layout: ``<root>/v<NNNNNN>-<attempt>/`` holds one complete version as
+Parquet; a version counts only once its ``_applied.json`` (the increments it
+contains) is written, which happens after the data.  Nothing is overwritten
+or removed.  Applying an increment whose id a
 version already lists changes nothing, so reruns are safe.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,13 +46,14 @@ class RfmSnapshot:
         out = []
         for status in self._fs.listStatus(root):
             name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit():
+            number = name[1:].split("-", 1)[0]
+            if name.startswith("v") and number.isdigit():
                 if self._fs.exists(self._path(f"{self.root}/{name}/_applied.json")):
-                    out.append(int(name[1:]))
+                    out.append((int(number), name))
         return sorted(out)
 
-    def _version_dir(self, v: int) -> str:
-        return f"{self.root}/v{v:06d}"
+    def _version_dir(self, v) -> str:
+        return f"{self.root}/{v[1]}"
 
     def applied(self) -> list[str]:
         versions = self._versions()
@@ -64,8 +67,10 @@ class RfmSnapshot:
             stream.close()
 
     def _commit(self, state: DataFrame, version: int, applied: list[str]) -> None:
-        target = self._version_dir(version)
-        state.select(*STATE_COLUMNS).write.mode("overwrite").parquet(target)
+        # A fresh folder per attempt: an attempt that failed before its
+        # ``_applied.json`` is never read and never overwritten.
+        target = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+        state.select(*STATE_COLUMNS).write.parquet(target)
         out = self._fs.create(self._path(f"{target}/_applied.json"), True)
         try:
             out.write(bytearray(json.dumps(applied).encode("utf-8")))
@@ -103,7 +108,7 @@ class RfmSnapshot:
             .cast("decimal(38,12)")
             .alias("monetary_exact"),
         )
-        self._commit(merged, versions[-1] + 1, applied + [increment_id])
+        self._commit(merged, versions[-1][0] + 1, applied + [increment_id])
         return True
 
     def profiles(self, as_of=rfm_ops.DEFAULT_AS_OF) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,27 +88,71 @@ def exists(spark: SparkSession, uri: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def rename(spark: SparkSession, src: str, dst: str) -> None:
-    """Rename a path on its Hadoop file system, replacing ``dst`` if present.
-
-    Used to publish a freshly written model only after it was written in full.
-    """
+def _fs(spark: SparkSession, uri: str):
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    s = jvm.org.apache.hadoop.fs.Path(src)
-    d = jvm.org.apache.hadoop.fs.Path(dst)
-    fs = s.getFileSystem(conf)
-    old = None
-    if fs.exists(d):
-        old = jvm.org.apache.hadoop.fs.Path(dst + ".replaced-" + uuid.uuid4().hex[:8])
-        if not fs.rename(d, old):
-            raise RuntimeError(f"could not move aside {dst}")
-    if not fs.rename(s, d):
-        if old is not None:
-            fs.rename(old, d)
-        raise RuntimeError(f"could not publish {src} as {dst}")
-    if old is not None:
-        fs.delete(old, True)
+    hpath = jvm.org.apache.hadoop.fs.Path(uri)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_text_file(spark: SparkSession, uri: str, text: str) -> bool:
+    """Create a small text file; returns False (writing nothing) when it exists."""
+    _, hpath, fs = _fs(spark, uri)
+    if fs.exists(hpath):
+        return False
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    return True
+
+
+def read_text_file(spark: SparkSession, uri: str) -> str:
+    jvm, hpath, fs = _fs(spark, uri)
+    stream = fs.open(hpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
+def list_names(spark: SparkSession, uri: str) -> list[str]:
+    """Names directly below a folder (empty when it does not exist)."""
+    _, hpath, fs = _fs(spark, uri)
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
+
+
+def new_version_dir(location: str) -> str:
+    """A fresh folder for the next version of something stored at ``location``."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{location.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_version(spark: SparkSession, location: str, version_dir: str) -> None:
+    """Make a fully written version current by adding a pointer file.
+
+    Nothing is overwritten or removed: older versions stay readable, and a
+    failed write never gets a pointer, so readers keep the previous version.
+    """
+    name = version_dir.rstrip("/").rsplit("/", 1)[1]
+    stamp = f"{time.time_ns():020d}"
+    write_text_file(spark, f"{location.rstrip('/')}/current-{stamp}-{uuid.uuid4().hex[:8]}.txt", name)
+
+
+def current_version(spark: SparkSession, location: str) -> str | None:
+    """The folder of the latest committed version, or None."""
+    pointers = [n for n in list_names(spark, location) if n.startswith("current-") and n.endswith(".txt")]
+    if not pointers:
+        return None
+    return f"{location.rstrip('/')}/{read_text_file(spark, location.rstrip('/') + '/' + pointers[-1]).strip()}"
 
 
 def default_session(app: str = "basketlens", cores: int | None = None) -> SparkSession:

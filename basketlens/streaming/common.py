@@ -1,39 +1,59 @@
 """Pieces shared by the streaming queries.
 
-Sink pattern: ``foreachBatch`` writes each micro-batch's output to its own
-folder ``<table>/batch_id=<n>`` with overwrite.  A batch replayed after a
-failure rewrites its own folder, so outputs stay exactly-once even though
-``foreachBatch`` itself is at-least-once.  Keyed tables ("upserts") are
-written the same way: every batch adds the current value of the keys it
-changed, and a reader keeps the row of the latest batch per key.
+Sink pattern: ``foreachBatch`` writes each micro-batch's output to a fresh
+attempt folder ``<table>/batch_id=<n>/attempt=<id>`` and then adds a commit
+marker ``<table>/_commits/batch-<n>.txt`` naming that attempt.  Readers see
+committed attempts only, so the partial output of an attempt that failed is
+ignored, and a batch that is replayed after it was committed writes nothing
+again.  Outputs stay exactly-once although ``foreachBatch`` itself is
+at-least-once, and nothing is overwritten or removed.  Keyed tables
+("upserts") use the same folders: every batch adds the current value of the
+keys it changed, and a reader keeps the row of the latest batch per key.
 """
 
 from __future__ import annotations
 
 import json
 import time
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from basketlens.session import exists, read_text_file, write_text_file
 
-def batch_folder(table: str, batch_id: int) -> str:
-    return f"{table.rstrip('/')}/batch_id={batch_id}"
+
+def _marker(table: str, batch_id: int) -> str:
+    return f"{table.rstrip('/')}/_commits/batch-{batch_id}.txt"
+
+
+def batch_committed(spark: SparkSession, table: str, batch_id: int) -> bool:
+    return exists(spark, _marker(table, batch_id))
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows, replacing any partial output of an earlier attempt."""
-    df.write.mode("overwrite").format(fmt).save(batch_folder(table, batch_id))
+    """Write one micro-batch's rows once; a replay of a committed batch writes nothing."""
+    spark = df.sparkSession
+    if batch_committed(spark, table, batch_id):
+        return
+    attempt = uuid.uuid4().hex
+    df.write.format(fmt).save(f"{table.rstrip('/')}/batch_id={batch_id}/attempt={attempt}")
+    write_text_file(spark, _marker(table, batch_id), attempt)
 
 
 def read_batches(spark: SparkSession, table: str, schema: str | None = None, fmt: str = "parquet") -> DataFrame:
-    """All rows written by :func:`write_batch` (with a ``batch_id`` column)."""
-    reader = spark.read.format(fmt)
+    """Committed rows written by :func:`write_batch`, with a ``batch_id`` column."""
+    reader = spark.read.format(fmt).option("basePath", table)
     if schema:
-        reader = reader.schema(schema)
-    return reader.load(table)
+        reader = reader.schema(schema + ", batch_id int, attempt string")
+    rows = reader.load(table)
+    commits = spark.read.text(f"{table.rstrip('/')}/_commits").select(
+        F.regexp_extract(F.input_file_name(), r"batch-([0-9]+)\.txt$", 1).cast("int").alias("batch_id"),
+        F.trim("value").alias("attempt"),
+    )
+    return rows.join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -49,24 +69,10 @@ def batch_write_time(spark: SparkSession, table: str, batch_id: int, fixed: str
     """
     if fixed:
         return fixed
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/_write_times/{batch_id}.json")
-    fs = path.getFileSystem(conf)
-    if fs.exists(path):
-        stream = fs.open(path)
-        try:
-            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return json.loads(reader.readLine())["write_time"]
-        finally:
-            stream.close()
+    path = f"{table.rstrip('/')}/_write_times/batch-{batch_id}.json"
     now = datetime.now(timezone.utc).strftime("%Y-%m-%d %H:%M:%S")
-    out = fs.create(path, True)
-    try:
-        out.write(bytearray(json.dumps({"write_time": now}).encode("utf-8")))
-    finally:
-        out.close()
-    return now
+    write_text_file(spark, path, json.dumps({"write_time": now}))
+    return json.loads(read_text_file(spark, path))["write_time"]
 
 
 def run_batches(query: StreamingQuery, batches: int, timeout_s: float = 600.0) -> None:
