@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import timestamp_lit
-from basketlens.operators.factors import holdout_metrics, score_pairs, top_n_products
+from basketlens.operators.factors import catalogue_coverage, holdout_metrics, score_pairs, top_n_products
 from basketlens.session import ensure_utc
 from basketlens.sources.tables import read_purchases, read_table
 
@@ -42,3 +42,11 @@ def recommend_top_n(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFr
     """The ``n`` best-scoring products of every customer with factors."""
     cf, pf = _factors(spark, tables_dir)
     return top_n_products(cf, pf, n)
+
+
+def recommendation_coverage(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Share of the catalogue in anyone's top ``n``, and the share of units sold on those products."""
+    cf, pf = _factors(spark, tables_dir)
+    top = top_n_products(cf, pf, n).select("customer_id", "sku")
+    sales = read_purchases(spark, tables_dir).select("sku", "quantity")
+    return catalogue_coverage(top, pf, sales)

@@ -109,3 +109,9 @@ def train_churn_model(spark: SparkSession, tables_dir: str, cutoff: str = DEFAUL
     labels = _labels(spark, tables_dir, cutoff, horizon_days)
     sink = {"transport": "file", "path": run_dir(spark, "churn-index")}
     return churn_plan.train_churn_model(spark, labels, run_dir(spark, "churn-model"), sink_options=sink)
+
+
+def churn_holdout_evaluation(spark: SparkSession, tables_dir: str, cutoff: str = DEFAULT_CUTOFF,
+                             horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
+    """Area under the ROC curve and log-loss of the churn model, on its training and held-out customers."""
+    return churn_plan.evaluate_churn_model(_labels(spark, tables_dir, cutoff, horizon_days))

@@ -129,3 +129,28 @@ def top_n_products(customer_factors: DataFrame, product_factors: DataFrame, n: i
     w = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("sku").asc())
     ranked = cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select("customer_id", F.col("rank").cast("int").alias("rank"), "sku", "score")
+
+
+def catalogue_coverage(top: DataFrame, product_factors: DataFrame, sales: DataFrame) -> DataFrame:
+    """How much of the catalogue the recommendations reach, and its sales weight.
+
+    ``top`` has (customer_id, sku); ``sales`` has (sku, quantity).  One row:
+    products with factors, products recommended to anyone, their share of the
+    catalogue, and the share of units sold that falls on recommended products.
+    """
+    recommended = top.select("sku").distinct().withColumn("rec", F.lit(True))
+    catalogue = product_factors.select("sku").distinct().withColumn("in_catalogue", F.lit(True))
+    units = sales.groupBy("sku").agg(F.sum("quantity").alias("units"))
+    per_product = units.join(catalogue, "sku", "full_outer").join(recommended, "sku", "left")
+    agg = per_product.agg(
+        F.count_if(F.col("in_catalogue").isNotNull()).alias("catalogue_products"),
+        F.count_if(F.col("rec").isNotNull()).alias("recommended_products"),
+        F.sum(F.coalesce("units", F.lit(0))).alias("units_sold"),
+        F.sum(F.when(F.col("rec").isNotNull(), F.col("units")).otherwise(F.lit(0))).alias("units_recommended"),
+    )
+    return agg.select(
+        "catalogue_products",
+        "recommended_products",
+        (F.col("recommended_products") / F.col("catalogue_products")).alias("catalogue_share"),
+        F.when(F.col("units_sold") != 0, F.col("units_recommended") / F.col("units_sold")).alias("sales_share"),
+    )

@@ -77,3 +77,28 @@ def train_churn_model(
         )
         write_documents(docs, batch_size=10, **sink_options)
     return scores.select("customer_id", "label", "probability")
+
+
+def evaluate_churn_model(labels: DataFrame, seed: int = 42, test_share: float = 0.2) -> DataFrame:
+    """Quality of a churn model fitted on most customers, on both sides of the split.
+
+    One row per side ('training', 'holdout'): customers, churn share, area under
+    the ROC curve and mean log-loss of the churn probability.
+    """
+    labels = labels.withColumn("_holdout", holdout_side(F.col("customer_id"), seed, test_share)).persist()
+    model = fit_churn_model(labels.where(~F.col("_holdout")), seed=seed)
+    scored = churn_scores(model, labels.drop("_holdout")).join(
+        labels.select("customer_id", "_holdout"), "customer_id"
+    ).persist()
+    rows = []
+    for side, flag in (("training", False), ("holdout", True)):
+        part = scored.where(F.col("_holdout") == F.lit(flag))
+        p = F.least(F.greatest(F.col("probability"), F.lit(1e-15)), F.lit(1 - 1e-15))
+        loss = -(F.col("label") * F.log(p) + (1 - F.col("label")) * F.log(1 - p))
+        stats = part.agg(F.count(F.lit(1)).alias("n"), F.avg("label").alias("share"), F.avg(loss).alias("loss")).first()
+        auc = area_under_roc(part.drop("_holdout")) if stats["n"] else None
+        rows.append((side, int(stats["n"]), stats["share"], auc, stats["loss"]))
+    spark = labels.sparkSession
+    return spark.createDataFrame(
+        rows, "evaluated_on string, customers bigint, churn_share double, area_under_roc double, log_loss double"
+    )

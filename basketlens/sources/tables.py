@@ -13,7 +13,13 @@ PURCHASE_COLUMNS = ["customer_id", "sku", "quantity", "ts", "unit_price"]
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One stored table."""
+    """One stored table.
+
+    All times of the shop are UTC, so the session computes in UTC from here on.
+    """
+    from basketlens.session import ensure_utc
+
+    ensure_utc(spark)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

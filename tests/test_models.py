@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketlens.operators.als import customer_factor_table, factor_rows, fit_als, product_factor_table
 from basketlens.operators.centroids import SegmentModel, wssse
 from basketlens.operators.churn import area_under_roc, churn_scores, fit_churn_model
-from basketlens.operators.factors import holdout_metrics, score_pairs, top_n_products
+from basketlens.operators.factors import catalogue_coverage, holdout_metrics, score_pairs, top_n_products
 from basketlens.operators.features import Scaler
 from basketlens.operators.kmeans import fit_kmeans, segment_model_of, sweep
 from basketlens.operators.ratings import split_ratings
@@ -174,3 +174,23 @@ def test_churn_model_is_logistic_in_one_score(spark):
     assert loss <= base_loss + 1e-9
     assert area_under_roc(churn_scores(model, labels)) > 0.5
     assert all(r["predicted"] == int(r["probability"] >= 0.5) for r in scores)
+
+
+def test_catalogue_coverage(spark, factors):
+    cf, pf = factors
+    top = top_n_products(cf, pf, n=1)
+    sales = spark.createDataFrame([(100, 3), (101, 1), (555, 4)], "sku long, quantity int")
+    row = catalogue_coverage(top.select("customer_id", "sku"), pf, sales).first()
+    assert (row["catalogue_products"], row["recommended_products"]) == (2, 2)
+    assert row["catalogue_share"] == 1.0 and row["sales_share"] == pytest.approx(0.5)
+
+
+def test_churn_evaluation_has_both_sides(spark):
+    from basketlens.plans.churn import evaluate_churn_model
+
+    rows = [(i, float(i % 50), float(1 + i % 7), float(10 * (i % 13)), int(i % 50 > 25)) for i in range(400)]
+    labels = spark.createDataFrame(rows, "customer_id long, recency double, frequency double, monetary double, label int")
+    got = {r["evaluated_on"]: r for r in evaluate_churn_model(labels).collect()}
+    assert set(got) == {"training", "holdout"}
+    assert got["training"]["customers"] + got["holdout"]["customers"] == 400
+    assert 0.5 < got["holdout"]["area_under_roc"] <= 1.0
