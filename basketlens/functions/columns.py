@@ -82,10 +82,6 @@ def line_value_exact(quantity: Column, unit_price: Column) -> Column:
     return quantity.cast("decimal(10,0)") * unit_price.cast("decimal(26,12)")
 
 
-def exact_sum_to_double(value: Column) -> Column:
-    """Sum of exact line values, rounded once to double."""
-    return F.sum(value).cast("double")
-
 
 def double_text(value: Column) -> Column:
     """Shortest decimal text of a double that reads back as the same value.

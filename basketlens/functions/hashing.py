@@ -29,16 +29,3 @@ def hashed_term_counts(values: list[Column], buckets: int = DEFAULT_BUCKETS) ->
         lambda i: F.size(F.filter(all_buckets, lambda b: b == i)).cast("double"),
     )
     return indices, counts
-
-
-def sparse_vector(indices: Column, counts: Column, size: int = DEFAULT_BUCKETS) -> Column:
-    """An ML sparse vector column from indices and values arrays."""
-    from pyspark.ml.functions import array_to_vector
-
-    dense = F.transform(
-        F.sequence(F.lit(0), F.lit(size - 1)),
-        lambda i: F.coalesce(
-            F.element_at(counts, F.array_position(indices, i).cast("int")), F.lit(0.0)
-        ),
-    )
-    return array_to_vector(dense)

@@ -45,11 +45,6 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
 
 def spread(df: DataFrame) -> DataFrame:
     """Spread an input read as fewer splits than there are cores over all cores.
@@ -63,14 +58,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def local_path(uri: str) -> str | None:
-    """The local file path of a ``file:`` URI or a plain path, else None."""
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    if "://" in uri:
-        return None
-    return uri
-
 
 def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified URI of a path (``/x`` becomes ``file:/x``), as file metadata reports it."""
