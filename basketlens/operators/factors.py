@@ -7,10 +7,12 @@ summed in double in index order.
 * Pair scoring is two equi-joins.  Adaptive execution broadcasts a factor
   table only when its measured size is under the broadcast threshold and
   splits skewed join keys (the guest account) otherwise.
-* Top-N over the whole catalogue is blocked: customers and products are cut
-  into blocks of at most ``BLOCK`` ids, every pair of blocks is scored in one
-  vectorised task, and each task emits only its best N per customer.  No
-  customer x product pair is ever materialised as a row.
+* Top-N over the whole catalogue is blocked: customers are cut into blocks
+  of at most ``BLOCK`` ids and products into blocks of at most
+  ``PRODUCT_BLOCK`` (one block for most catalogues).  Each pair of blocks is
+  scored in one vectorised task that scans the products in chunks with a
+  running top-N, so each task emits only N rows per customer.  No customer x
+  product pair is ever materialised as a row.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.columns import dot_double
 
 BLOCK = 4096
+PRODUCT_BLOCK = 1_000_000
 
 
 def score_pairs(pairs: DataFrame, customer_factors: DataFrame, product_factors: DataFrame) -> DataFrame:
@@ -60,54 +63,78 @@ def holdout_metrics(holdout: DataFrame, customer_factors: DataFrame, product_fac
     )
 
 
-def _top_n_block(n: int):
-    """Score one (customer block, product block) pair and keep the best ``n`` per customer."""
+def _best_in_chunk(scores: np.ndarray, take: int) -> list[np.ndarray]:
+    """Column indices of each row's ``take`` best scores, plus every tie of the last one."""
+    if scores.shape[1] <= take:
+        return [np.arange(scores.shape[1])] * scores.shape[0]
+    part = np.argpartition(-scores, take - 1, axis=1)[:, :take]
+    kth = np.take_along_axis(scores, part, axis=1).min(axis=1)
+    ties = (scores >= kth[:, None]).sum(axis=1) > take
+    out = list(part)
+    for r in np.flatnonzero(ties):
+        out[r] = np.flatnonzero(scores[r] >= kth[r])
+    return out
+
+
+def _top_n_block(n: int, customer_chunk: int = 512, product_chunk: int = 16384):
+    """Score one (customer block, product block) pair; keep each customer's best ``n``.
+
+    Products are scanned in chunks with a running exact top-n per customer:
+    candidates of a chunk (ties at the cut included) are merged with the best
+    so far and re-ranked by (score desc, sku asc).  Memory is bounded by the
+    chunk sizes, not by the catalogue.
+    """
 
     def run(batches):
         for pdf in batches:
-            rows_c, rows_s, rows_v = [], [], []
             for custs, prods in zip(pdf["custs"], pdf["prods"]):
                 cids = np.array([c["customer_id"] for c in custs], dtype=np.int64)
                 cmat = np.array([c["features"] for c in custs], dtype=np.float64)
-                order = np.argsort(np.array([p["sku"] for p in prods], dtype=np.int64), kind="stable")
-                skus = np.array([p["sku"] for p in prods], dtype=np.int64)[order]
-                pmat = np.array([p["features"] for p in prods], dtype=np.float64)[order]
-                # Sequential sum over the factor index, as a dot product in SQL.
-                scores = np.zeros((len(cids), len(skus)), dtype=np.float64)
-                for d in range(cmat.shape[1]):
-                    scores += cmat[:, d : d + 1] * pmat[None, :, d]
+                skus = np.array([p["sku"] for p in prods], dtype=np.int64)
+                pmat = np.array([p["features"] for p in prods], dtype=np.float64)
                 take = min(n, len(skus))
-                # Stable sort on the negated score keeps ascending sku among ties.
-                if len(skus) > 4 * take:
-                    part = np.argpartition(-scores, take - 1, axis=1)[:, :take]
-                    kth = np.take_along_axis(scores, part, axis=1).min(axis=1)
-                    cand = scores >= kth[:, None]
-                    idx = np.empty((len(cids), take), dtype=np.int64)
-                    for r in range(len(cids)):
-                        cols = np.flatnonzero(cand[r])
-                        best = cols[np.argsort(-scores[r, cols], kind="stable")][:take]
-                        idx[r] = best
-                else:
-                    idx = np.argsort(-scores, axis=1, kind="stable")[:, :take]
-                rows_c.append(np.repeat(cids, take))
-                rows_s.append(skus[idx].ravel())
-                rows_v.append(np.take_along_axis(scores, idx, axis=1).ravel())
-            if rows_c:
-                yield pd.DataFrame(
-                    {
-                        "customer_id": np.concatenate(rows_c),
-                        "sku": np.concatenate(rows_s),
-                        "score": np.concatenate(rows_v),
-                    }
-                )
+                for c0 in range(0, len(cids), customer_chunk):
+                    cm = cmat[c0 : c0 + customer_chunk]
+                    best_s = [np.empty(0)] * len(cm)
+                    best_k = [np.empty(0, dtype=np.int64)] * len(cm)
+                    for p0 in range(0, len(skus), product_chunk):
+                        pm = pmat[p0 : p0 + product_chunk]
+                        # Sequential sum over the factor index, as a dot product in SQL.
+                        scores = np.zeros((len(cm), len(pm)), dtype=np.float64)
+                        for d in range(cm.shape[1]):
+                            scores += cm[:, d : d + 1] * pm[None, :, d]
+                        for r, cols in enumerate(_best_in_chunk(scores, take)):
+                            s_all = np.concatenate([best_s[r], scores[r, cols]])
+                            k_all = np.concatenate([best_k[r], skus[p0 + cols]])
+                            keep = np.lexsort((k_all, -s_all))[:take]
+                            best_s[r], best_k[r] = s_all[keep], k_all[keep]
+                    rows = len(cm)
+                    yield pd.DataFrame(
+                        {
+                            "customer_id": np.repeat(cids[c0 : c0 + rows], [len(b) for b in best_k]),
+                            "rank": np.concatenate([np.arange(1, len(b) + 1) for b in best_k]).astype(np.int32),
+                            "sku": np.concatenate(best_k) if rows else np.empty(0, dtype=np.int64),
+                            "score": np.concatenate(best_s) if rows else np.empty(0),
+                        }
+                    )
 
     return run
 
 
-def top_n_products(customer_factors: DataFrame, product_factors: DataFrame, n: int = 10, block: int = BLOCK) -> DataFrame:
+def top_n_products(
+    customer_factors: DataFrame,
+    product_factors: DataFrame,
+    n: int = 10,
+    block: int = BLOCK,
+    product_block: int = PRODUCT_BLOCK,
+) -> DataFrame:
     """The ``n`` best products of every customer: customer_id, rank, sku, score.
 
     Rank 1 is the highest score; equal scores go to the smaller sku.
+    Customers are cut into blocks of at most ``block`` and products into
+    blocks of at most ``product_block`` (one block for most catalogues); each
+    pair of blocks is one task that emits ``n`` rows per customer, and the
+    candidates of several product blocks are merged per customer.
     """
     n_cust = customer_factors.count()
     n_prod = product_factors.count()
@@ -115,17 +142,20 @@ def top_n_products(customer_factors: DataFrame, product_factors: DataFrame, n: i
     if n_cust == 0 or n_prod == 0:
         return spark.createDataFrame([], "customer_id bigint, rank int, sku bigint, score double")
     cb = max(1, math.ceil(n_cust / block))
-    pb = max(1, math.ceil(n_prod / block))
+    pb = max(1, math.ceil(n_prod / product_block))
     cblocks = customer_factors.groupBy(F.pmod(F.xxhash64("customer_id"), F.lit(cb)).alias("cb")).agg(
         F.collect_list(F.struct("customer_id", "features")).alias("custs")
     )
     pblocks = product_factors.groupBy(F.pmod(F.xxhash64("sku"), F.lit(pb)).alias("pb")).agg(
         F.collect_list(F.struct("sku", "features")).alias("prods")
     )
-    # The product is between blocks (cb x pb rows), each task scores one pair
-    # of blocks and returns n rows per customer.
+    # The product is between block lists (cb x pb rows, pb usually 1); no
+    # customer x product pair is ever a row.
     block_pairs = cblocks.crossJoin(pblocks).repartition(min(cb * pb, 4 * spark.sparkContext.defaultParallelism))
-    cands = block_pairs.mapInPandas(_top_n_block(n), "customer_id bigint, sku bigint, score double")
+    cands = block_pairs.mapInPandas(_top_n_block(n), "customer_id bigint, rank int, sku bigint, score double")
+    if pb == 1:
+        # One product block: each customer's rows come from one task, already ranked.
+        return cands
     w = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("sku").asc())
     ranked = cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     return ranked.select("customer_id", F.col("rank").cast("int").alias("rank"), "sku", "score")

@@ -194,3 +194,31 @@ def test_churn_evaluation_has_both_sides(spark):
     assert set(got) == {"training", "holdout"}
     assert got["training"]["customers"] + got["holdout"]["customers"] == 400
     assert 0.5 < got["holdout"]["area_under_roc"] <= 1.0
+
+
+def test_top_n_matches_brute_force_across_blocks_and_chunks(spark):
+    import numpy as np
+
+    from basketlens.operators import factors as fx
+
+    rng = np.random.default_rng(5)
+    # Made-up factors; a few products repeat a vector so that ties occur.
+    cust = [(int(i), rng.integers(-3, 4, 4).astype(float).tolist()) for i in range(60)]
+    prod = [(int(1000 + j), rng.integers(-3, 4, 4).astype(float).tolist()) for j in range(150)]
+    prod += [(int(2000 + j), prod[j][1]) for j in range(20)]
+    cf = spark.createDataFrame(cust, "customer_id long, features array<float>")
+    pf = spark.createDataFrame(prod, "sku long, features array<float>")
+    expected = []
+    for c, cv in cust:
+        scored = sorted(((-float(np.dot(cv, pv)), s) for s, pv in prod))
+        expected += [(c, r + 1, s, -v) for r, (v, s) in enumerate(scored[:10])]
+    for block, pblock in ((7, 40), (4096, 1_000_000)):
+        got = sorted(tuple(r) for r in fx.top_n_products(cf, pf, 10, block, pblock).collect())
+        assert got == sorted(expected)
+    original = fx._top_n_block
+    try:
+        fx._top_n_block = lambda n: original(n, customer_chunk=5, product_chunk=13)
+        got = sorted(tuple(r) for r in fx.top_n_products(cf, pf, 10).collect())
+    finally:
+        fx._top_n_block = original
+    assert got == sorted(expected)
