@@ -53,8 +53,9 @@ def load_transactions(spark: SparkSession, lines: DataFrame, root: str, bucket:
             "task", "path", "customer_id", "sku", "quantity", "ts", "unit_price",
             F.to_date("ts").alias("sale_date"),
         )
-        # One writer per day keeps the partitioned table to a few files per day.
-        good.repartition("sale_date").write.mode("append").partitionBy("sale_date").parquet(
+        # Rebalancing by day keeps few files per day; adaptive execution
+        # splits a day that holds a large share of the rows over many tasks.
+        good.hint("rebalance", "sale_date").write.mode("append").partitionBy("sale_date").parquet(
             f"{root}/transactions/load_id={run}"
         )
         bad = parsed.where(~F.col("valid")).select("path", "value", "reason")

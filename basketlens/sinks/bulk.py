@@ -296,17 +296,13 @@ def write_documents(docs: DataFrame, batch_size: int = 10, **options: str) -> No
 
 def read_file_index(spark: SparkSession, path: str) -> DataFrame:
     """Content of a file-transport index: the latest version of each document."""
-    from pyspark.sql import Window
     from pyspark.sql import functions as F
 
     raw = spark.read.schema(
         "_index string, _id string, _source string, request int, size int, written_ns long"
     ).json(path)
-    w = Window.partitionBy("_index", "_id").orderBy(F.col("written_ns").desc())
-    latest = raw.withColumn("_v", F.row_number().over(w)).where("_v = 1").drop("_v")
-    return latest.select(
-        F.col("_index").alias("index"), F.col("_id").alias("doc_id"), F.col("_source").alias("doc")
-    )
+    latest = raw.groupBy("_index", "_id").agg(F.max_by("_source", "written_ns").alias("doc"))
+    return latest.select(F.col("_index").alias("index"), F.col("_id").alias("doc_id"), "doc")
 
 
 def read_file_requests(spark: SparkSession, path: str) -> DataFrame:

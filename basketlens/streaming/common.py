@@ -18,7 +18,7 @@ import time
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -57,9 +57,14 @@ def read_batches(spark: SparkSession, table: str, schema: str | None = None, fmt
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The row of the latest batch for every key of a keyed table."""
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_latest", F.row_number().over(w)).where("_latest = 1").drop("_latest", "batch_id")
+    """The row of the latest batch for every key of a keyed table.
+
+    ``max_by`` is combined map-side, so a key updated in every batch (the
+    guest account) never gathers all its versions in one task.
+    """
+    values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
 def batch_write_time(spark: SparkSession, table: str, batch_id: int, fixed: str | None = None) -> str:

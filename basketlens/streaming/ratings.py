@@ -9,7 +9,7 @@ split into valid and rejected lines, and written per batch (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -118,17 +118,35 @@ def start_rating_scoring(
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+COPIES_PER_CHUNK = 100_000
+
+
 def _score_with_ids(valid: DataFrame, customer_factors: DataFrame, product_factors: DataFrame) -> DataFrame:
-    """Score valid lines; each keeps an id from its file, text and ordinal among equal lines."""
-    w = Window.partitionBy("path", "value").orderBy("customer_id")
-    keyed = valid.withColumn("_n", F.row_number().over(w))
+    """Score valid lines; each keeps an id from its file, text and ordinal among equal lines.
+
+    Equal lines of a file are counted first (combined map-side), scored once,
+    and expanded back to one row per line.  A line repeated very often is
+    expanded in chunks of ``COPIES_PER_CHUNK`` spread over tasks, so no group
+    of copies lands in a single task.
+    """
+    copies = valid.groupBy("path", "value", "customer_id", "sku").agg(F.count(F.lit(1)).alias("copies"))
     cf = customer_factors.select("customer_id", F.col("features").alias("cf"))
     pf = product_factors.select("sku", F.col("features").alias("pf"))
-    joined = keyed.join(cf, "customer_id", "inner").join(pf, "sku", "inner")
-    return joined.select(
+    scored = copies.join(cf, "customer_id", "inner").join(pf, "sku", "inner").select(
+        "path", "value", "customer_id", "sku", "copies", dot_double(F.col("cf"), F.col("pf")).alias("rating")
+    )
+    chunk = F.lit(COPIES_PER_CHUNK)
+    chunks = scored.select(
+        "*", F.explode(F.sequence(F.lit(0), F.floor((F.col("copies") - 1) / chunk).cast("int"))).alias("_chunk")
+    )
+    spread_out = chunks.repartition("path", "value", "_chunk")
+    first = F.col("_chunk") * chunk + 1
+    last = F.least((F.col("_chunk") + 1) * chunk, F.col("copies"))
+    rows = spread_out.select("*", F.explode(F.sequence(first.cast("long"), last.cast("long"))).alias("_n"))
+    return rows.select(
         "customer_id",
         "sku",
-        dot_double(F.col("cf"), F.col("pf")).alias("rating"),
+        "rating",
         stable_id("rating", F.col("path"), F.col("value"), F.col("_n")).alias("doc_id"),
     )
 

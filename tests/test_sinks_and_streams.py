@@ -124,3 +124,31 @@ def test_table_load_adds_each_file_once(spark):
     assert table.count() == 6
     assert table.where("task = 'Churn'").count() == 3
     assert read_rejects(spark, root).count() == 1
+
+
+def test_bad_lines_fail_by_default_or_are_quarantined(spark):
+    from basketlens.sources.formats import enforce
+
+    lines = spark.createDataFrame([("p", v) for v in FIRST + SECOND], "path string, value string")
+    with pytest.raises(Exception, match="invalid line"):
+        enforce(parse_json_transactions(lines)).count()
+    rejects = run_dir(spark, "test-rejects")
+    kept = enforce(parse_json_transactions(lines), "quarantine", rejects)
+    assert kept.count() == len(FIRST + SECOND) - 1
+    bad = spark.read.parquet(rejects).collect()
+    assert len(bad) == 1 and bad[0]["reason"].startswith("date")
+
+
+def test_repeated_lines_keep_one_row_and_id_per_copy(spark, monkeypatch):
+    from basketlens.streaming import ratings as rating_stream
+
+    monkeypatch.setattr(rating_stream, "COPIES_PER_CHUNK", 3)
+    cf = spark.createDataFrame([(1, [1.0, 2.0])], "customer_id long, features array<float>")
+    pf = spark.createDataFrame([(100, [3.0, 0.5])], "sku long, features array<float>")
+    # Made-up live lines: one line repeated seven times, one unknown product.
+    lines = [("f.csv", "1,100,1,20200701T120000.000Z,2.5", 1, 100)] * 7 + [("f.csv", "1,999,1,20200701T120000.000Z,2.5", 1, 999)]
+    valid = spark.createDataFrame(lines, "path string, value string, customer_id long, sku long")
+    rows = rating_stream._score_with_ids(valid, cf, pf).collect()
+    assert len(rows) == 7
+    assert {r["rating"] for r in rows} == {4.0}
+    assert len({r["doc_id"] for r in rows}) == 7
