@@ -106,9 +106,10 @@ def ingest_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = _lines(spark, tables_dir)
     task, phase = landing.task_and_phase(F.col("path"))
-    fmt = F.when(task == "Recommendations", F.when(phase == "Training", "ratings").otherwise("csv")).otherwise("json")
-    tagged = lines.select("path", "value", "modified_at", task.alias("task"), phase.alias("phase"), fmt.alias("fmt"))
+    tagged = lines.select("path", "value", "modified_at", task.alias("task"), phase.alias("phase"))
     tagged = tagged.where(F.col("task").isNotNull())
+    fmt = F.when(F.col("task") == "Recommendations", F.when(F.col("phase") == "Training", "ratings").otherwise("csv"))
+    tagged = tagged.withColumn("fmt", fmt.otherwise("json"))
     cols = columns_by_format(F.col("fmt"), F.col("value"))
     parsed = tagged.select(
         "task", "phase", "path", "modified_at", cols["valid"].alias("valid"), cols["ts"].alias("ts")

@@ -65,14 +65,18 @@ def task_files(lines: DataFrame, task: str, phase: str, bucket: str = DEFAULT_BU
 
 
 def task_and_phase(path: Column, bucket: str = DEFAULT_BUCKET) -> tuple[Column, Column]:
-    """Task and phase of a path inside one of the six folders, else nulls."""
-    task = F.lit(None).cast("string")
-    phase = F.lit(None).cast("string")
-    for t in TASKS:
-        for p in PHASES:
-            cond = in_folder(path, t, p, bucket)
-            task = F.when(cond, F.lit(t)).otherwise(task)
-            phase = F.when(cond, F.lit(p)).otherwise(phase)
+    """Task and phase of a path inside one of the six folders, else nulls.
+
+    One regular expression splits the path; the rest below the folder must
+    have no hidden or temporary name, as in :func:`in_folder`.
+    """
+    import re
+
+    pattern = "^" + re.escape(bucket.rstrip("/") + "/") + f"({'|'.join(TASKS)})/({'|'.join(PHASES)})/(.+)$"
+    below = F.regexp_extract(path, pattern, 3)
+    ok = (F.length(below) > 0) & ~below.rlike(r"(^|/)[._]")
+    task = F.when(ok, F.regexp_extract(path, pattern, 1))
+    phase = F.when(ok, F.regexp_extract(path, pattern, 2))
     return task, phase
 
 
