@@ -88,10 +88,12 @@ def exact_percentiles(
         bucketed = counts.withColumn("b", bucket.cast("int"))
 
         targets = _targets(stats, ps)
-        # Rows per bucket, and the rank range each bucket covers.
-        per_bucket = (
-            bucketed.groupBy("g", "b").agg(F.sum("cnt").alias("bc")).collect()
-        )
+        # Rows per bucket, and the rank range each bucket covers; without
+        # edges a group is one bucket and its total is already known.
+        if edges:
+            per_bucket = bucketed.groupBy("g", "b").agg(F.sum("cnt").alias("bc")).collect()
+        else:
+            per_bucket = [{"g": g, "b": 0, "bc": c} for g, c, _ in stats]
         offsets: dict = {}
         ranges = []
         for g in sorted({r["g"] for r in per_bucket}, key=str):
