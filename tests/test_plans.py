@@ -24,6 +24,12 @@ PLAIN = {
 }
 
 
+@pytest.fixture(autouse=True)
+def _no_cached_tables(spark):
+    # Frames cached by other tests would replace parts of these plans.
+    spark.catalog.clearCache()
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
