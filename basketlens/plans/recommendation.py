@@ -54,8 +54,6 @@ def train_recommender(
 
     ``bucket`` is the root the lines' paths start with.
     """
-    from pyspark.ml.recommendation import ALSModel
-
     if not model_location:
         raise ValueError("a model location is required")
     folder = task_lines(lines, "Recommendations", "Training", bucket).select("path", "value")
@@ -67,7 +65,7 @@ def train_recommender(
     model.write().save(f"{version}/als")
     metrics.coalesce(1).write.parquet(f"{version}/holdout")
     commit_version(spark, model_location, version)
-    return factor_rows(ALSModel.load(f"{version}/als"))
+    return factor_rows(model)
 
 
 def load_factor_model(spark: SparkSession, model_location: str):
