@@ -14,7 +14,7 @@ from basketlens.operators import rfm as rfm_ops
 from basketlens.operators.features import fit_scaler, hashed_features
 from basketlens.operators.percentiles import exact_percentiles
 from basketlens.operators.trim import bounds_dict, rfm_bounds as bounds_of, trim_outliers
-from basketlens.session import ensure_utc
+from basketlens.session import ensure_utc, materialize
 from basketlens.sources.tables import read_purchases
 
 AS_OF = rfm_ops.DEFAULT_AS_OF
@@ -127,8 +127,8 @@ def rfm_bounds_approx(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
 
 
 def trimmed_profiles(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, inclusive: bool = False):
-    """(all profiles persisted, kept profiles); the caller unpersists."""
-    profiles = _profiles(spark, tables_dir, as_of).persist()
+    """(all profiles, kept profiles); the profiles are materialized once."""
+    profiles = materialize(_profiles(spark, tables_dir, as_of))
     bounds = bounds_dict(bounds_of(profiles, exact=True))
     return profiles, trim_outliers(profiles, bounds, inclusive)
 

@@ -13,7 +13,7 @@ from basketlens.functions.columns import timestamp_lit
 from basketlens.jobs.segments import cluster_documents, kmeans_assign
 from basketlens.plans.recommendation import DEFAULT_WRITE_TIME
 from basketlens.plans.recommendation import publish_recommendations as publish_top_n
-from basketlens.session import run_dir
+from basketlens.session import materialize, run_dir
 from basketlens.sinks.bulk import read_file_index, write_documents
 from basketlens.sinks.documents import SEGMENT_INDEX, cluster_document, daily_index, stable_id
 from basketlens.sources.tables import read_table
@@ -50,10 +50,10 @@ def publish_segments(spark: SparkSession, tables_dir: str, write_time: str = DEF
     index = daily_index(SEGMENT_INDEX, timestamp_lit(write_time))
     assigned = kmeans_assign(spark, tables_dir).select("customer_id", "cluster", index.alias("index"))
     doc_id = stable_id("segment", F.col("index"), F.col("customer_id"))
-    docs = assigned.select(
+    docs = materialize(assigned.select(
         "customer_id", "cluster", "index", doc_id.alias("doc_id"),
         cluster_document(doc_id, F.col("customer_id"), F.col("cluster")).alias("doc"),
-    ).persist()
+    ))
     write_documents(docs.select("index", "doc_id", "doc"), batch_size=batch_size, **sink)
     return docs.select("customer_id", "cluster", "index", "doc_id")
 

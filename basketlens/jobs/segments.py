@@ -17,7 +17,7 @@ from basketlens.operators.centroids import SegmentModel, load_segment_model, wss
 from basketlens.operators.churn import DEFAULT_CUTOFF, DEFAULT_HORIZON_DAYS
 from basketlens.operators.churn import churn_labels as labels_of
 from basketlens.operators.trim import bounds_dict, rfm_bounds as bounds_of, trim_outliers
-from basketlens.session import ensure_utc
+from basketlens.session import ensure_utc, materialize
 from basketlens.sinks.documents import SEGMENT_INDEX, cluster_document, daily_index, random_id, stable_id
 from basketlens.sources.tables import read_purchases, read_table
 from basketlens.sources.topic import decode_topic_records as decode
@@ -46,7 +46,7 @@ def kmeans_wssse(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> Da
     """Within-set sum of squared errors of the saved model over the kept customers."""
     ensure_utc(spark)
     model = saved_segment_model(spark, tables_dir)
-    profiles = rfm_ops.customer_rfm(read_purchases(spark, tables_dir), as_of).persist()
+    profiles = materialize(rfm_ops.customer_rfm(read_purchases(spark, tables_dir), as_of))
     kept = trim_outliers(profiles, bounds_dict(bounds_of(profiles)))
     return wssse(model, kept)
 
@@ -58,7 +58,7 @@ def segment_audiences(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
 
 def audience_members(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Customers of the loyal, infrequent and small-basket segments."""
-    assigned = _assigned(spark, tables_dir, as_of).persist()
+    assigned = materialize(_assigned(spark, tables_dir, as_of))
     return members_of(assigned, segment_profile(assigned))
 
 

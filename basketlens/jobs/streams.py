@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketlens.operators import rfm as rfm_ops
 from basketlens.operators.trim import bounds_dict, rfm_bounds, trim_outliers
 from basketlens.plans.segmentation import train_hashed_segments
-from basketlens.session import ensure_utc, run_dir
+from basketlens.session import ensure_utc, materialize, run_dir
 from basketlens.sources.tables import read_purchases
 from basketlens.streaming import segments as seg_stream
 from basketlens.streaming import topic as topic_stream
@@ -74,7 +74,7 @@ def stream_segment_scoring(spark: SparkSession, tables_dir: str, as_of: str = AS
 
 def stream_segment_per_event(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, k: int = 5) -> DataFrame:
     """Literal per-sale segments from hashed event features (model fitted on hashed profiles)."""
-    profiles = rfm_ops.customer_rfm(read_purchases(spark, tables_dir), as_of).persist()
+    profiles = materialize(rfm_ops.customer_rfm(read_purchases(spark, tables_dir), as_of))
     kept = trim_outliers(profiles, bounds_dict(rfm_bounds(profiles)))
     model = train_hashed_segments(kept, k=k)
     out, ck = run_dir(spark, "per-event"), run_dir(spark, "per-event-ck")

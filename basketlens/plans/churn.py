@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators.churn import area_under_roc, churn_scores, fit_churn_model
-from basketlens.session import commit_version, new_version_dir
+from basketlens.session import commit_version, materialize, new_version_dir
 from basketlens.sinks.bulk import write_documents
 from basketlens.sinks.documents import daily_index, stable_id
 
@@ -30,9 +30,9 @@ def _save(spark: SparkSession, model, auc: float, location: str, kind: str) -> N
 
 def churn_prediction(spark: SparkSession, labels: DataFrame, model_location: str, seed: int = 42) -> DataFrame:
     """Fit on every eligible customer and score them all (probability, flag)."""
-    labels = labels.persist()
+    labels = materialize(labels)
     model = fit_churn_model(labels, seed=seed)
-    scores = churn_scores(model, labels).persist()
+    scores = materialize(churn_scores(model, labels))
     _save(spark, model, area_under_roc(scores), model_location, "training")
     return scores
 
@@ -58,9 +58,9 @@ def train_churn_model(
     """
     from basketlens.functions.columns import timestamp_lit
 
-    labels = labels.withColumn("_holdout", holdout_side(F.col("customer_id"), seed)).persist()
+    labels = materialize(labels.withColumn("_holdout", holdout_side(F.col("customer_id"), seed)))
     model = fit_churn_model(labels.where(~F.col("_holdout")), seed=seed)
-    scores = churn_scores(model, labels.drop("_holdout")).persist()
+    scores = materialize(churn_scores(model, labels.drop("_holdout")))
     held = scores.join(labels.where("_holdout").select("customer_id"), "customer_id", "left_semi")
     _save(spark, model, area_under_roc(held), model_location, "holdout")
     if sink_options:
@@ -85,11 +85,11 @@ def evaluate_churn_model(labels: DataFrame, seed: int = 42, test_share: float =
     One row per side ('training', 'holdout'): customers, churn share, area under
     the ROC curve and mean log-loss of the churn probability.
     """
-    labels = labels.withColumn("_holdout", holdout_side(F.col("customer_id"), seed, test_share)).persist()
+    labels = materialize(labels.withColumn("_holdout", holdout_side(F.col("customer_id"), seed, test_share)))
     model = fit_churn_model(labels.where(~F.col("_holdout")), seed=seed)
-    scored = churn_scores(model, labels.drop("_holdout")).join(
-        labels.select("customer_id", "_holdout"), "customer_id"
-    ).persist()
+    scored = materialize(
+        churn_scores(model, labels.drop("_holdout")).join(labels.select("customer_id", "_holdout"), "customer_id")
+    )
     rows = []
     for side, flag in (("training", False), ("holdout", True)):
         part = scored.where(F.col("_holdout") == F.lit(flag))

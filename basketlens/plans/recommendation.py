@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from basketlens.operators.als import customer_factor_table, factor_rows, fit_als, product_factor_table
 from basketlens.operators.factors import holdout_metrics, top_n_products
 from basketlens.operators.ratings import implicit_ratings, split_ratings
-from basketlens.session import commit_version, current_version, new_version_dir
+from basketlens.session import commit_version, current_version, materialize, new_version_dir
 from basketlens.sinks.bulk import write_documents
 from basketlens.sinks.documents import RATING_INDEX, daily_index, rating_document, stable_id
 from basketlens.sources.formats import enforce, parse_rating_lines
@@ -33,7 +33,7 @@ def interactions_from_lines(lines: DataFrame, on_error: str = "quarantine", reje
 def train_factor_model(ratings: DataFrame, seed: int = 42, implicit: bool = True, rank: int = 10,
                        max_iter: int = 10, reg: float = 0.01):
     """Split, fit on the training side; returns (model, split ratings)."""
-    split = split_ratings(ratings, seed=seed).persist()
+    split = materialize(split_ratings(ratings, seed=seed))
     train = split.where(F.col("side") == "train")
     model = fit_als(train, rank=rank, max_iter=max_iter, reg=reg, implicit=implicit, seed=seed)
     return model, split
@@ -122,6 +122,6 @@ def publish_recommendations(
     batch_size: int = 10,
 ) -> DataFrame:
     """Send every customer's top-N documents in bulk; returns the published rows."""
-    docs = recommendation_documents(customer_factors, product_factors, n, base_index, write_time).persist()
+    docs = materialize(recommendation_documents(customer_factors, product_factors, n, base_index, write_time))
     write_documents(docs.select("index", "doc_id", "doc"), batch_size=batch_size, **sink_options)
     return docs.select("customer_id", "sku", "rating", "index", "doc_id")

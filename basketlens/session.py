@@ -40,6 +40,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a reused intermediate once and keep it as files in the shared folder.
+
+    This is a reliable checkpoint: later steps read the files instead of
+    recomputing the lineage, executors keep no cache that could pile up in a
+    long-lived session, and losing an executor loses nothing.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

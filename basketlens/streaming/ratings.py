@@ -85,8 +85,7 @@ def start_rating_scoring(
     ``scored_table``; rating documents to the daily index.
     """
     spark = lines.sparkSession
-    factors_c = customer_factors.persist()
-    factors_p = product_factors.persist()
+    factors_c, factors_p = customer_factors, product_factors
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_csv_transactions(batch).persist()
