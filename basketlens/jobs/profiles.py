@@ -82,7 +82,7 @@ def customer_rfm(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> Da
 
 
 def customer_rfm_literal(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """The profile under the original program's literal rules."""
+    """The profile under the legacy literal rules."""
     return rfm_ops.customer_rfm_literal(_sales(spark, tables_dir), as_of)
 
 
@@ -153,6 +153,6 @@ def rfm_features(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> Da
 
 
 def rfm_hashed_features(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """The original program's hashed vector of each kept customer."""
+    """The legacy hashed feature vector of each kept customer."""
     _, kept = trimmed_profiles(spark, tables_dir, as_of)
     return hashed_features(kept)

@@ -123,7 +123,7 @@ def cluster_documents(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
     """Each customer's segment as a compact JSON document with string values.
 
     ``ids="stable"`` derives the document id from the customer, so reruns
-    replace documents; ``ids="uuid"`` gives random ids as the original program
+    replace documents; ``ids="uuid"`` gives random ids as the legacy writer
     did (a rerun then adds documents).
     """
     if ids not in ("stable", "uuid"):

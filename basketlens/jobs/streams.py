@@ -42,7 +42,7 @@ def stream_topic_transactions(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stream_event_features(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    """Stateless per-sale features of the original program."""
+    """Stateless legacy per-sale features: day of year, unit recency, line value."""
     out, ck = run_dir(spark, "event-features"), run_dir(spark, "event-features-ck")
     feats = seg_stream.event_features(_records(spark, tables_dir), as_of)
     seg_stream.start_to_table(feats, out, ck).awaitTermination()

@@ -1,7 +1,7 @@
 """Fitting factor models with alternating least squares (``pyspark.ml``).
 
 The default is implicit feedback (Hu, Koren and Volinsky, 2008): the rating
-is a confidence, not a score to reproduce.  The original program's explicit
+is a confidence, not a score to reproduce.  The legacy explicit
 fit stays available.  MLlib's ALS keeps ids as 32-bit integers, so ids are
 range-checked first and the job fails with a clear message instead of an
 overflow deep in the fit.

@@ -3,7 +3,7 @@
 * Standardized features: ``(x - mean) / std`` per metric with the mean and
   sample standard deviation of a reference set (the trimmed customers).  The
   scaler is three pairs of numbers, computed in one aggregation.
-* Hashed features: the original program's vector, each metric value hashed
+* Hashed features: the legacy vector, each metric value hashed
   as a term into 1,000 buckets.
 """
 

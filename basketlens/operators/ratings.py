@@ -12,7 +12,7 @@ def implicit_ratings(interactions: DataFrame, rating: str = "quantity") -> DataF
     """One rating per (customer, product): total quantity over its lines.
 
     Repeats add up and returns subtract, so a rating may be 0 or negative.
-    ``rating="zero"`` reproduces the original program, which rated every
+    ``rating="zero"`` reproduces the legacy job, which rated every
     pair 0.0.
     """
     if rating not in ("quantity", "zero"):

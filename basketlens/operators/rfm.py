@@ -95,7 +95,7 @@ def customer_monetary(sales: DataFrame) -> DataFrame:
 
 
 def customer_rfm_literal(sales: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
-    """The original program's literal profile.
+    """The legacy literal profile.
 
     Recency is the least of (sale - as_of) in whole days, so past sales are
     negative and the oldest sale wins; prices are truncated to whole units

@@ -23,7 +23,7 @@ def stable_id(namespace: str, *parts: Column) -> Column:
 
 
 def random_id() -> Column:
-    """A random UUID per row (the original program's ids; not replay-safe)."""
+    """A random UUID per row (the legacy ids; not replay-safe)."""
     return F.expr("uuid()")
 
 

@@ -50,7 +50,7 @@ def json_columns(text: Column, truncate_price: bool = False) -> dict[str, Column
     Integers must be JSON integers (no fraction, exponent or quotes), the
     price a JSON number (an integer is fine; NaN and infinities are not),
     the date a string in basic ISO-8601 with fraction and offset.
-    ``truncate_price`` drops the cents, as the original program's reader did.
+    ``truncate_price`` drops the cents, as the legacy reader did.
     """
     # Strict JSON: no single-quoted strings, comments or leading zeros.
     parsed = F.from_json(

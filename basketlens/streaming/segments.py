@@ -129,7 +129,7 @@ def start_topic_rejects(records: DataFrame, rejects: str, checkpoint: str, trigg
 
 
 def event_features(records: DataFrame, as_of: str | None = rfm_ops.DEFAULT_AS_OF) -> DataFrame:
-    """Per-event features of the original program: day of year, unit recency, line value."""
+    """Legacy per-event features: day of year, unit recency, line value."""
     sales = valid_transactions(records)
     return sales.select(
         "partition",
