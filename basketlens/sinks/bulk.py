@@ -12,7 +12,7 @@ Format name ``bulkindex``; batch (``df.write``) and streaming
 
 Options:
 
-* ``transport``: ``http`` (an Elasticsearch-compatible ``/_bulk`` endpoint at
+* ``transport``: ``http`` (the ``/_bulk`` endpoint of a search server at
   ``url``) or ``file`` (a folder ``path`` that stands in for the index: each
   task writes its requests to one file, published by rename when the task
   ends);
