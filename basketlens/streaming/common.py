@@ -81,12 +81,18 @@ def batch_write_time(spark: SparkSession, table: str, batch_id: int, fixed: str
 
 
 def run_batches(query: StreamingQuery, batches: int, timeout_s: float = 600.0) -> None:
-    """Let a running query complete ``batches`` micro-batches, then stop it."""
+    """Let a running query complete ``batches`` micro-batches, then stop it.
+
+    The stop waits briefly for a gap between triggers, so a batch in flight
+    usually finishes; one that is cut off is replayed on restart and its
+    partial output is never read (see :func:`write_batch`).
+    """
     deadline = time.time() + timeout_s
-    while time.time() < deadline:
+    while time.time() < deadline and query.isActive:
         if len({p["batchId"] for p in query.recentProgress}) >= batches:
             break
-        if not query.isActive:
-            break
         time.sleep(0.2)
+    settle = time.time() + 10.0
+    while query.isActive and query.status.get("isTriggerActive") and time.time() < settle:
+        time.sleep(0.05)
     query.stop()

@@ -152,3 +152,17 @@ def test_repeated_lines_keep_one_row_and_id_per_copy(spark, monkeypatch):
     assert len(rows) == 7
     assert {r["rating"] for r in rows} == {4.0}
     assert len({r["doc_id"] for r in rows}) == 7
+
+
+def test_partial_batch_output_is_ignored_and_replays_write_once(spark):
+    from basketlens.streaming.common import write_batch
+
+    table = run_dir(spark, "test-batches")
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string")
+    # An attempt cut off before its commit marker (as after a crash).
+    rows.limit(1).write.parquet(f"{table}/batch_id=0/attempt=cut-off")
+    write_batch(rows, table, 0)
+    write_batch(rows, table, 0)
+    write_batch(rows.limit(1), table, 1)
+    got = sorted((r["batch_id"], r["k"]) for r in read_batches(spark, table).collect())
+    assert got == [(0, 1), (0, 2), (1, 1)]
