@@ -65,14 +65,17 @@ def transaction_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def customer_recency(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Whole days from each customer's latest sale to ``as_of``."""
     return rfm_ops.customer_recency(_sales(spark, tables_dir), as_of)
 
 
 def customer_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of sale rows per customer, repeats and returns included."""
     return rfm_ops.customer_frequency(_sales(spark, tables_dir))
 
 
 def customer_monetary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact total spend per customer, returns subtracting."""
     return rfm_ops.customer_monetary(_sales(spark, tables_dir))
 
 

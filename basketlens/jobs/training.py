@@ -86,6 +86,7 @@ def train_recommender(spark: SparkSession, tables_dir: str, model_location: str
 
 def recommender_train_or_load(spark: SparkSession, tables_dir: str, model_location: str | None = None,
                               retrain: bool = True) -> DataFrame:
+    """Train-or-load entry point of the factor model; retrains into a fresh location by default."""
     where = model_location or run_dir(spark, "factor-model")
     lines = read_table(spark, tables_dir, "landed_lines")
     return rec_plan.recommender_train_or_load(spark, lines, where, retrain=retrain)
