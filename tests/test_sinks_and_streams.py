@@ -166,3 +166,23 @@ def test_partial_batch_output_is_ignored_and_replays_write_once(spark):
     write_batch(rows.limit(1), table, 1)
     got = sorted((r["batch_id"], r["k"]) for r in read_batches(spark, table).collect())
     assert got == [(0, 1), (0, 2), (1, 1)]
+
+
+def test_bulk_writer_as_a_streaming_sink(spark):
+    folder, index = run_dir(spark, "test-doc-stream"), run_dir(spark, "test-stream-index")
+    _docs(spark, 12).write.parquet(f"{folder}/a")
+    _docs(spark, 30).where("CAST(doc_id AS INT) >= 12").write.parquet(f"{folder}/b")
+    bulk.register(spark)
+    stream = spark.readStream.schema("index string, doc_id string, doc string").option("maxFilesPerTrigger", 1).parquet(
+        f"{folder}/*"
+    )
+    ck = run_dir(spark, "test-doc-stream-ck")
+    for _ in range(2):
+        query = (
+            stream.writeStream.format(bulk.FORMAT).option("transport", "file").option("path", index)
+            .option("batch_size", "10").option("checkpointLocation", ck).trigger(availableNow=True).start()
+        )
+        query.awaitTermination()
+    content = bulk.read_file_index(spark, index)
+    assert content.count() == 30
+    assert max(r["documents"] for r in bulk.read_file_requests(spark, index).collect()) <= 10
