@@ -7,9 +7,10 @@ summed in double in index order.
 * Pair scoring is two equi-joins.  Adaptive execution broadcasts a factor
   table only when its measured size is under the broadcast threshold and
   splits skewed join keys (the guest account) otherwise.
-* Top-N over the whole catalogue is blocked: customers are cut into blocks
-  of at most ``BLOCK`` ids and products into blocks of at most
-  ``PRODUCT_BLOCK`` (one block for most catalogues).  Each pair of blocks is
+* Top-N over the whole catalogue is blocked: products are cut into blocks of
+  at most ``PRODUCT_BLOCK`` (one block for most catalogues) and customers
+  into blocks of at least ``BLOCK`` and at least a product block's size, so
+  the product data shipped with each task is no larger than its customers.  Each pair of blocks is
   scored in one vectorised task that scans the products in chunks with a
   running top-N, so each task emits only N rows per customer.  No customer x
   product pair is ever materialised as a row.
@@ -87,11 +88,11 @@ def _top_n_block(n: int, customer_chunk: int = 512, product_chunk: int = 16384):
 
     def run(batches):
         for pdf in batches:
-            for custs, prods in zip(pdf["custs"], pdf["prods"]):
-                cids = np.array([c["customer_id"] for c in custs], dtype=np.int64)
-                cmat = np.array([c["features"] for c in custs], dtype=np.float64)
-                skus = np.array([p["sku"] for p in prods], dtype=np.int64)
-                pmat = np.array([p["features"] for p in prods], dtype=np.float64)
+            for cids, cflat, skus, pflat in zip(pdf["cids"], pdf["cflat"], pdf["skus"], pdf["pflat"]):
+                cids = np.asarray(cids, dtype=np.int64)
+                skus = np.asarray(skus, dtype=np.int64)
+                cmat = np.asarray(cflat, dtype=np.float64).reshape(len(cids), -1)
+                pmat = np.asarray(pflat, dtype=np.float64).reshape(len(skus), -1)
                 take = min(n, len(skus))
                 for c0 in range(0, len(cids), customer_chunk):
                     cm = cmat[c0 : c0 + customer_chunk]
@@ -141,13 +142,24 @@ def top_n_products(
     spark = customer_factors.sparkSession
     if n_cust == 0 or n_prod == 0:
         return spark.createDataFrame([], "customer_id bigint, rank int, sku bigint, score double")
-    cb = max(1, math.ceil(n_cust / block))
     pb = max(1, math.ceil(n_prod / product_block))
+    # A customer block at least as large as a product block (up to the cap)
+    # keeps the product data shipped per task no larger than its customers.
+    block = max(block, min(math.ceil(n_prod / pb), product_block))
+    cb = max(1, math.ceil(n_cust / block))
     cblocks = customer_factors.groupBy(F.pmod(F.xxhash64("customer_id"), F.lit(cb)).alias("cb")).agg(
-        F.collect_list(F.struct("customer_id", "features")).alias("custs")
+        F.collect_list(F.struct("customer_id", "features")).alias("rows")
+    ).select(
+        "cb",
+        F.transform("rows", lambda r: r["customer_id"]).alias("cids"),
+        F.flatten(F.transform("rows", lambda r: r["features"])).alias("cflat"),
     )
     pblocks = product_factors.groupBy(F.pmod(F.xxhash64("sku"), F.lit(pb)).alias("pb")).agg(
-        F.collect_list(F.struct("sku", "features")).alias("prods")
+        F.collect_list(F.struct("sku", "features")).alias("rows")
+    ).select(
+        "pb",
+        F.transform("rows", lambda r: r["sku"]).alias("skus"),
+        F.flatten(F.transform("rows", lambda r: r["features"])).alias("pflat"),
     )
     # The product is between block lists (cb x pb rows, pb usually 1); no
     # customer x product pair is ever a row.
