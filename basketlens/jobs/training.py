@@ -116,3 +116,20 @@ def churn_holdout_evaluation(spark: SparkSession, tables_dir: str, cutoff: str =
                              horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
     """Area under the ROC curve and log-loss of the churn model, on its training and held-out customers."""
     return churn_plan.evaluate_churn_model(_labels(spark, tables_dir, cutoff, horizon_days))
+
+
+def segment_model_drift(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, seed: int = 42) -> DataFrame:
+    """How far a model retrained on today's sales moved from the saved segment model.
+
+    Per retrained cluster: the nearest saved cluster, the distance between the
+    two centres in original units, its customers and the share of them the
+    saved model places elsewhere; a basis to decide whether to publish a retrain.
+    """
+    from basketlens.jobs.segments import saved_segment_model
+    from basketlens.operators.centroids import drift
+
+    ensure_utc(spark)
+    saved = saved_segment_model(spark, tables_dir)
+    sales = read_purchases(spark, tables_dir)
+    fresh, _, _ = seg_plan.train_segment_model(sales, as_of, seed)
+    return drift(saved, fresh, rfm_ops.customer_rfm(sales, as_of))

@@ -88,3 +88,35 @@ def wssse(model: SegmentModel, rfm: DataFrame) -> DataFrame:
     return model.squared_distance(rfm).agg(
         F.count(F.lit(1)).alias("customers"), F.coalesce(F.sum("sq"), F.lit(0.0)).alias("wssse")
     )
+
+
+def drift(saved: SegmentModel, fresh: SegmentModel, profiles: DataFrame) -> DataFrame:
+    """How a freshly trained model differs from the saved one.
+
+    Each fresh centre is matched to the nearest saved centre (in the saved
+    model's standardized space).  One row per fresh cluster with customers:
+    cluster, matched saved cluster, distance between the two centres in
+    original units, customers, and the share of them that the saved model
+    places in a different segment than the matched one.
+    """
+    spark = profiles.sparkSession
+    rows = []
+    for cid, centre in zip(fresh.clusters, fresh.centers):
+        units = fresh.scaler.unscale(list(centre))
+        z = [
+            0.0 if s == 0.0 else (u - m) / s for u, m, s in zip(units, saved.scaler.mean, saved.scaler.std)
+        ]
+        dists = [sum((a - b) ** 2 for a, b in zip(z, c)) for c in saved.centers]
+        j = min(range(len(dists)), key=lambda i: (dists[i], saved.clusters[i]))
+        old_units = saved.scaler.unscale(list(saved.centers[j]))
+        shift = sum((a - b) ** 2 for a, b in zip(units, old_units)) ** 0.5
+        rows.append((cid, saved.clusters[j], shift))
+    matches = spark.createDataFrame(rows, "cluster int, saved_cluster int, centre_shift double")
+    cols = (F.col("recency"), F.col("frequency"), F.col("monetary"))
+    both = profiles.select(fresh.cluster_of(*cols).alias("cluster"), saved.cluster_of(*cols).alias("now_saved"))
+    # One row per fresh cluster: a bounded broadcast.
+    joined = both.join(F.broadcast(matches), "cluster")
+    return joined.groupBy("cluster", "saved_cluster", "centre_shift").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg((F.col("now_saved") != F.col("saved_cluster")).cast("double")).alias("moved_share"),
+    )

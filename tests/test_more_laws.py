@@ -82,3 +82,12 @@ def test_event_features_equal_batch(spark, sf001):
     per_event = streams.stream_segment_per_event(spark, sf001)
     assert per_event.count() == decoded.count()
     assert per_event.where("cluster < 0 OR cluster > 4").count() == 0
+
+
+def test_segment_model_drift(spark, sf001):
+    rows = training.segment_model_drift(spark, sf001).collect()
+    assert sum(r["customers"] for r in rows) == profiles.customer_rfm(spark, sf001).count()
+    saved = {r["cluster"] for r in read_table(spark, sf001, "segment_model").collect()}
+    for r in rows:
+        assert r["saved_cluster"] in saved
+        assert r["centre_shift"] >= 0 and 0.0 <= r["moved_share"] <= 1.0
