@@ -19,9 +19,11 @@ summed in double in index order.
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -164,6 +166,9 @@ def top_n_products(
     # The product is between block lists (cb x pb rows, pb usually 1); no
     # customer x product pair is ever a row.
     block_pairs = cblocks.crossJoin(pblocks).repartition(min(cb * pb, 4 * spark.sparkContext.defaultParallelism))
+    # The task code needs only NumPy and pandas; ship it by value so
+    # executors need no copy of this package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     cands = block_pairs.mapInPandas(_top_n_block(n), "customer_id bigint, rank int, sku bigint, score double")
     if pb == 1:
         # One product block: each customer's rows come from one task, already ranked.
