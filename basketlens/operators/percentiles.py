@@ -74,13 +74,17 @@ def exact_percentiles(
         edges: dict = {}
         big = [(g, nd) for g, _, nd in stats if nd > VALUES_PER_BUCKET]
         if big:
-            n_b = {g: min(MAX_BUCKETS, math.ceil(nd / VALUES_PER_BUCKET)) for g, nd in big}
-            for g, nb in n_b.items():
-                qs = [i / nb for i in range(1, nb)]
-                row = counts.where(F.col("g") == F.lit(g)).agg(
-                    F.percentile_approx("v", qs, 10_000).alias("e")
-                ).collect()[0]
-                edges[g] = sorted(set(float(x) for x in row["e"]))
+            # One pass for all large groups, at the finest cut any of them needs.
+            nb = min(MAX_BUCKETS, max(math.ceil(nd / VALUES_PER_BUCKET) for _, nd in big))
+            qs = [i / nb for i in range(1, nb)]
+            names = [g for g, _ in big]
+            for row in (
+                counts.where(F.col("g").isin(names))
+                .groupBy("g")
+                .agg(F.percentile_approx("v", qs, 10_000).alias("e"))
+                .collect()
+            ):
+                edges[row["g"]] = sorted(set(float(x) for x in row["e"]))
         bucket = F.lit(0)
         for g, e in edges.items():
             arr = F.array(*[F.lit(x) for x in e])
