@@ -202,10 +202,15 @@ def test_type6_with_many_buckets_matches_numpy(spark, monkeypatch):
     monkeypatch.setattr(percentiles, "VALUES_PER_BUCKET", 50)
     rng = np.random.default_rng(3)
     values = np.round(rng.normal(100, 30, 2000), 2).tolist() + [55.5] * 200
-    df = spark.createDataFrame([("a", float(v)) for v in values], "metric string, value double")
-    got = {r["p"]: r["value"] for r in exact_percentiles(df, [1.0, 5.0, 50.0, 95.0, 99.0]).collect()}
-    for p, v in got.items():
-        assert v == pytest.approx(float(np.percentile(values, p, method="weibull")), abs=1e-9)
+    other = rng.integers(0, 40, 700).astype(float).tolist()
+    df = spark.createDataFrame(
+        [("a", float(v)) for v in values] + [("b", v) for v in other], "metric string, value double"
+    )
+    got = {(r["metric"], r["p"]): r["value"] for r in exact_percentiles(df, [1.0, 5.0, 50.0, 95.0, 99.0]).collect()}
+    for (metric, p), v in got.items():
+        source = values if metric == "a" else other
+        assert v == pytest.approx(float(np.percentile(source, p, method="weibull")), abs=1e-9)
+    df = df.where("metric = 'a'")
     approx = {r["p"]: r["value"] for r in approx_percentiles(df, [5.0, 95.0]).collect()}
     ordered = sorted(values)
     for p, v in approx.items():
