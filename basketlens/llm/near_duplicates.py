@@ -81,17 +81,17 @@ def _rarest(values: DataFrame, needed: Column) -> DataFrame:
 
     ``values`` has (node, n, size, value), one row per value; ``needed`` is the
     number of values that a similar node shares at least.  Also returns
-    ``shared``, the node's values that any other node has, and ``weight``, how
-    often all nodes have them.
+    ``shared``, the number of the node's values that any other node has,
+    ``weight``, how often all nodes have them, and ``kept``, the values of all
+    its entries, in an order that is the same for all nodes.
     """
     common = values.groupBy("value").agg(F.count("*").alias("df")).filter("df > 1")
     lists = values.join(common, "value").groupBy("node", "n", "size").agg(
-        F.array_sort(F.collect_set(F.struct("df", "value"))).alias("found"), F.sum("df").alias("weight")
+        F.sort_array(F.collect_set(F.struct("df", "value"))).alias("found"), F.sum("df").alias("weight")
     )
     lists = lists.withColumn("shared", F.size("found")).withColumn("keep", F.col("shared") - needed + 1).filter("keep > 0")
-    return lists.select("node", "n", "shared", "weight", F.explode(F.slice("found", 1, F.col("keep").cast("int"))).alias("e")).select(
-        "node", "n", "shared", "weight", F.col("e.value").alias("value")
-    )
+    kept = F.slice("found", 1, F.col("keep").cast("int")).getField("value").alias("kept")
+    return lists.select("node", "n", "shared", "weight", kept).withColumn("value", F.explode("kept"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, n: int, threshold: float) -> DataFrame:
@@ -134,7 +134,7 @@ def near_duplicates(
 
     share = F.when(F.col("n") > k, threshold - SKETCH_MARGIN).otherwise(threshold)
     index = _rarest(nodes.select("node", "n", "size", F.explode("sketch").alias("value")), F.ceil(share * F.col("size") - 1e-9))
-    index = materialize(index)
+    index = materialize(index.drop("kept"))
     lists = index.groupBy("value").agg(F.max(F.struct("weight", (-F.col("node")).alias("last"))).alias("top"), F.countDistinct("node").alias("members"))
     lists = lists.filter("members > 1").select("value", (-F.col("top.last")).alias("a"))
     met = materialize(index.join(lists, "value").select("value", "a", F.col("node").alias("b")))
@@ -144,7 +144,7 @@ def near_duplicates(
     sketch = _only(nodes.select("node", "sketch"), "node", members).dropDuplicates(["node"])
     pairs = met.filter("a <> b").select("a", "b").distinct()
     near = pairs.join(sketch.toDF("b", "y"), "b").join(sketch.toDF("a", "x"), "a")
-    union = F.slice(F.array_sort(F.array_union("x", "y")), 1, k)
+    union = F.slice(F.sort_array(F.array_union("x", "y")), 1, k)
     near = near.withColumn("union", union).filter(
         F.size(F.array_intersect(F.array_intersect("union", "x"), "y")) >= (threshold - SKETCH_MARGIN) * F.size("union")
     )
@@ -174,10 +174,12 @@ def _settled(met: DataFrame, labels: DataFrame, texts: DataFrame, shingle: int,
 
     values = _only(texts, "node", left.select("node")).mapInArrow(run, "node long, n long, value long")
     index = _rarest(values.withColumn("size", F.col("n")), F.ceil(threshold * F.col("n") - 1e-9))
-    index = materialize(index.join(left, "node").select("value", "node", "n", "shared", "label"))
+    index = materialize(index.join(left, "node").select("value", "kept", "node", "n", "shared", "label"))
     a, b = index.alias("a"), index.alias("b")
     most = F.least("a.shared", "b.shared")
     possible = most >= threshold * (F.col("a.n") + F.col("b.n") - most) - 1e-9
-    pairs = a.join(b, (F.col("a.value") == F.col("b.value")) & (F.col("a.node") < F.col("b.node")) & (F.col("a.label") != F.col("b.label")) & possible)
+    apart = (F.col("a.node") < F.col("b.node")) & (F.col("a.label") != F.col("b.label"))
+    once = F.get(F.array_intersect("a.kept", "b.kept"), F.lit(0)) == F.col("a.value")  # by the first value that they share
+    pairs = a.join(b, (F.col("a.value") == F.col("b.value")) & apart & possible & once)
     pairs = materialize(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
     return _verified(pairs, texts, shingle, threshold)

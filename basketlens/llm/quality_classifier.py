@@ -196,3 +196,14 @@ def score_quality(docs: DataFrame, field: LineField, id_col: str = "doc_id", tex
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(scores, pa.float64())], names=["id", "score"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(run, "id long, score double")
+
+
+def keep_good(docs: DataFrame, field: LineField, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """The rows whose texts score ``least`` or more, with all their columns, in one pass without a shuffle."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in slices(batches, text_col, 2 << 20):
+            yield batch.filter(pa.array(field.qualities(*line_features(hasher, batch[text_col])) >= least))
+
+    return docs.mapInArrow(run, docs.schema)
