@@ -15,24 +15,23 @@ from basketlens.session import materialize, run_dir
 
 
 def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``ids``; those without an id stay."""
-    return docs.join(ids.toDF("_id"), F.col("doc_id") == F.col("_id"), "left_anti")
+    """The documents whose id is not in ``ids``; those without an id stay.  Texts are only shuffled for very many ids."""
+    ids = materialize(ids.toDF("_id").distinct())
+    ids = F.broadcast(ids) if ids.count() <= near_duplicates.BROADCAST_IDS else ids
+    return docs.join(ids, F.col("doc_id") == F.col("_id"), "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier takes for good."""
     field = quality_classifier.train(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    scores = quality_classifier.score_quality(docs, field)
-    return _without(docs, materialize(scores.filter("score < 0.5").select("id")))
+    return quality_classifier.keep_good(docs, field)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that many documents of their source share."""
-    judged = materialize(quality_rules.quality_rules(docs).select("id", "version", "kept", "removed"))
-    kept = _without(docs, judged.filter("not kept").select("id"))
-    removed = judged.filter("kept and removed is not null").select(F.col("id").alias("_id"), F.col("version").alias("_version"), "removed").distinct()
+    judged = quality_rules.quality_rules(docs).filter("kept").select(F.col("id").alias("_id"), F.col("version").alias("_version"), "removed").distinct()
     version = F.xxhash64(F.coalesce("text", F.lit("")))
-    joined = kept.join(removed, (F.col("doc_id") == F.col("_id")) & (version == F.col("_version")), "left")
+    joined = docs.join(judged, F.col("doc_id").eqNullSafe(F.col("_id")) & (version == F.col("_version")))
     text = quality_rules.without_lines(F.col("text"), F.col("removed"))
     return joined.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
@@ -40,13 +39,13 @@ def clean_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
     groups = near_duplicates.near_duplicates(docs, threshold=0.8)
-    return _without(docs, materialize(groups.filter("id <> component_id").select("id")))
+    return _without(docs, groups.filter("id <> component_id").select("id"))
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
     found = decontamination.benchmark_overlaps(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return _without(docs, materialize(found.select("id").distinct()))
+    return _without(docs, found.select("id"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
