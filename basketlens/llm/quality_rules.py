@@ -95,7 +95,7 @@ def quality_rules(
     lost = lost.groupBy("id", "version").agg(F.sum("chars").alias("lost_chars"), F.collect_set("line").alias("removed"))
     copies = lines.groupBy("id", "version").agg(F.sum("chars").alias("all_chars"))  # repeated rows add up here as they do in lost_chars
     lost = lost.join(copies, ["id", "version"]).select("id", "version", "removed", (F.col("lost_chars") / F.col("all_chars")).alias("lost"))
-    figures = text_figures(rows.drop("host"))
+    figures = materialize(text_figures(rows.drop("host")))  # else a filter on them is moved into their lambdas and slows them
     judged = figures.join(lost, ["id", "version"], "left").withColumn(
         "base_failed", (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     )
