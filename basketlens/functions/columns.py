@@ -12,15 +12,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
+# Prices below this are summed exactly; sums of any number of such sales fit a decimal.
+EXACT_PRICE_LIMIT = 1e9
 
 # Basic ISO-8601 sale time: date, 'T', time, a 3 to 9 digit fraction and a
 # mandatory offset written as Z, +HH, +HHMM or +HH:MM (or with '-').
-BASIC_ISO_REGEX = r"^[0-9]{8}T[0-9]{6}\.[0-9]{3,9}(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
+BASIC_ISO_REGEX = r"^[0-9]{8}T[0-9]{6}\.[0-9]{3,9}(Z|[+-][0-9]{2}(:?[0-9]{2})?)\z"
 BASIC_ISO_PATTERN = "yyyyMMdd'T'HHmmss.SSSSSSSSS[XXX][XX][X]"
 
+# ``\z`` is the very end; ``$`` would also match before a final line break.
 # Base-10 integer with an optional leading minus, and a plain decimal number.
-INTEGER_REGEX = r"^-?[0-9]+$"
-DECIMAL_REGEX = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+INTEGER_REGEX = r"^-?[0-9]+\z"
+DECIMAL_REGEX = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def to_micros(moment: str | datetime) -> int:
@@ -78,8 +81,26 @@ def line_value_exact(quantity: Column, unit_price: Column) -> Column:
     A double is taken at its shortest decimal text (9.99 is 9.99, not the
     binary neighbour), kept to 12 decimal places.  Sums of these decimals do
     not depend on row order or partitioning; cast to double once at the end.
+    Prices of ``EXACT_PRICE_LIMIT`` or more give null here, see :func:`line_value_large`.
     """
-    return quantity.cast("decimal(10,0)") * unit_price.cast("decimal(26,12)")
+    exact = F.when(F.abs(unit_price) < EXACT_PRICE_LIMIT, unit_price)
+    return quantity.cast("decimal(10,0)") * exact.cast("decimal(26,12)")
+
+
+def line_value_large(quantity: Column, unit_price: Column) -> Column:
+    """quantity x unit_price as a double for prices too large for exact sums, else null."""
+    large = (F.abs(unit_price) >= EXACT_PRICE_LIMIT) & ~F.isnan(unit_price)
+    return F.when(large, quantity.cast("double") * unit_price)
+
+
+def total_value(exact: Column, large: Column) -> Column:
+    """The total of a sum of exact line values and one of large ones, as a double."""
+    return F.coalesce(exact.cast("double") + F.coalesce(large, F.lit(0.0)), large)
+
+
+def spend(quantity: Column, unit_price: Column) -> Column:
+    """Aggregate: total of quantity x unit_price over all rows, exact for usual prices."""
+    return total_value(F.sum(line_value_exact(quantity, unit_price)), F.sum(line_value_large(quantity, unit_price)))
 
 
 

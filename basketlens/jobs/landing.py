@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from basketlens.operators.ratings import implicit_ratings as ratings_of
 from basketlens.operators.ratings import split_ratings
@@ -16,6 +17,7 @@ from basketlens.session import ensure_utc, spread
 from basketlens.sources import landing
 from basketlens.functions.columns import parse_basic_iso
 from basketlens.sources.formats import (
+    whole_object,
     columns_by_format,
     enforce,
     parse_csv_transactions,
@@ -90,11 +92,9 @@ def checked_transactions(
 def normalize_timestamps(spark: SparkSession, tables_dir: str, task: str = "KMeans", phase: str = "Training") -> DataFrame:
     """UTC instant of the date text of every JSON object line with a string date."""
     lines = union_task_lines(spark, tables_dir, task, phase)
-    doc = F.expr("try_parse_json(value)")
-    date = F.try_variant_get(doc, "$.date", "string")
-    kind = F.schema_of_variant(F.try_variant_get(doc, "$.date", "variant"))
-    is_object = F.schema_of_variant(doc).startswith("OBJECT")
-    return lines.where(is_object & (kind == "STRING")).select(
+    found = whole_object(F.col("value"), T.StructType([T.StructField("date", T.VariantType())]))["date"]
+    date = F.try_variant_get(found, "$", "string")
+    return lines.where(F.schema_of_variant(found) == "STRING").select(
         date.alias("date_text"), parse_basic_iso(date).alias("ts")
     )
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import line_value_exact, timestamp_lit
+from basketlens.functions.columns import spend, timestamp_lit
 from basketlens.operators import rfm as rfm_ops
 from basketlens.operators.audiences import audience_members as members_of
 from basketlens.operators.audiences import segment_profile
@@ -74,14 +74,13 @@ def segment_migration(
     model = saved_segment_model(spark, tables_dir)
     sales = read_purchases(spark, tables_dir).where(F.col("ts") < timestamp_lit(end))
     early = F.col("ts") < timestamp_lit(start)
-    value = line_value_exact(F.col("quantity"), F.col("unit_price"))
     state = sales.groupBy("customer_id").agg(
         F.max(F.when(early, F.col("ts"))).alias("last_ts_a"),
         F.count_if(early).alias("n_a"),
-        F.sum(F.when(early, value)).alias("m_a"),
+        spend(F.when(early, F.col("quantity")), F.col("unit_price")).alias("m_a"),
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("frequency_count"),
-        F.sum(value).alias("monetary_exact"),
+        spend(F.col("quantity"), F.col("unit_price")).alias("monetary"),
     )
     recency_a = rfm_ops.unit_recency(F.col("last_ts_a"), start)
     recency_b = rfm_ops.unit_recency(F.col("last_ts"), end)
@@ -91,7 +90,7 @@ def segment_migration(
             model.cluster_of(recency_a, F.col("n_a").cast("double"), F.col("m_a").cast("double")),
         ).alias("from_cluster"),
         model.cluster_of(
-            recency_b, F.col("frequency_count").cast("double"), F.col("monetary_exact").cast("double")
+            recency_b, F.col("frequency_count").cast("double"), F.col("monetary")
         ).alias("to_cluster"),
     )
     return both.groupBy("from_cluster", "to_cluster").agg(F.count(F.lit(1)).alias("customers"))

@@ -89,7 +89,9 @@ def recommender_train_or_load(spark: SparkSession, tables_dir: str, model_locati
     """Train-or-load entry point of the factor model; retrains into a fresh location by default."""
     where = model_location or run_dir(spark, "factor-model")
     lines = read_table(spark, tables_dir, "landed_lines")
-    return rec_plan.recommender_train_or_load(spark, lines, where, retrain=retrain)
+    return rec_plan.recommender_train_or_load(
+        spark, lines, where, retrain=retrain, rejects_path=run_dir(spark, "rating-rejects")
+    )
 
 
 def _labels(spark: SparkSession, tables_dir: str, cutoff: str, horizon_days: int) -> DataFrame:

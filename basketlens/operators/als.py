@@ -9,7 +9,6 @@ overflow deep in the fit.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 INT32_MIN, INT32_MAX = -(2**31), 2**31 - 1
 
 
-RATINGS_PER_BLOCK = 500_000
 
 
 def check_id_range(ratings: DataFrame) -> int:
@@ -42,15 +40,17 @@ def fit_als(
     implicit: bool = True,
     alpha: float = 1.0,
     seed: int = 42,
+    blocks: int = 10,
 ):
-    """Fit an ``ALSModel`` on (customer_id, sku, rating)."""
+    """Fit an ``ALSModel`` on (customer_id, sku, rating).
+
+    ``blocks`` is the number of customer and of product blocks.  The factors
+    depend on it, so it is fixed rather than taken from the cluster or the data;
+    raise it for data of which a tenth does not fit an executor.
+    """
     from pyspark.ml.recommendation import ALS
 
-    n = check_id_range(ratings)
-    # Factor blocks grow with the data, up to one per core: few ratings in
-    # many blocks only add per-iteration shuffle overhead.
-    cores = ratings.sparkSession.sparkContext.defaultParallelism
-    blocks = max(1, min(cores, math.ceil(n / RATINGS_PER_BLOCK)))
+    check_id_range(ratings)
     data = ratings.select(
         F.col("customer_id").cast("int").alias("customer_id"),
         F.col("sku").cast("int").alias("sku"),

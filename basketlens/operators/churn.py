@@ -13,7 +13,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import line_value_exact, timestamp_lit, whole_days
+from basketlens.functions.columns import spend, timestamp_lit, whole_days
 
 DEFAULT_CUTOFF = "2020-07-01 00:00:00"
 DEFAULT_HORIZON_DAYS = 180
@@ -35,7 +35,7 @@ def churn_labels(sales: DataFrame, cutoff: str = DEFAULT_CUTOFF, horizon_days: i
         .agg(
             F.max(F.when(before, F.col("ts"))).alias("last_ts"),
             F.count_if(before).alias("n_before"),
-            F.sum(F.when(before, line_value_exact(F.col("quantity"), F.col("unit_price")))).alias("m_before"),
+            spend(F.when(before, F.col("quantity")), F.col("unit_price")).alias("m_before"),
             F.count_if(in_window).alias("n_window"),
         )
         .where(F.col("n_before") > 0)
@@ -44,7 +44,7 @@ def churn_labels(sales: DataFrame, cutoff: str = DEFAULT_CUTOFF, horizon_days: i
         "customer_id",
         whole_days(F.col("last_ts"), start).cast("double").alias("recency"),
         F.col("n_before").cast("double").alias("frequency"),
-        F.col("m_before").cast("double").alias("monetary"),
+        F.col("m_before").alias("monetary"),
         F.when(F.col("n_window") == 0, 1).otherwise(0).cast("int").alias("label"),
     )
 

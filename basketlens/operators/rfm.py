@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import line_value_exact, whole_days
+from basketlens.functions.columns import line_value_exact, line_value_large, spend, total_value, whole_days
 
 DEFAULT_AS_OF = "2021-01-01 00:00:00"
 RFM_COLUMNS = ["customer_id", "recency", "frequency", "monetary"]
@@ -45,13 +45,15 @@ def rfm_state(sales: DataFrame, extra_group: list[str] | None = None) -> DataFra
     """Order-independent per-customer state: latest sale, row count, exact spend.
 
     ``monetary_exact`` is a decimal so that states can be merged (snapshots,
-    streams) and still equal one pass over all rows.
+    streams) and still equal one pass over all rows.  ``monetary_large`` sums
+    the sales whose price is too large for that, as doubles.
     """
     keys = ["customer_id"] + (extra_group or [])
     return sales.groupBy(*keys).agg(
         F.max("ts").alias("last_ts"),
         F.count(F.lit(1)).alias("frequency_count"),
         F.sum(line_value_exact(F.col("quantity"), F.col("unit_price"))).alias("monetary_exact"),
+        F.sum(line_value_large(F.col("quantity"), F.col("unit_price"))).alias("monetary_large"),
     )
 
 
@@ -61,7 +63,7 @@ def rfm_from_state(state: DataFrame, as_of: AsOf = DEFAULT_AS_OF, keep_last_ts:
         "customer_id",
         unit_recency(F.col("last_ts"), as_of).alias("recency"),
         F.col("frequency_count").cast("double").alias("frequency"),
-        F.col("monetary_exact").cast("double").alias("monetary"),
+        total_value(F.col("monetary_exact"), F.col("monetary_large")).alias("monetary"),
     ]
     if keep_last_ts:
         cols.insert(1, "last_ts")
@@ -90,7 +92,7 @@ def customer_frequency(sales: DataFrame) -> DataFrame:
 
 def customer_monetary(sales: DataFrame) -> DataFrame:
     return sales.groupBy("customer_id").agg(
-        F.sum(line_value_exact(F.col("quantity"), F.col("unit_price"))).cast("double").alias("monetary")
+        spend(F.col("quantity"), F.col("unit_price")).alias("monetary")
     )
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from basketlens.operators import rfm as rfm_ops
 
-STATE_COLUMNS = ["customer_id", "last_ts", "frequency_count", "monetary_exact"]
+STATE_COLUMNS = ["customer_id", "last_ts", "frequency_count", "monetary_exact", "monetary_large"]
 
 
 class RfmSnapshot:
@@ -97,16 +97,12 @@ class RfmSnapshot:
         applied = self.applied()
         if increment_id in applied:
             return False
-        old = self.state().alias("o")
-        new = rfm_ops.rfm_state(sales).alias("n")
-        merged = old.join(new, "customer_id", "full_outer").select(
-            "customer_id",
-            F.greatest(F.col("o.last_ts"), F.col("n.last_ts")).alias("last_ts"),
-            (F.coalesce(F.col("o.frequency_count"), F.lit(0)) + F.coalesce(F.col("n.frequency_count"), F.lit(0)))
-            .alias("frequency_count"),
-            (F.coalesce(F.col("o.monetary_exact"), F.lit(0)) + F.coalesce(F.col("n.monetary_exact"), F.lit(0)))
-            .cast("decimal(38,12)")
-            .alias("monetary_exact"),
+        # Summed, not added: adding two decimals of this size would round them.
+        merged = self.state().unionByName(rfm_ops.rfm_state(sales)).groupBy("customer_id").agg(
+            F.max("last_ts").alias("last_ts"),
+            F.sum("frequency_count").alias("frequency_count"),
+            F.sum("monetary_exact").alias("monetary_exact"),
+            F.sum("monetary_large").alias("monetary_large"),
         )
         self._commit(merged, versions[-1][0] + 1, applied + [increment_id])
         return True

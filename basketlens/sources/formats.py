@@ -44,6 +44,25 @@ def _first_reason(*pairs: tuple[Column, str]) -> Column:
     return out
 
 
+def whole_object(text: Column, schema: T.StructType) -> Column:
+    """The fields of a text that is one JSON object and nothing else, else null.
+
+    Spark's parser stops after the first value.  The text is therefore read as
+    the first element of a list that goes on with a mark of its own: anything
+    after the object breaks the list or moves the mark.  White space around the
+    object does not matter.  Strict JSON: no single-quoted strings, comments or
+    leading zeros.
+    """
+    marked = T.ArrayType(T.StructType([*schema.fields, T.StructField("_end", T.IntegerType())]))
+    found = F.from_json(
+        F.concat(F.lit("["), text, F.lit(',{"_end":1}]')), marked,
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowComments": "false",
+         "allowNumericLeadingZeros": "false", "allowUnquotedFieldNames": "false"},
+    )
+    alone = (F.size(found) == 2) & (F.get(found, F.lit(1))["_end"] == 1) & text.rlike(r"^[ \t\r\n]*\{")
+    return F.when(alone, F.get(found, F.lit(0)))
+
+
 def json_columns(text: Column, truncate_price: bool = False) -> dict[str, Column]:
     """Typed fields and fault reason of a JSON transaction line.
 
@@ -52,12 +71,7 @@ def json_columns(text: Column, truncate_price: bool = False) -> dict[str, Column
     the date a string in basic ISO-8601 with fraction and offset.
     ``truncate_price`` drops the cents, as the legacy reader did.
     """
-    # Strict JSON: no single-quoted strings, comments or leading zeros.
-    parsed = F.from_json(
-        text, _JSON_SCHEMA,
-        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowComments": "false",
-         "allowNumericLeadingZeros": "false", "allowUnquotedFieldNames": "false"},
-    )
+    parsed = whole_object(text, _JSON_SCHEMA)
     keys = F.json_object_keys(text)
     ts = parse_basic_iso(parsed["date"])
     price = parsed["unitPrice"]
@@ -82,9 +96,7 @@ def json_columns(text: Column, truncate_price: bool = False) -> dict[str, Column
     ok = F.lit(True)
     for key in ("customerId", "sku", "quantity", "unitPrice"):
         ok = ok & parsed[key].isNotNull()
-    ok = ok & ts.isNotNull() & ~F.isnan(price) & (F.abs(price) != float("inf")) & F.startswith(
-        F.ltrim(text), F.lit("{")
-    )
+    ok = ok & ts.isNotNull() & ~F.isnan(price) & (F.abs(price) != float("inf"))
     reason = F.when(ok, F.lit(None).cast("string")).otherwise(
         F.coalesce(_first_reason(*checks), F.lit("not a transaction object"))
     )
@@ -112,6 +124,7 @@ def csv_columns(text: Column) -> dict[str, Column]:
     qty = _split_integer(parts[2], "int")
     ts = parse_basic_iso(parts[3])
     price = F.when(parts[4].rlike(DECIMAL_REGEX), parts[4].try_cast("double"))
+    price = F.when(F.abs(price) != float("inf"), price)  # more digits than a double can hold
     reason = _first_reason(
         (text.isNull() | (F.length(text) == 0), "empty line"),
         (n != 5, "expected 5 comma-separated fields"),
@@ -234,9 +247,10 @@ def enforce(parsed: DataFrame, on_error: str = "fail", rejects_path: str | None
         return fail_on_invalid(parsed)
     if on_error != "quarantine":
         raise ValueError("on_error must be 'fail' or 'quarantine'")
-    if rejects_path:
-        keep = [c for c in ("path", "value", "reason") if c in parsed.columns]
-        parsed.where(~F.col("valid")).select(*keep).write.mode("append").parquet(rejects_path)
+    if not rejects_path:
+        raise ValueError("rejects_path is needed to quarantine bad lines")
+    keep = [c for c in ("path", "value", "reason") if c in parsed.columns]
+    parsed.where(~F.col("valid")).select(*keep).write.mode("append").parquet(rejects_path)
     return parsed.where("valid").drop("valid", "reason")
 
 

@@ -25,6 +25,10 @@ from pyspark.sql.streaming import StreamingQuery
 from basketlens.session import exists, read_text_file, write_text_file
 
 
+#: Files count as new whatever their date; by default those a week older than the newest are passed over.
+ANY_AGE = "36500d"
+
+
 def _marker(table: str, batch_id: int) -> str:
     return f"{table.rstrip('/')}/_commits/batch-{batch_id}.txt"
 

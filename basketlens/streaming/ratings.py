@@ -19,7 +19,7 @@ from basketlens.sinks.documents import RATING_INDEX, daily_index, rating_documen
 from basketlens.sources.formats import parse_csv_transactions
 from basketlens.sources.landing import folder_prefix, in_folder
 from basketlens.session import qualify
-from basketlens.streaming.common import batch_write_time, read_batches, write_batch
+from basketlens.streaming.common import ANY_AGE, batch_write_time, read_batches, write_batch
 
 TXN = ["customer_id", "sku", "quantity", "ts", "unit_price", "path"]
 
@@ -30,7 +30,7 @@ def read_landing_stream(
 ) -> DataFrame:
     """Lines of new files in one task folder, with their file path, as a stream."""
     bucket = qualify(spark, root)
-    reader = spark.readStream.format("text").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("text").option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     lines = reader.load(folder_prefix(task, phase, bucket))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from basketlens.functions.columns import total_value
 from basketlens.functions.columns import integer_text, timestamp_lit
 from basketlens.operators import rfm as rfm_ops
 from basketlens.operators.centroids import SegmentModel
@@ -24,7 +25,7 @@ from basketlens.sources.topic import TOPIC_KEY
 from basketlens.streaming.common import batch_write_time, latest_per_key, read_batches, write_batch
 from basketlens.streaming.topic import decoded, valid_transactions
 
-STATE_SCHEMA = "customer_id bigint, last_ts timestamp, frequency_count bigint, monetary_exact decimal(38,12)"
+STATE_SCHEMA = "customer_id bigint, last_ts timestamp, frequency_count bigint, monetary_exact decimal(38,12), monetary_large double"
 
 
 def running_state(records: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def start_running_rfm(
             "last_ts",
             rfm_ops.unit_recency(F.col("last_ts"), _as_of_column(as_of)).alias("recency"),
             F.col("frequency_count").cast("double").alias("frequency"),
-            F.col("monetary_exact").cast("double").alias("monetary"),
+            total_value(F.col("monetary_exact"), F.col("monetary_large")).alias("monetary"),
         )
         write_batch(out, table, batch_id)
 
@@ -87,7 +88,7 @@ def start_segment_scoring(
             "customer_id",
             rfm_ops.unit_recency(F.col("last_ts"), _as_of_column(as_of)).alias("recency"),
             F.col("frequency_count").cast("double").alias("frequency"),
-            F.col("monetary_exact").cast("double").alias("monetary"),
+            total_value(F.col("monetary_exact"), F.col("monetary_large")).alias("monetary"),
         )
         scored = model.assign(rfm, keep=["customer_id", "recency", "frequency", "monetary"]).drop("distance")
         scored = scored.persist()

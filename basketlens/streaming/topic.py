@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.sources.topic import DECODED_COLUMNS, TOPIC_KEY, parse_topic_values
 from basketlens.streaming.common import write_batch
+from basketlens.streaming.common import ANY_AGE
 
 RECORD_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
@@ -38,7 +39,7 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str = "transa
 
 def read_captured(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Captured topic records stored as Parquet files, read as a stream."""
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
