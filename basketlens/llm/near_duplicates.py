@@ -32,6 +32,8 @@ from basketlens.session import materialize
 
 #: Ids that may be sent to all executors, 8 bytes each; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+#: Values that each entry of an inverted list carries along to recognise repeated pairs.
+HEAD = 32
 #: Share of a full sketch that similar documents have in common, over five standard deviations below the threshold.
 SKETCH_MARGIN = 0.25
 
@@ -82,8 +84,8 @@ def _rarest(values: DataFrame, needed: Column) -> DataFrame:
     ``values`` has (node, n, size, value), one row per value; ``needed`` is the
     number of values that a similar node shares at least.  Also returns
     ``shared``, the number of the node's values that any other node has,
-    ``weight``, how often all nodes have them, and ``kept``, the values of all
-    its entries, in an order that is the same for all nodes.
+    ``weight``, how often all nodes have them, and ``head``, the values of its
+    first entries, in an order that is the same for all nodes.
     """
     common = values.groupBy("value").agg(F.count("*").alias("df")).filter("df > 1")
     lists = values.join(common, "value").groupBy("node", "n", "size").agg(
@@ -91,7 +93,8 @@ def _rarest(values: DataFrame, needed: Column) -> DataFrame:
     )
     lists = lists.withColumn("shared", F.size("found")).withColumn("keep", F.col("shared") - needed + 1).filter("keep > 0")
     kept = F.slice("found", 1, F.col("keep").cast("int")).getField("value").alias("kept")
-    return lists.select("node", "n", "shared", "weight", kept).withColumn("value", F.explode("kept"))
+    lists = lists.select("node", "n", "shared", "weight", kept)
+    return lists.select("node", "n", "shared", "weight", F.slice("kept", 1, HEAD).alias("head"), F.explode("kept").alias("value"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, n: int, threshold: float) -> DataFrame:
@@ -134,7 +137,7 @@ def near_duplicates(
 
     share = F.when(F.col("n") > k, threshold - SKETCH_MARGIN).otherwise(threshold)
     index = _rarest(nodes.select("node", "n", "size", F.explode("sketch").alias("value")), F.ceil(share * F.col("size") - 1e-9))
-    index = materialize(index.drop("kept"))
+    index = materialize(index.drop("head"))
     lists = index.groupBy("value").agg(F.max(F.struct("weight", (-F.col("node")).alias("last"))).alias("top"), F.countDistinct("node").alias("members"))
     lists = lists.filter("members > 1").select("value", (-F.col("top.last")).alias("a"))
     met = materialize(index.join(lists, "value").select("value", "a", F.col("node").alias("b")))
@@ -174,12 +177,13 @@ def _settled(met: DataFrame, labels: DataFrame, texts: DataFrame, shingle: int,
 
     values = _only(texts, "node", left.select("node")).mapInArrow(run, "node long, n long, value long")
     index = _rarest(values.withColumn("size", F.col("n")), F.ceil(threshold * F.col("n") - 1e-9))
-    index = materialize(index.join(left, "node").select("value", "kept", "node", "n", "shared", "label"))
+    index = materialize(index.join(left, "node").select("value", "head", "node", "n", "shared", "label"))
     a, b = index.alias("a"), index.alias("b")
     most = F.least("a.shared", "b.shared")
     possible = most >= threshold * (F.col("a.n") + F.col("b.n") - most) - 1e-9
     apart = (F.col("a.node") < F.col("b.node")) & (F.col("a.label") != F.col("b.label"))
-    once = F.get(F.array_intersect("a.kept", "b.kept"), F.lit(0)) == F.col("a.value")  # by the first value that they share
+    # A pair leaves by the first value that it shares; one that shares none of the heads may leave repeatedly.
+    once = F.coalesce(F.get(F.array_intersect("a.head", "b.head"), F.lit(0)) == F.col("a.value"), F.lit(True))
     pairs = a.join(b, (F.col("a.value") == F.col("b.value")) & apart & possible & once)
     pairs = materialize(pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
     return _verified(pairs, texts, shingle, threshold)
