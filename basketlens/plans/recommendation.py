@@ -57,6 +57,7 @@ def train_recommender(
     if not model_location:
         raise ValueError("a model location is required")
     folder = task_lines(lines, "Recommendations", "Training", bucket).select("path", "value")
+    rejects_path = rejects_path or f"{model_location.rstrip('/')}/rejects"  # bad lines are kept beside the model
     ratings = implicit_ratings(interactions_from_lines(folder, on_error, rejects_path), rating=rating)
     model, split = train_factor_model(ratings, seed=seed, implicit=implicit)
     test = split.where(F.col("side") == "test").select("customer_id", "sku", "rating")
