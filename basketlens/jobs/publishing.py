@@ -15,7 +15,7 @@ from basketlens.plans.recommendation import DEFAULT_WRITE_TIME
 from basketlens.plans.recommendation import publish_recommendations as publish_top_n
 from basketlens.session import materialize, run_dir
 from basketlens.sinks.bulk import read_file_index, write_documents
-from basketlens.sinks.documents import SEGMENT_INDEX, cluster_document, daily_index, stable_id
+from basketlens.sinks.documents import SEGMENT_INDEX, cluster_document, daily_index, segment_document_id
 from basketlens.sources.tables import read_table
 
 
@@ -49,7 +49,7 @@ def publish_segments(spark: SparkSession, tables_dir: str, write_time: str = DEF
     sink = sink_options or _file_sink(spark, "segment-index")
     index = daily_index(SEGMENT_INDEX, timestamp_lit(write_time))
     assigned = kmeans_assign(spark, tables_dir).select("customer_id", "cluster", index.alias("index"))
-    doc_id = stable_id("segment", F.col("index"), F.col("customer_id"))
+    doc_id = segment_document_id(F.col("customer_id"))
     docs = materialize(assigned.select(
         "customer_id", "cluster", "index", doc_id.alias("doc_id"),
         cluster_document(doc_id, F.col("customer_id"), F.col("cluster")).alias("doc"),

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import timestamp_lit
+from basketlens.jobs.segments import audience_members
+from basketlens.operators import factors
 from basketlens.operators.factors import catalogue_coverage, holdout_metrics, score_pairs, top_n_products
-from basketlens.session import ensure_utc
+from basketlens.plans.recommendation import campaign_messages
+from basketlens.session import ensure_utc, materialize, run_dir
 from basketlens.sources.tables import read_purchases, read_table
 
 HOLDOUT_FROM = "2020-07-01 00:00:00"
@@ -50,3 +53,28 @@ def recommendation_coverage(spark: SparkSession, tables_dir: str, n: int = 10) -
     top = top_n_products(cf, pf, n).select("customer_id", "sku")
     sales = read_purchases(spark, tables_dir).select("sku", "quantity")
     return catalogue_coverage(top, pf, sales)
+
+
+def similar_products(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` products most similar to each product, for its page in the shop."""
+    return factors.similar_products(read_table(spark, tables_dir, "product_factors"), n)
+
+
+def _new_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Factors of the customers that the saved recommender does not know, from their own purchases."""
+    cf, pf = _factors(spark, tables_dir)
+    sales = read_purchases(spark, tables_dir).join(cf.select("customer_id"), "customer_id", "left_anti")
+    return materialize(factors.fold_in_customers(sales, pf))
+
+
+def recommend_new_customers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` best products of every customer who joined after the recommender was trained."""
+    return top_n_products(_new_customers(spark, tables_dir), read_table(spark, tables_dir, "product_factors"), n)
+
+
+def email_campaign_messages(spark: SparkSession, tables_dir: str, n: int = 10, sink_options: dict | None = None) -> DataFrame:
+    """One message per customer in a marketing audience, with the products recommended to them."""
+    cf, pf = _factors(spark, tables_dir)
+    known = cf.select("customer_id", F.col("features").cast("array<double>").alias("features"))
+    sink = sink_options or {"transport": "file", "path": run_dir(spark, "campaign-messages")}
+    return campaign_messages(audience_members(spark, tables_dir), known.union(_new_customers(spark, tables_dir)), pf, sink, n)

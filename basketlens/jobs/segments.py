@@ -18,7 +18,7 @@ from basketlens.operators.churn import DEFAULT_CUTOFF, DEFAULT_HORIZON_DAYS
 from basketlens.operators.churn import churn_labels as labels_of
 from basketlens.operators.trim import bounds_dict, rfm_bounds as bounds_of, trim_outliers
 from basketlens.session import ensure_utc, materialize
-from basketlens.sinks.documents import SEGMENT_INDEX, cluster_document, daily_index, random_id, stable_id
+from basketlens.sinks.documents import SEGMENT_INDEX, cluster_document, daily_index, random_id, segment_document_id
 from basketlens.sources.tables import read_purchases, read_table
 from basketlens.sources.topic import decode_topic_records as decode
 
@@ -128,7 +128,7 @@ def cluster_documents(spark: SparkSession, tables_dir: str, as_of: str = AS_OF,
     if ids not in ("stable", "uuid"):
         raise ValueError("ids must be 'stable' or 'uuid'")
     assigned = _assigned(spark, tables_dir, as_of)
-    doc_id = stable_id("segment", F.col("customer_id")) if ids == "stable" else random_id()
+    doc_id = segment_document_id(F.col("customer_id")) if ids == "stable" else random_id()
     return assigned.select(
         "customer_id",
         "cluster",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import rfm as rfm_ops
 from basketlens.operators.trim import bounds_dict, rfm_bounds, trim_outliers
-from basketlens.plans.segmentation import train_hashed_segments
+from basketlens.plans.segmentation import fit_hashed_segments, load_hashed_segments
 from basketlens.session import ensure_utc, materialize, run_dir
 from basketlens.sources.tables import read_purchases
 from basketlens.streaming import segments as seg_stream
@@ -72,11 +72,17 @@ def stream_segment_scoring(spark: SparkSession, tables_dir: str, as_of: str = AS
     return seg_stream.read_keyed(spark, table).select("customer_id", "recency", "frequency", "monetary", "cluster")
 
 
-def stream_segment_per_event(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, k: int = 5) -> DataFrame:
-    """Literal per-sale segments from hashed event features (model fitted on hashed profiles)."""
-    profiles = materialize(rfm_ops.customer_rfm(read_purchases(spark, tables_dir), as_of))
-    kept = trim_outliers(profiles, bounds_dict(rfm_bounds(profiles)))
-    model = train_hashed_segments(kept, k=k)
+def stream_segment_per_event(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, k: int = 5,
+                             model_location: str | None = None) -> DataFrame:
+    """Literal per-sale segments from hashed event features, by the model saved at ``model_location``.
+
+    Without a location, a model of ``k`` segments is fitted to the purchases first.
+    """
+    if model_location:
+        model = load_hashed_segments(spark, model_location)
+    else:
+        profiles = materialize(rfm_ops.customer_rfm(read_purchases(spark, tables_dir), as_of))
+        model, _, _ = fit_hashed_segments(trim_outliers(profiles, bounds_dict(rfm_bounds(profiles))), range(k, k + 1))
     out, ck = run_dir(spark, "per-event"), run_dir(spark, "per-event-ck")
     scored = seg_stream.per_event_segments(_records(spark, tables_dir), model, as_of)
     seg_stream.start_to_table(scored, out, ck).awaitTermination()

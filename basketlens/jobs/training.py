@@ -135,3 +135,22 @@ def segment_model_drift(spark: SparkSession, tables_dir: str, as_of: str = AS_OF
     sales = read_purchases(spark, tables_dir)
     fresh, _, _ = seg_plan.train_segment_model(sales, as_of, seed)
     return drift(saved, fresh, rfm_ops.customer_rfm(sales, as_of))
+
+
+def train_hashed_segments(spark: SparkSession, tables_dir: str, model_location: str | None = None) -> DataFrame:
+    """Whole legacy segmentation training on the landed KMeans/Training lines: hashed features, lowest cost."""
+    where = model_location or run_dir(spark, "hashed-model")
+    lines = read_table(spark, tables_dir, "landed_lines")
+    return seg_plan.train_hashed_segments(spark, lines, where, on_error="quarantine", rejects_path=run_dir(spark, "segment-rejects"))
+
+
+def score_churn_risk(spark: SparkSession, tables_dir: str, model_location: str | None = None, retrain: bool = True,
+                     as_of: str = AS_OF, cutoff: str = DEFAULT_CUTOFF, horizon_days: int = DEFAULT_HORIZON_DAYS) -> DataFrame:
+    """Every customer's churn risk as of today; those at risk go to the churn index.
+
+    By default a model is first trained at a new location.
+    """
+    sink = {"transport": "file", "path": run_dir(spark, "churn-index")}
+    labels = _labels(spark, tables_dir, cutoff, horizon_days) if retrain else None
+    where = model_location or run_dir(spark, "churn-model")
+    return churn_plan.score_churn_risk(spark, read_purchases(spark, tables_dir), where, as_of, labels, retrain, sink_options=sink)

@@ -8,12 +8,16 @@ summed in double in index order.
   table only when its measured size is under the broadcast threshold and
   splits skewed join keys (the guest account) otherwise.
 * Top-N over the whole catalogue is blocked: products are cut into blocks of
-  at most ``PRODUCT_BLOCK`` (one block for most catalogues) and customers
-  into blocks of at least ``BLOCK`` and at least a product block's size, so
-  the product data shipped with each task is no larger than its customers.  Each pair of blocks is
-  scored in one vectorised task that scans the products in chunks with a
-  running top-N, so each task emits only N rows per customer.  No customer x
+  about ``PRODUCT_BLOCK`` (one block for most catalogues) and customers into
+  blocks of at least ``BLOCK`` and at least a product block's size, so the
+  product data shipped with each task is no larger than its customers and no
+  task scores more than a fixed number of pairs.  A task scans its products in
+  chunks with a running top-N and emits N rows per customer.  No customer x
   product pair is ever materialised as a row.
+* Similar products are the top-N of the catalogue against itself, on factors
+  of length 1.
+* Customers without factors get those that fit their own purchases best, with
+  the product factors held fixed.
 """
 
 from __future__ import annotations
@@ -30,7 +34,8 @@ from pyspark.sql import functions as F
 from basketlens.functions.columns import dot_double
 
 BLOCK = 4096
-PRODUCT_BLOCK = 1_000_000
+#: Products per block, and customers where there are as many: a task scores about the square of it at most.
+PRODUCT_BLOCK = 50_000
 
 
 def score_pairs(pairs: DataFrame, customer_factors: DataFrame, product_factors: DataFrame) -> DataFrame:
@@ -66,26 +71,44 @@ def holdout_metrics(holdout: DataFrame, customer_factors: DataFrame, product_fac
     )
 
 
-def _best_in_chunk(scores: np.ndarray, take: int) -> list[np.ndarray]:
-    """Column indices of each row's ``take`` best scores, plus every tie of the last one."""
-    if scores.shape[1] <= take:
-        return [np.arange(scores.shape[1])] * scores.shape[0]
-    part = np.argpartition(-scores, take - 1, axis=1)[:, :take]
-    kth = np.take_along_axis(scores, part, axis=1).min(axis=1)
-    ties = (scores >= kth[:, None]).sum(axis=1) > take
-    out = list(part)
-    for r in np.flatnonzero(ties):
-        out[r] = np.flatnonzero(scores[r] >= kth[r])
-    return out
+def _ranked(rows: np.ndarray, scores: np.ndarray, skus: np.ndarray, take: int) -> tuple[np.ndarray, np.ndarray]:
+    """(order, rank from 0) of each row's ``take`` best entries, by score and then by the smaller sku."""
+    order = np.lexsort((skus, -scores, rows))
+    rank = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+    return order[rank < take], rank[rank < take]
 
 
-def _top_n_block(n: int, customer_chunk: int = 512, product_chunk: int = 16384):
-    """Score one (customer block, product block) pair; keep each customer's best ``n``.
+def _best_products(cmat: np.ndarray, skus: np.ndarray, pmat: np.ndarray, take: int, chunk: int):
+    """(customer row, rank from 0, sku, score) of each customer's ``take`` best products.
 
-    Products are scanned in chunks with a running exact top-n per customer:
-    candidates of a chunk (ties at the cut included) are merged with the best
-    so far and re-ranked by (score desc, sku asc).  Memory is bounded by the
-    chunk sizes, not by the catalogue.
+    A matrix product finds the entries that may be among the best; only those
+    are summed again in index order, as a dot product in SQL, and ranked.
+    """
+    rows, best_s, best_k = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+    lengths = np.sqrt((cmat**2).sum(axis=1))
+    least = np.full(len(cmat), -np.inf)
+    for p0 in range(0, len(skus), chunk):
+        pm = pmat[p0 : p0 + chunk]
+        rough = cmat @ pm.T
+        rounding = 1e-13 * cmat.shape[1] * lengths * np.sqrt((pm**2).sum(axis=1)).max()
+        if len(pm) > take and p0 == 0:
+            least = np.partition(rough, len(pm) - take, axis=1)[:, len(pm) - take]
+        r, c = np.nonzero(rough >= (least - rounding)[:, None])
+        scores = np.zeros(len(r))
+        for d in range(cmat.shape[1]):
+            scores += cmat[r, d] * pm[c, d]
+        rows, best_s, best_k = np.append(rows, r), np.append(best_s, scores), np.append(best_k, skus[p0 + c])
+        keep, rank = _ranked(rows, best_s, best_k, take)
+        rows, best_s, best_k = rows[keep], best_s[keep], best_k[keep]
+        full = rank == take - 1
+        least[rows[full]] = best_s[full]
+    return rows, rank, best_k, best_s
+
+
+def _top_n_block(n: int, customer_chunk: int = 256, product_chunk: int = 8192):
+    """Score pairs of a customer and a product block; keep each customer's best ``n``.
+
+    Memory is bounded by the chunk sizes, not by the catalogue.
     """
 
     def run(batches):
@@ -95,30 +118,10 @@ def _top_n_block(n: int, customer_chunk: int = 512, product_chunk: int = 16384):
                 skus = np.asarray(skus, dtype=np.int64)
                 cmat = np.asarray(cflat, dtype=np.float64).reshape(len(cids), -1)
                 pmat = np.asarray(pflat, dtype=np.float64).reshape(len(skus), -1)
-                take = min(n, len(skus))
                 for c0 in range(0, len(cids), customer_chunk):
-                    cm = cmat[c0 : c0 + customer_chunk]
-                    best_s = [np.empty(0)] * len(cm)
-                    best_k = [np.empty(0, dtype=np.int64)] * len(cm)
-                    for p0 in range(0, len(skus), product_chunk):
-                        pm = pmat[p0 : p0 + product_chunk]
-                        # Sequential sum over the factor index, as a dot product in SQL.
-                        scores = np.zeros((len(cm), len(pm)), dtype=np.float64)
-                        for d in range(cm.shape[1]):
-                            scores += cm[:, d : d + 1] * pm[None, :, d]
-                        for r, cols in enumerate(_best_in_chunk(scores, take)):
-                            s_all = np.concatenate([best_s[r], scores[r, cols]])
-                            k_all = np.concatenate([best_k[r], skus[p0 + cols]])
-                            keep = np.lexsort((k_all, -s_all))[:take]
-                            best_s[r], best_k[r] = s_all[keep], k_all[keep]
-                    rows = len(cm)
+                    rows, rank, best, scores = _best_products(cmat[c0 : c0 + customer_chunk], skus, pmat, min(n, len(skus)), product_chunk)
                     yield pd.DataFrame(
-                        {
-                            "customer_id": np.repeat(cids[c0 : c0 + rows], [len(b) for b in best_k]),
-                            "rank": np.concatenate([np.arange(1, len(b) + 1) for b in best_k]).astype(np.int32),
-                            "sku": np.concatenate(best_k) if rows else np.empty(0, dtype=np.int64),
-                            "score": np.concatenate(best_s) if rows else np.empty(0),
-                        }
+                        {"customer_id": cids[c0 + rows], "rank": (rank + 1).astype(np.int32), "sku": best, "score": scores}
                     )
 
     return run
@@ -134,10 +137,10 @@ def top_n_products(
     """The ``n`` best products of every customer: customer_id, rank, sku, score.
 
     Rank 1 is the highest score; equal scores go to the smaller sku.
-    Customers are cut into blocks of at most ``block`` and products into
-    blocks of at most ``product_block`` (one block for most catalogues); each
-    pair of blocks is one task that emits ``n`` rows per customer, and the
-    candidates of several product blocks are merged per customer.
+    Products are cut into blocks of about ``product_block`` (one block for most
+    catalogues) and customers into blocks of ``block``, or of a product block's
+    size if that is more.  Each pair of blocks is one task of bounded work that
+    emits ``n`` rows per customer; several product blocks are merged per customer.
     """
     n_cust = customer_factors.count()
     n_prod = product_factors.count()
@@ -165,7 +168,7 @@ def top_n_products(
     )
     # The product is between block lists (cb x pb rows, pb usually 1); no
     # customer x product pair is ever a row.
-    block_pairs = cblocks.crossJoin(pblocks).repartition(min(cb * pb, 4 * spark.sparkContext.defaultParallelism))
+    block_pairs = cblocks.crossJoin(pblocks).repartition(cb * pb)
     # The task code needs only NumPy and pandas; ship it by value so
     # executors need no copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -201,3 +204,60 @@ def catalogue_coverage(top: DataFrame, product_factors: DataFrame, sales: DataFr
         (F.col("recommended_products") / F.col("catalogue_products")).alias("catalogue_share"),
         F.when(F.col("units_sold") != 0, F.col("units_recommended") / F.col("units_sold")).alias("sales_share"),
     )
+
+
+def similar_products(product_factors: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` other products whose factors point most nearly the same way: sku, rank, similar_sku, similarity.
+
+    Equal similarities go to the smaller similar_sku.  Products whose factors
+    are all 0 have no direction; they get no row and are never listed.
+    """
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double")))
+    unit = product_factors.withColumn("_length", length).filter("_length > 0")
+    unit = unit.select("sku", F.transform("features", lambda x: x.cast("double") / F.col("_length")).alias("features"))
+    # A product is among its own best; one more is kept to make up for it.
+    top = top_n_products(unit.withColumnRenamed("sku", "customer_id"), unit, n + 1).filter("customer_id <> sku")
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("rank"))
+    top = top.withColumn("rank", rank).filter(F.col("rank") <= n)
+    return top.select(F.col("customer_id").alias("sku"), "rank", F.col("sku").alias("similar_sku"), F.col("score").alias("similarity"))
+
+
+def fold_in_customers(sales: DataFrame, product_factors: DataFrame, reg: float = 0.01) -> DataFrame:
+    """Factors (customer_id, features) of the customers in ``sales``, with the product factors held fixed.
+
+    This is one half-step of implicit-feedback least squares.  With r units of a
+    product bought in total, a customer's factors x minimise ``reg * n * |x|^2``
+    plus, over all products y, ``(1 + |r|) * (w - x.y)^2``, where w is 1 for
+    r > 0 and else 0, and n counts the products with r > 0.  Customers with no
+    such product get no row.
+
+    All sums are combined before the shuffle; each customer is then one small
+    system of equations.
+    """
+    first = product_factors.select(F.size("features")).first()
+    if first is None:
+        return sales.sparkSession.createDataFrame([], "customer_id bigint, features array<double>")
+    size = first[0]
+    y = [F.element_at("features", i + 1).cast("double") for i in range(size)]
+    upper = [(i, j) for i in range(size) for j in range(i, size)]
+    common = product_factors.agg(*[F.sum(y[i] * y[j]) for i, j in upper]).first()
+
+    bought = sales.groupBy("customer_id", "sku").agg(F.sum("quantity").alias("r")).filter("r <> 0").join(product_factors, "sku")
+    sums = bought.groupBy("customer_id").agg(
+        F.count_if(F.col("r") > 0).alias("n"),
+        F.array(*[F.sum(F.abs("r") * y[i] * y[j]) for i, j in upper]).alias("weighted"),
+        F.array(*[F.sum(F.when(F.col("r") > 0, (1 + F.col("r")) * v).otherwise(0.0)) for v in y]).alias("wanted"),
+    )
+
+    def solve(batches):
+        rows, columns = np.array(upper).T
+        for pdf in batches:
+            if len(pdf):
+                left = np.zeros((len(pdf), size, size))
+                left[:, rows, columns] = left[:, columns, rows] = np.stack(pdf["weighted"]) + np.array(common)
+                left += reg * pdf["n"].to_numpy()[:, None, None] * np.eye(size)
+                found = np.linalg.solve(left, np.stack(pdf["wanted"])[:, :, None])[:, :, 0]
+                yield pd.DataFrame({"customer_id": pdf["customer_id"], "features": list(found)})
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return sums.filter("n > 0").mapInPandas(solve, "customer_id bigint, features array<double>")

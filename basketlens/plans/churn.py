@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.operators.churn import area_under_roc, churn_scores, fit_churn_model
-from basketlens.session import commit_version, materialize, new_version_dir
+from basketlens.functions.columns import timestamp_lit
+from basketlens.operators.churn import area_under_roc, churn_labels, churn_scores, fit_churn_model
+from basketlens.session import commit_version, current_version, materialize, new_version_dir
 from basketlens.sinks.bulk import write_documents
 from basketlens.sinks.documents import daily_index, stable_id
 
@@ -42,6 +43,21 @@ def holdout_side(customer_id, seed: int = 42, test_share: float = 0.2):
     return F.pmod(F.xxhash64(F.lit(seed), customer_id), F.lit(1000)) < F.lit(int(round(test_share * 1000)))
 
 
+def publish_at_risk(risky: DataFrame, sink_options: dict, write_time: str) -> None:
+    """Send (customer_id, probability) to the day's churn index; a rerun replaces the customers' documents."""
+    docs = risky.select(
+        daily_index(CHURN_INDEX, timestamp_lit(write_time)).alias("index"),
+        stable_id("churn", F.col("customer_id")).alias("doc_id"),
+        F.to_json(
+            F.struct(
+                F.col("customer_id").cast("string").alias("customerId"),
+                F.format_number(F.col("probability"), 6).alias("probability"),
+            )
+        ).alias("doc"),
+    )
+    write_documents(docs, batch_size=10, **sink_options)
+
+
 def train_churn_model(
     spark: SparkSession,
     labels: DataFrame,
@@ -56,26 +72,13 @@ def train_churn_model(
     Customers with a churn probability of at least ``at_risk`` are published
     to the churn index when ``sink_options`` are given.
     """
-    from basketlens.functions.columns import timestamp_lit
-
     labels = materialize(labels.withColumn("_holdout", holdout_side(F.col("customer_id"), seed)))
     model = fit_churn_model(labels.where(~F.col("_holdout")), seed=seed)
     scores = materialize(churn_scores(model, labels.drop("_holdout")))
     held = scores.join(labels.where("_holdout").select("customer_id"), "customer_id", "left_semi")
     _save(spark, model, area_under_roc(held), model_location, "holdout")
     if sink_options:
-        risky = scores.where(F.col("probability") >= F.lit(at_risk))
-        docs = risky.select(
-            daily_index(CHURN_INDEX, timestamp_lit(write_time)).alias("index"),
-            stable_id("churn", F.col("customer_id")).alias("doc_id"),
-            F.to_json(
-                F.struct(
-                    F.col("customer_id").cast("string").alias("customerId"),
-                    F.format_number(F.col("probability"), 6).alias("probability"),
-                )
-            ).alias("doc"),
-        )
-        write_documents(docs, batch_size=10, **sink_options)
+        publish_at_risk(scores.where(F.col("probability") >= F.lit(at_risk)), sink_options, write_time)
     return scores.select("customer_id", "label", "probability")
 
 
@@ -102,3 +105,39 @@ def evaluate_churn_model(labels: DataFrame, seed: int = 42, test_share: float =
     return spark.createDataFrame(
         rows, "evaluated_on string, customers bigint, churn_share double, area_under_roc double, log_loss double"
     )
+
+
+def score_churn_risk(
+    spark: SparkSession,
+    sales: DataFrame,
+    model_location: str | None,
+    as_of: str,
+    labels: DataFrame | None = None,
+    retrain: bool = False,
+    at_risk: float = 0.5,
+    sink_options: dict | None = None,
+) -> DataFrame:
+    """Churn probability of every customer with a sale before ``as_of``, by the saved model.
+
+    ``retrain`` first fits a new model on all of ``labels``; it replaces the
+    saved one only once it is complete.  Customers with a probability of
+    ``at_risk`` or more are published when ``sink_options`` are given.
+    """
+    from pyspark.ml import PipelineModel
+
+    if not model_location:
+        raise ValueError("a model location is required")
+    if retrain:
+        if labels is None:
+            raise ValueError("retraining needs churn labels")
+        churn_prediction(spark, labels, model_location)
+    version = current_version(spark, model_location)
+    if version is None:
+        raise FileNotFoundError(f"no churn model at {model_location}")
+    profiles = materialize(churn_labels(sales, as_of, horizon_days=0))  # no sale after as_of is read; the labels mean nothing yet
+    scores = churn_scores(PipelineModel.load(f"{version}/model"), profiles).select("customer_id", "probability")
+    scored = profiles.drop("label").join(scores, "customer_id").withColumn("at_risk", F.col("probability") >= at_risk)
+    scored = materialize(scored)
+    if sink_options:
+        publish_at_risk(scored.filter("at_risk"), sink_options, as_of)
+    return scored

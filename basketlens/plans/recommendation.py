@@ -23,6 +23,7 @@ from basketlens.sources.formats import enforce, parse_rating_lines
 from basketlens.sources.landing import DEFAULT_BUCKET, task_lines
 
 DEFAULT_WRITE_TIME = "2021-01-01 23:59:59"
+CAMPAIGN_INDEX = "idx-campaign-messages"
 
 
 def interactions_from_lines(lines: DataFrame, on_error: str = "quarantine", rejects_path: str | None = None) -> DataFrame:
@@ -126,3 +127,24 @@ def publish_recommendations(
     docs = materialize(recommendation_documents(customer_factors, product_factors, n, base_index, write_time))
     write_documents(docs.select("index", "doc_id", "doc"), batch_size=batch_size, **sink_options)
     return docs.select("customer_id", "sku", "rating", "index", "doc_id")
+
+
+def campaign_messages(members: DataFrame, customer_factors: DataFrame, product_factors: DataFrame, sink_options: dict, n: int = 10) -> DataFrame:
+    """Sends one message document per customer of ``members`` (audience, customer_id); returns the messages.
+
+    A message has the names of the customer's audiences in alphabetical order
+    and their ``n`` best products, best first; none for customers without
+    factors.  Its id is the customer's, so a rerun replaces the messages.
+    """
+    audiences = materialize(members.groupBy("customer_id").agg(F.array_sort(F.collect_set("audience")).alias("audiences")))
+    top = top_n_products(materialize(customer_factors.join(audiences, "customer_id", "left_semi")), product_factors, n)
+    products = top.groupBy("customer_id").agg(F.array_sort(F.collect_list(F.struct("rank", "sku"))).getField("sku").alias("products"))
+    messages = audiences.join(products, "customer_id", "left")
+    messages = materialize(messages.withColumn("products", F.coalesce("products", F.array().cast("array<bigint>"))))
+    docs = messages.select(
+        F.lit(CAMPAIGN_INDEX).alias("index"),
+        stable_id("campaign", F.col("customer_id")).alias("doc_id"),
+        F.to_json(F.struct(F.col("customer_id").cast("string").alias("customerId"), "audiences", "products")).alias("doc"),
+    )
+    write_documents(docs, batch_size=1000, **sink_options)
+    return messages

@@ -46,11 +46,13 @@ def run_service(
     write_time: str | None = None,
     as_of: str | None = None,
     trigger: dict | None = None,
+    predictions: str | None = None,
 ) -> dict[str, StreamingQuery]:
     """Start the segment and rating streams; returns the running queries by name.
 
     ``topic_records`` is a streaming DataFrame of topic records (Kafka or a
     captured folder).  ``as_of=None`` measures recency against the clock.
+    Predictions are also written as text lines below the folder ``predictions``, if given.
     """
     bucket = qualify(spark, landing_root)
     seg_lines = read_landed_files(spark, landing_root, "KMeans", "Training") if retrain_segments else None
@@ -67,6 +69,7 @@ def run_service(
     )
     factors = rec_plan.load_factor_model(spark, factor_model_location)
 
+    segment_text, rating_text = (f"{predictions.rstrip('/')}/{name}" if predictions else None for name in ("segments", "ratings"))
     queries = {
         "segment_rejects": seg_stream.start_topic_rejects(
             topic_records, outputs.path("topic-rejects"), outputs.path("checkpoints/topic-rejects"), trigger
@@ -74,12 +77,12 @@ def run_service(
         "segment_scoring": seg_stream.start_segment_scoring(
             topic_records, segment_model, outputs.path("segments"), outputs.path("checkpoints/segments"),
             as_of=as_of, index_sink=index_sink, write_time=write_time,
-            predictions=outputs.path("segment-predictions"), trigger=trigger,
+            predictions=segment_text, trigger=trigger,
         ),
         "rating_scoring": rating_stream.start_rating_scoring(
             rating_stream.read_landing_stream(spark, landing_root, "Recommendations", "Process"),
             customer_factor_table(factors), product_factor_table(factors),
-            outputs.path("checkpoints/ratings"), predictions=outputs.path("rating-predictions"),
+            outputs.path("checkpoints/ratings"), predictions=rating_text,
             scored_table=outputs.path("ratings"), rejects=outputs.path("rating-rejects"),
             index_sink=index_sink, write_time=write_time, trigger=trigger,
         ),

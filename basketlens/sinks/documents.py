@@ -22,6 +22,11 @@ def stable_id(namespace: str, *parts: Column) -> Column:
     return F.sha2(F.concat_ws("\u001f", F.lit(namespace), *[p.cast("string") for p in parts]), 256)
 
 
+def segment_document_id(customer_id: Column) -> Column:
+    """The id of a customer's segment document, the same from batch jobs and streams: an index holds one per customer."""
+    return stable_id("segment", customer_id)
+
+
 def random_id() -> Column:
     """A random UUID per row (the legacy ids; not replay-safe)."""
     return F.expr("uuid()")

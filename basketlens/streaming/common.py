@@ -92,8 +92,10 @@ def run_batches(query: StreamingQuery, batches: int, timeout_s: float = 600.0) -
     partial output is never read (see :func:`write_batch`).
     """
     deadline = time.time() + timeout_s
+    done: set[int] = set()  # recentProgress forgets all but the last 100 reports
     while time.time() < deadline and query.isActive:
-        if len({p["batchId"] for p in query.recentProgress}) >= batches:
+        done |= {p["batchId"] for p in query.recentProgress}
+        if len(done) >= batches:
             break
         time.sleep(0.2)
     settle = time.time() + 10.0

@@ -20,7 +20,7 @@ from basketlens.functions.columns import integer_text, timestamp_lit
 from basketlens.operators import rfm as rfm_ops
 from basketlens.operators.centroids import SegmentModel
 from basketlens.sinks.bulk import write_documents
-from basketlens.sinks.documents import SEGMENT_INDEX, cluster_document, daily_index, stable_id
+from basketlens.sinks.documents import SEGMENT_INDEX, cluster_document, daily_index, segment_document_id
 from basketlens.sources.topic import TOPIC_KEY
 from basketlens.streaming.common import batch_write_time, latest_per_key, read_batches, write_batch
 from basketlens.streaming.topic import decoded, valid_transactions
@@ -97,7 +97,7 @@ def start_segment_scoring(
             if index_sink:
                 when = batch_write_time(spark, table, batch_id, write_time)
                 index = daily_index(index_base, timestamp_lit(when))
-                doc_id = stable_id("segment", F.col("customer_id"))
+                doc_id = segment_document_id(F.col("customer_id"))
                 docs = scored.select(
                     index.alias("index"),
                     doc_id.alias("doc_id"),
@@ -146,7 +146,7 @@ def per_event_segments(records: DataFrame, hashed_model, as_of: str | None = rfm
     """Literal streaming mode: a segment for each single sale from its hashed event features.
 
     ``hashed_model`` is a fitted ``pyspark.ml`` pipeline whose input is the
-    ``terms`` array (see :func:`basketlens.plans.segmentation.train_hashed_segments`).
+    ``terms`` array (see :func:`basketlens.plans.segmentation.fit_hashed_segments`).
     """
     feats = event_features(records, as_of)
     terms = F.array(
