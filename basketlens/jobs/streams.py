@@ -10,15 +10,20 @@ processing-time trigger.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketlens.functions.columns import timestamp_lit
 from basketlens.operators import rfm as rfm_ops
+from basketlens.operators.churn import churn_labels
 from basketlens.operators.trim import bounds_dict, rfm_bounds, trim_outliers
+from basketlens.plans.churn import churn_prediction, load_churn_model
 from basketlens.plans.segmentation import fit_hashed_segments, load_hashed_segments
 from basketlens.session import ensure_utc, materialize, run_dir
 from basketlens.sources.tables import read_purchases
+from basketlens.streaming import churn as churn_stream
 from basketlens.streaming import segments as seg_stream
 from basketlens.streaming import topic as topic_stream
-from basketlens.streaming.common import read_batches
+from basketlens.streaming.common import read_batches, read_keyed
 from basketlens.jobs.segments import saved_segment_model
 
 AS_OF = rfm_ops.DEFAULT_AS_OF
@@ -53,7 +58,7 @@ def stream_running_rfm(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
     """Each customer's running RFM, upserted per micro-batch; the keyed table at the end."""
     table, ck = run_dir(spark, "running-rfm"), run_dir(spark, "running-rfm-ck")
     seg_stream.start_running_rfm(_records(spark, tables_dir), table, ck, as_of).awaitTermination()
-    return seg_stream.read_keyed(spark, table).select("customer_id", "last_ts", "recency", "frequency", "monetary")
+    return read_keyed(spark, table, ["customer_id"]).select("customer_id", "last_ts", "recency", "frequency", "monetary")
 
 
 def stream_segment_scoring(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
@@ -69,7 +74,7 @@ def stream_segment_scoring(spark: SparkSession, tables_dir: str, as_of: str = AS
     )
     scoring.awaitTermination()
     rejects.awaitTermination()
-    return seg_stream.read_keyed(spark, table).select("customer_id", "recency", "frequency", "monetary", "cluster")
+    return read_keyed(spark, table, ["customer_id"]).select("customer_id", "recency", "frequency", "monetary", "cluster")
 
 
 def stream_segment_per_event(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, k: int = 5,
@@ -87,3 +92,26 @@ def stream_segment_per_event(spark: SparkSession, tables_dir: str, as_of: str =
     scored = seg_stream.per_event_segments(_records(spark, tables_dir), model, as_of)
     seg_stream.start_to_table(scored, out, ck).awaitTermination()
     return spark.read.parquet(out)
+
+
+def stream_churn_scoring(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, live_since: str = "2020-11-02 00:00:00",
+                         cutoff: str = "2020-05-01 00:00:00", model_location: str | None = None) -> DataFrame:
+    """Churn risk of every customer of the topic stream, over their live sales and those received before ``live_since``.
+
+    The model is the one saved at ``model_location``; without a location, one is
+    trained on the history first.  Customers at risk go to the churn index.
+    """
+    sales = read_purchases(spark, tables_dir, ["received_at"]).where(F.col("received_at") < timestamp_lit(live_since)).drop("received_at")
+    if not model_location:
+        model_location = run_dir(spark, "churn-model")
+        churn_prediction(spark, churn_labels(sales, cutoff), model_location)
+    model = load_churn_model(spark, model_location)
+    records = _records(spark, tables_dir)
+    rejects = seg_stream.start_topic_rejects(records, run_dir(spark, "churn-rejects"), run_dir(spark, "churn-rejects-ck"))
+    table, index = run_dir(spark, "churn-table"), {"transport": "file", "path": run_dir(spark, "churn-index")}
+    scoring = churn_stream.start_churn_scoring(
+        records, materialize(rfm_ops.rfm_state(sales)), model, table, run_dir(spark, "churn-ck"), as_of, index_sink=index, write_time=as_of
+    )
+    scoring.awaitTermination()
+    rejects.awaitTermination()
+    return read_keyed(spark, table, ["customer_id"])

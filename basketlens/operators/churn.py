@@ -82,6 +82,14 @@ def churn_scores(model, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
     )
 
 
+def with_churn_probability(model, profiles: DataFrame) -> DataFrame:
+    """Profiles (customer_id, recency, frequency, monetary) with the model's ``probability`` of churn."""
+    from pyspark.ml.functions import vector_to_array
+
+    probability = vector_to_array(F.col("probability"))[1].alias("probability")
+    return model.transform(profiles).select("customer_id", "recency", "frequency", "monetary", probability)
+
+
 def area_under_roc(scores: DataFrame) -> float:
     """Area under the ROC curve of churn probabilities against labels."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator

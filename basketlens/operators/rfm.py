@@ -57,6 +57,19 @@ def rfm_state(sales: DataFrame, extra_group: list[str] | None = None) -> DataFra
     )
 
 
+def merge_states(states: DataFrame) -> DataFrame:
+    """One state per customer from the rows of several, given as a union.
+
+    They are summed, not added: adding two decimals of this size would round them.
+    """
+    return states.groupBy("customer_id").agg(
+        F.max("last_ts").alias("last_ts"),
+        F.sum("frequency_count").alias("frequency_count"),
+        F.sum("monetary_exact").alias("monetary_exact"),
+        F.sum("monetary_large").alias("monetary_large"),
+    )
+
+
 def rfm_from_state(state: DataFrame, as_of: AsOf = DEFAULT_AS_OF, keep_last_ts: bool = False) -> DataFrame:
     """Profiles from per-customer state."""
     cols = [

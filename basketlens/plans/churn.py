@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import timestamp_lit
-from basketlens.operators.churn import area_under_roc, churn_labels, churn_scores, fit_churn_model
+from basketlens.operators.churn import area_under_roc, churn_labels, churn_scores, fit_churn_model, with_churn_probability
 from basketlens.session import commit_version, current_version, materialize, new_version_dir
 from basketlens.sinks.bulk import write_documents
 from basketlens.sinks.documents import daily_index, stable_id
@@ -107,6 +107,16 @@ def evaluate_churn_model(labels: DataFrame, seed: int = 42, test_share: float =
     )
 
 
+def load_churn_model(spark: SparkSession, model_location: str):
+    """The model saved last at a location."""
+    from pyspark.ml import PipelineModel
+
+    version = current_version(spark, model_location)
+    if version is None:
+        raise FileNotFoundError(f"no churn model at {model_location}")
+    return PipelineModel.load(f"{version}/model")
+
+
 def score_churn_risk(
     spark: SparkSession,
     sales: DataFrame,
@@ -123,21 +133,15 @@ def score_churn_risk(
     saved one only once it is complete.  Customers with a probability of
     ``at_risk`` or more are published when ``sink_options`` are given.
     """
-    from pyspark.ml import PipelineModel
-
     if not model_location:
         raise ValueError("a model location is required")
     if retrain:
         if labels is None:
             raise ValueError("retraining needs churn labels")
         churn_prediction(spark, labels, model_location)
-    version = current_version(spark, model_location)
-    if version is None:
-        raise FileNotFoundError(f"no churn model at {model_location}")
-    profiles = materialize(churn_labels(sales, as_of, horizon_days=0))  # no sale after as_of is read; the labels mean nothing yet
-    scores = churn_scores(PipelineModel.load(f"{version}/model"), profiles).select("customer_id", "probability")
-    scored = profiles.drop("label").join(scores, "customer_id").withColumn("at_risk", F.col("probability") >= at_risk)
-    scored = materialize(scored)
+    profiles = churn_labels(sales, as_of, horizon_days=0)  # no sale after as_of is read; the labels mean nothing yet
+    scored = with_churn_probability(load_churn_model(spark, model_location), profiles)
+    scored = materialize(scored.withColumn("at_risk", F.col("probability") >= at_risk))
     if sink_options:
         publish_at_risk(scored.filter("at_risk"), sink_options, as_of)
     return scored

@@ -28,7 +28,7 @@ CAMPAIGN_INDEX = "idx-campaign-messages"
 
 def interactions_from_lines(lines: DataFrame, on_error: str = "quarantine", rejects_path: str | None = None) -> DataFrame:
     """(customer_id, sku, quantity) of valid rating lines; bad lines fail or are set aside."""
-    return enforce(parse_rating_lines(lines), on_error, rejects_path).select("customer_id", "sku", "quantity")
+    return enforce(parse_rating_lines(lines), on_error, rejects_path, ["customer_id", "sku", "quantity"])
 
 
 def train_factor_model(ratings: DataFrame, seed: int = 42, implicit: bool = True, rank: int = 10,

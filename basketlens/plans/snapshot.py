@@ -19,7 +19,6 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from basketlens.operators import rfm as rfm_ops
 
@@ -97,13 +96,7 @@ class RfmSnapshot:
         applied = self.applied()
         if increment_id in applied:
             return False
-        # Summed, not added: adding two decimals of this size would round them.
-        merged = self.state().unionByName(rfm_ops.rfm_state(sales)).groupBy("customer_id").agg(
-            F.max("last_ts").alias("last_ts"),
-            F.sum("frequency_count").alias("frequency_count"),
-            F.sum("monetary_exact").alias("monetary_exact"),
-            F.sum("monetary_large").alias("monetary_large"),
-        )
+        merged = rfm_ops.merge_states(self.state().unionByName(rfm_ops.rfm_state(sales)))
         self._commit(merged, versions[-1][0] + 1, applied + [increment_id])
         return True
 

@@ -13,23 +13,27 @@ Format name ``bulkindex``; batch (``df.write``) and streaming
 Options:
 
 * ``transport``: ``http`` (the ``/_bulk`` endpoint of a search server at
-  ``url``) or ``file`` (a folder ``path`` that stands in for the index: each
+  ``url``) or ``file`` (a folder ``path``, local or remote, that stands in for the index: each
   task writes its requests to one file, published by rename when the task
   ends);
 * ``batch_size`` (default 5), ``index_column`` (default ``index``; or a fixed
   ``index``), ``id_column`` (default ``doc_id``), ``doc_column`` (default
   ``doc``: a JSON text; when the column is absent the other columns of the
   row form the document, so any schema is accepted), ``mapping_type``
-  (optional ``_type`` for old servers), ``refresh`` (default ``wait_for``:
-  a request returns once its documents are searchable).
+  (optional ``_type`` for old servers), ``refresh`` (default ``true``: once
+  all tasks have sent their documents, the written indexes are refreshed and
+  the documents can be searched; ``false`` leaves that to the server).
+
+Documents that a busy server turns away (status 429) are sent again, up to
+``retries`` times.
 """
 
 from __future__ import annotations
 
 import json
-import os
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 import uuid
 from collections.abc import Iterator
@@ -57,7 +61,7 @@ class BulkSettings:
     id_column: str
     doc_column: str
     mapping_type: str | None
-    refresh: str
+    refresh: bool
     timeout: float
     retries: int
 
@@ -83,7 +87,7 @@ class BulkSettings:
             id_column=options.get("id_column", "doc_id"),
             doc_column=options.get("doc_column", "doc"),
             mapping_type=options.get("mapping_type") or None,
-            refresh=options.get("refresh", "wait_for"),
+            refresh=options.get("refresh", "true").lower() == "true",
             timeout=float(options.get("timeout", "60")),
             retries=int(options.get("retries", "3")),
         )
@@ -127,28 +131,58 @@ def _validate(actions: list[tuple[str, str, str]]) -> None:
             raise RuntimeError(f"document {doc_id!r} is not a JSON object")
 
 
+def _turned_away(response: dict) -> list[int]:
+    """Places of the items that a busy server did not take."""
+    statuses = [next(iter(item.values())).get("status") for item in response.get("items", [])]
+    return [i for i, status in enumerate(statuses) if status == 429]
+
+
 class _HttpTransport:
     def __init__(self, s: BulkSettings):
         self.s = s
-        self.endpoint = s.url.rstrip("/") + "/_bulk" + (f"?refresh={s.refresh}" if s.refresh else "")
+
+    def _post(self, path: str, body: bytes) -> dict | None:
+        """The server's answer, or None if it is busy."""
+        req = urllib.request.Request(
+            f"{self.s.url.rstrip('/')}/{path}", data=body, method="POST", headers={"Content-Type": "application/x-ndjson"}
+        )
+        try:
+            with urllib.request.urlopen(req, timeout=self.s.timeout) as resp:
+                return json.loads(resp.read().decode("utf-8"))
+        except urllib.error.HTTPError as exc:
+            if exc.code not in (429, 502, 503, 504):
+                raise RuntimeError(f"request to {path} failed with HTTP {exc.code}") from exc
+            return None
 
     def send(self, actions: list[tuple[str, str, str]]) -> int:
         _validate(actions)
-        body = bulk_body(actions, self.s.mapping_type)
-        delay = 1.0
+        left = actions
         for attempt in range(self.s.retries + 1):
-            req = urllib.request.Request(
-                self.endpoint, data=body, method="POST", headers={"Content-Type": "application/x-ndjson"}
-            )
-            try:
-                with urllib.request.urlopen(req, timeout=self.s.timeout) as resp:
-                    return check_bulk_response(json.loads(resp.read().decode("utf-8")))
-            except urllib.error.HTTPError as exc:
-                if exc.code not in (429, 502, 503, 504) or attempt == self.s.retries:
-                    raise RuntimeError(f"bulk request failed with HTTP {exc.code}") from exc
-            time.sleep(delay)
-            delay *= 2
-        raise RuntimeError("bulk request failed")
+            if attempt:
+                time.sleep(2.0 ** (attempt - 1))
+            response = self._post("_bulk", bulk_body(left, self.s.mapping_type))
+            if response is None:
+                continue
+            again = _turned_away(response)
+            if not again:
+                check_bulk_response(response)
+                return len(actions)
+            taken = [item for i, item in enumerate(response["items"]) if i not in again]
+            if any(next(iter(item.values())).get("error") for item in taken):
+                check_bulk_response({"errors": True, "items": taken})
+            left = [left[i] for i in again]
+        raise RuntimeError(f"the server was too busy for {len(left)} documents")
+
+    def refresh(self, indexes: set[str]) -> None:
+        """Make what was written to the indexes searchable."""
+        for index in sorted(indexes):
+            for attempt in range(self.s.retries + 1):
+                if attempt:
+                    time.sleep(2.0 ** (attempt - 1))
+                if self._post(f"{urllib.parse.quote(index, safe='')}/_refresh", b"") is not None:
+                    break
+            else:
+                raise RuntimeError(f"the server was too busy to refresh {index}")
 
     def close(self) -> None:
         return None
@@ -158,14 +192,16 @@ class _FileTransport:
     """Writes requests as JSON lines to one hidden file, published on close."""
 
     def __init__(self, s: BulkSettings, partition: int):
-        folder = s.path
+        from pyarrow import fs
+
+        folder = s.path.rstrip("/")
         if folder.startswith("file:"):
-            folder = folder[len("file:"):]
-        os.makedirs(folder, exist_ok=True)
+            folder = "/" + folder[len("file:"):].lstrip("/")
+        self.fs, folder = (fs.LocalFileSystem(), folder) if folder.startswith("/") else fs.FileSystem.from_uri(folder)
+        self.fs.create_dir(folder, recursive=True)
         name = f"part-{partition:05d}-{uuid.uuid4().hex}.json"
-        self.final = os.path.join(folder, name)
-        self.temp = os.path.join(folder, "." + name + ".inprogress")
-        self.handle = open(self.temp, "w", encoding="utf-8")
+        self.final, self.temp = f"{folder}/{name}", f"{folder}/.{name}.inprogress"
+        self.handle = self.fs.open_output_stream(self.temp)
         self.request = 0
 
     def send(self, actions: list[tuple[str, str, str]]) -> int:
@@ -173,26 +209,30 @@ class _FileTransport:
         self.request += 1
         stamp = time.time_ns()
         for index, doc_id, doc in actions:
-            self.handle.write(
-                json.dumps(
-                    {"_index": index, "_id": doc_id, "_source": doc, "request": self.request,
-                     "size": len(actions), "written_ns": stamp},
-                    separators=(",", ":"),
-                )
-                + "\n"
+            line = json.dumps(
+                {"_index": index, "_id": doc_id, "_source": doc, "request": self.request,
+                 "size": len(actions), "written_ns": stamp},
+                separators=(",", ":"),
             )
-        self.handle.flush()
+            self.handle.write(f"{line}\n".encode("utf-8"))
         return len(actions)
 
     def close(self) -> None:
         self.handle.close()
-        os.replace(self.temp, self.final)
+        self.fs.move(self.temp, self.final)
 
 
 @dataclass
 class BulkCommit(WriterCommitMessage):
     documents: int
     requests: int
+    indexes: set[str]
+
+
+def _refresh(s: BulkSettings, messages: list[BulkCommit | None]) -> None:
+    """Refresh what all tasks have written, once."""
+    if s.transport == "http" and s.refresh:
+        _HttpTransport(s).refresh(set().union(*(m.indexes for m in messages if m)))
 
 
 def _send_partition(s: BulkSettings, batches: Iterator) -> BulkCommit:
@@ -203,6 +243,7 @@ def _send_partition(s: BulkSettings, batches: Iterator) -> BulkCommit:
     transport = _FileTransport(s, partition) if s.transport == "file" else _HttpTransport(s)
     pending: list[tuple[str, str, str]] = []
     docs = requests = 0
+    written: set[str] = set()
     try:
         for batch in batches:
             table = batch.to_pydict()
@@ -218,6 +259,7 @@ def _send_partition(s: BulkSettings, batches: Iterator) -> BulkCommit:
                     json.dumps({k: table[k][i] for k in keys}, separators=(",", ":"), default=str)
                     for i in range(n)
                 ]
+            written.update(indexes)
             for i in range(n):
                 pending.append((indexes[i], None if ids[i] is None else str(ids[i]), bodies[i]))
                 if len(pending) == s.batch_size:
@@ -229,7 +271,7 @@ def _send_partition(s: BulkSettings, batches: Iterator) -> BulkCommit:
             requests += 1
     finally:
         transport.close()
-    return BulkCommit(documents=docs, requests=requests)
+    return BulkCommit(documents=docs, requests=requests, indexes=written)
 
 
 class _BatchWriter(DataSourceArrowWriter):
@@ -239,6 +281,9 @@ class _BatchWriter(DataSourceArrowWriter):
     def write(self, iterator):
         return _send_partition(self.settings, iterator)
 
+    def commit(self, messages) -> None:
+        _refresh(self.settings, messages)
+
 
 class _StreamWriter(DataSourceStreamArrowWriter):
     def __init__(self, options: dict):
@@ -248,7 +293,7 @@ class _StreamWriter(DataSourceStreamArrowWriter):
         return _send_partition(self.settings, iterator)
 
     def commit(self, messages, batchId) -> None:
-        return None
+        _refresh(self.settings, messages)
 
     def abort(self, messages, batchId) -> None:
         return None

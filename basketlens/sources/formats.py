@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketlens.functions.columns import BASIC_ISO_REGEX, DECIMAL_REGEX, INTEGER_REGEX, parse_basic_iso
+from basketlens.session import materialize
 
 TRANSACTION_FIELDS = ["customer_id", "sku", "quantity", "ts", "unit_price"]
 
@@ -236,22 +237,28 @@ def parse_lines(df: DataFrame, line_format: str, value: str = "value") -> DataFr
     raise ValueError(f"unknown line format {line_format!r}")
 
 
-def enforce(parsed: DataFrame, on_error: str = "fail", rejects_path: str | None = None) -> DataFrame:
+def enforce(
+    parsed: DataFrame, on_error: str = "fail", rejects_path: str | None = None, columns: list[str] | None = None
+) -> DataFrame:
     """Valid rows of parsed lines; bad lines fail the job or are quarantined.
 
     ``on_error="fail"`` stops at the first bad line with its reason;
     ``"quarantine"`` appends bad lines (path, value, reason) to ``rejects_path``
-    and continues with the valid ones.
+    and continues with the valid ones.  Lines are parsed once for both; of valid
+    rows only ``columns`` are kept (default: all).
     """
+    columns = columns or [c for c in parsed.columns if c not in ("valid", "reason")]
     if on_error == "fail":
-        return fail_on_invalid(parsed)
+        return fail_on_invalid(parsed).select(*columns)
     if on_error != "quarantine":
         raise ValueError("on_error must be 'fail' or 'quarantine'")
     if not rejects_path:
         raise ValueError("rejects_path is needed to quarantine bad lines")
     keep = [c for c in ("path", "value", "reason") if c in parsed.columns]
+    of_bad = [F.when(~F.col("valid"), F.col(c)).alias(c) for c in keep if c not in columns]
+    parsed = materialize(parsed.select("valid", *columns, *of_bad))
     parsed.where(~F.col("valid")).select(*keep).write.mode("append").parquet(rejects_path)
-    return parsed.where("valid").drop("valid", "reason")
+    return parsed.where("valid").select(*columns)
 
 
 def fail_on_invalid(parsed: DataFrame) -> DataFrame:

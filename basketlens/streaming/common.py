@@ -8,7 +8,9 @@ ignored, and a batch that is replayed after it was committed writes nothing
 again.  Outputs stay exactly-once although ``foreachBatch`` itself is
 at-least-once, and nothing is overwritten or removed.  Keyed tables
 ("upserts") use the same folders: every batch adds the current value of the
-keys it changed, and a reader keeps the row of the latest batch per key.
+keys it changed, and a reader keeps the row of the latest batch per key.  Every
+``COMPACT_EVERY`` batches the current rows are also written to
+``<table>/_compact``, so a reader touches those and the few batches since.
 """
 
 from __future__ import annotations
@@ -22,11 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketlens.session import exists, read_text_file, write_text_file
-
+from basketlens.session import exists, list_names, read_text_file, write_text_file
 
 #: Files count as new whatever their date; by default those a week older than the newest are passed over.
 ANY_AGE = "36500d"
+#: Batches of a keyed table from one compaction to the next.
+COMPACT_EVERY = 50
 
 
 def _marker(table: str, batch_id: int) -> str:
@@ -71,6 +74,37 @@ def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
 
+def _batches(spark: SparkSession, table: str) -> list[int]:
+    """Numbers of the committed batches."""
+    names = list_names(spark, f"{table}/_commits")
+    return sorted(int(n.removeprefix("batch-").removesuffix(".txt")) for n in names if n.startswith("batch-"))
+
+
+def _read_chosen(spark: SparkSession, table: str, batches: list[int]) -> DataFrame:
+    """Rows of some committed batches, without a look at the folders of the others."""
+    folders = [f"{table}/batch_id={b}/attempt={read_text_file(spark, _marker(table, b)).strip()}" for b in batches]
+    return spark.read.option("basePath", table).parquet(*folders).drop("attempt")
+
+
+def write_keyed_batch(df: DataFrame, table: str, keys: list[str], batch_id: int) -> None:
+    """:func:`write_batch` for a keyed table, with a compaction when one is due."""
+    write_batch(df, table, batch_id)
+    compact = f"{table.rstrip('/')}/_compact"
+    if (batch_id + 1) % COMPACT_EVERY == 0 and not batch_committed(df.sparkSession, compact, batch_id):
+        write_batch(read_keyed(df.sparkSession, table, keys), compact, batch_id)
+
+
+def read_keyed(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
+    """Current rows of a keyed table: the last compaction and the batches since."""
+    table = table.rstrip("/")
+    compacted = _batches(spark, f"{table}/_compact")[-1:]
+    since = [b for b in _batches(spark, table) if not compacted or b > compacted[0]]
+    if not compacted:
+        return latest_per_key(_read_chosen(spark, table, since), keys)
+    rows = _read_chosen(spark, f"{table}/_compact", compacted)
+    return latest_per_key(rows.unionByName(_read_chosen(spark, table, since)), keys) if since else rows.drop("batch_id")
+
+
 def batch_write_time(spark: SparkSession, table: str, batch_id: int, fixed: str | None = None) -> str:
     """The write time of a micro-batch, recorded once so a replay routes to the same day.
 

@@ -11,7 +11,7 @@ sent to the daily process index.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,15 +21,15 @@ from basketlens.operators import rfm as rfm_ops
 from basketlens.operators.centroids import SegmentModel
 from basketlens.sinks.bulk import write_documents
 from basketlens.sinks.documents import SEGMENT_INDEX, cluster_document, daily_index, segment_document_id
-from basketlens.sources.topic import TOPIC_KEY
-from basketlens.streaming.common import batch_write_time, latest_per_key, read_batches, write_batch
-from basketlens.streaming.topic import decoded, valid_transactions
+from basketlens.sources.topic import TOPIC_KEY, parse_topic_values
+from basketlens.streaming.common import batch_write_time, write_batch, write_keyed_batch
+from basketlens.streaming.topic import valid_transactions
 
 STATE_SCHEMA = "customer_id bigint, last_ts timestamp, frequency_count bigint, monetary_exact decimal(38,12), monetary_large double"
 
 
 def running_state(records: DataFrame) -> DataFrame:
-    """Streaming per-customer state over the distinct valid sales."""
+    """Streaming per-customer state over the valid sales."""
     return rfm_ops.rfm_state(valid_transactions(records))
 
 
@@ -51,17 +51,12 @@ def start_running_rfm(
             F.col("frequency_count").cast("double").alias("frequency"),
             total_value(F.col("monetary_exact"), F.col("monetary_large")).alias("monetary"),
         )
-        write_batch(out, table, batch_id)
+        write_keyed_batch(out, table, ["customer_id"], batch_id)
 
     writer = running_state(records).writeStream.outputMode("update").foreachBatch(sink)
     return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
 
 
-def read_keyed(spark: SparkSession, table: str, key: str = "customer_id") -> DataFrame:
-    """Current content of a keyed table written by the streams."""
-    return latest_per_key(read_batches(spark, table), [key])
-
-
 def start_segment_scoring(
     records: DataFrame,
     model: SegmentModel,
@@ -93,7 +88,7 @@ def start_segment_scoring(
         scored = model.assign(rfm, keep=["customer_id", "recency", "frequency", "monetary"]).drop("distance")
         scored = scored.persist()
         try:
-            write_batch(scored, table, batch_id)
+            write_keyed_batch(scored, table, ["customer_id"], batch_id)
             if index_sink:
                 when = batch_write_time(spark, table, batch_id, write_time)
                 index = daily_index(index_base, timestamp_lit(when))
@@ -119,7 +114,7 @@ def start_segment_scoring(
 
 def start_topic_rejects(records: DataFrame, rejects: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Quarantine undecodable or invalid records with their reason (append-only file sink)."""
-    bad = decoded(records).where(~F.col("valid")).select(*TOPIC_KEY, "produced_at", "line", "reason")
+    bad = parse_topic_values(records).where(~F.col("valid")).select(*TOPIC_KEY, "produced_at", "line", "reason")
     return (
         bad.writeStream.format("parquet")
         .option("path", rejects)

@@ -2,9 +2,10 @@
 
 The source is Kafka in production (:func:`read_kafka`) or a folder of
 captured records with the same columns (:func:`read_captured`).  A topic
-position counts once: records are de-duplicated on (topic, partition,
-offset) in the query's state, which survives restarts through the
-checkpoint, so neither a repeated capture nor a replay adds a row.
+position counts once.  Kafka hands out each position once and the query's
+checkpoint holds the next one, so nothing else is remembered.  Captures may
+repeat a position; their reader therefore de-duplicates on (topic, partition,
+offset) in the query's state, which grows with the capture.
 """
 
 from __future__ import annotations
@@ -14,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.sources.topic import DECODED_COLUMNS, TOPIC_KEY, parse_topic_values
-from basketlens.streaming.common import write_batch
-from basketlens.streaming.common import ANY_AGE
+from basketlens.streaming.common import ANY_AGE, write_batch
 
 RECORD_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
@@ -38,21 +38,16 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str = "transa
 
 
 def read_captured(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Captured topic records stored as Parquet files, read as a stream."""
+    """Captured topic records stored as Parquet files, read as a stream; each topic position comes once."""
     reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
-
-
-def decoded(records: DataFrame) -> DataFrame:
-    """Every distinct topic position, decoded, with ``valid`` and ``reason``."""
-    return parse_topic_values(records).dropDuplicates(TOPIC_KEY)
+    return reader.parquet(path).dropDuplicates(TOPIC_KEY)
 
 
 def valid_transactions(records: DataFrame) -> DataFrame:
-    """Distinct valid sales of the stream (typed columns only)."""
-    return decoded(records).where("valid").select(*DECODED_COLUMNS)
+    """Valid sales of the stream (typed columns only)."""
+    return parse_topic_values(records).where("valid").select(*DECODED_COLUMNS)
 
 
 def start_topic_transactions(
@@ -74,5 +69,5 @@ def start_topic_transactions(
         finally:
             batch.unpersist()
 
-    writer = decoded(records).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = parse_topic_values(records).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

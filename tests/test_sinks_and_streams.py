@@ -15,7 +15,7 @@ from basketlens.sinks import bulk
 from basketlens.sources.formats import parse_json_transactions
 from basketlens.streaming import segments as seg_stream
 from basketlens.streaming import topic as topic_stream
-from basketlens.streaming.common import read_batches
+from basketlens.streaming.common import read_batches, read_keyed
 
 
 def _docs(spark, n, index="idx"):
@@ -86,7 +86,7 @@ def test_topic_stream_over_two_batches_equals_batch_and_restarts(spark):
     batches = read_batches(spark, table).select("batch_id").distinct().count()
     assert batches == 2
     got = {r["customer_id"]: (r["recency"], r["frequency"], r["monetary"])
-           for r in seg_stream.read_keyed(spark, table).collect()}
+           for r in read_keyed(spark, table, ["customer_id"]).collect()}
     assert got[1] == (0.0, 3.0, pytest.approx(70.98))
     assert got[2] == (127.0, 2.0, pytest.approx(20.0))
     assert got[3] == (-1.0, 1.0, pytest.approx(3.0))
