@@ -154,3 +154,9 @@ def score_churn_risk(spark: SparkSession, tables_dir: str, model_location: str |
     labels = _labels(spark, tables_dir, cutoff, horizon_days) if retrain else None
     where = model_location or run_dir(spark, "churn-model")
     return churn_plan.score_churn_risk(spark, read_purchases(spark, tables_dir), where, as_of, labels, retrain, sink_options=sink)
+
+
+def tune_recommender(spark: SparkSession, tables_dir: str, model_location: str | None = None) -> DataFrame:
+    """Held-out purchases found by the recommender under six settings; the best model is saved."""
+    where = model_location or run_dir(spark, "factor-model")
+    return rec_plan.tune_recommender(spark, read_table(spark, tables_dir, "landed_lines"), where, rejects_path=run_dir(spark, "rating-rejects"))

@@ -78,21 +78,25 @@ def _ranked(rows: np.ndarray, scores: np.ndarray, skus: np.ndarray, take: int) -
     return order[rank < take], rank[rank < take]
 
 
-def _best_products(cmat: np.ndarray, skus: np.ndarray, pmat: np.ndarray, take: int, chunk: int):
+def _best_products(cmat: np.ndarray, skus: np.ndarray, pmat: np.ndarray, take: int, chunk: int, left_out: tuple[np.ndarray, np.ndarray]):
     """(customer row, rank from 0, sku, score) of each customer's ``take`` best products.
 
+    ``left_out`` holds the (customer rows, product rows) that are not ranked.
     A matrix product finds the entries that may be among the best; only those
     are summed again in index order, as a dot product in SQL, and ranked.
     """
     rows, best_s, best_k = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
     lengths = np.sqrt((cmat**2).sum(axis=1))
-    least = np.full(len(cmat), -np.inf)
+    lowest = np.finfo(np.float64).min  # above the -inf of those left out
+    least = np.full(len(cmat), lowest)
     for p0 in range(0, len(skus), chunk):
         pm = pmat[p0 : p0 + chunk]
         rough = cmat @ pm.T
+        here = (left_out[1] >= p0) & (left_out[1] < p0 + len(pm))
+        rough[left_out[0][here], left_out[1][here] - p0] = -np.inf
         rounding = 1e-13 * cmat.shape[1] * lengths * np.sqrt((pm**2).sum(axis=1)).max()
         if len(pm) > take and p0 == 0:
-            least = np.partition(rough, len(pm) - take, axis=1)[:, len(pm) - take]
+            least = np.maximum(np.partition(rough, len(pm) - take, axis=1)[:, len(pm) - take], lowest)
         r, c = np.nonzero(rough >= (least - rounding)[:, None])
         scores = np.zeros(len(r))
         for d in range(cmat.shape[1]):
@@ -113,13 +117,21 @@ def _top_n_block(n: int, customer_chunk: int = 256, product_chunk: int = 8192):
 
     def run(batches):
         for pdf in batches:
-            for cids, cflat, skus, pflat in zip(pdf["cids"], pdf["cflat"], pdf["skus"], pdf["pflat"]):
+            for cids, cflat, bought, n_bought, skus, pflat in zip(*(pdf[c] for c in ("cids", "cflat", "bought", "n_bought", "skus", "pflat"))):
                 cids = np.asarray(cids, dtype=np.int64)
                 skus = np.asarray(skus, dtype=np.int64)
                 cmat = np.asarray(cflat, dtype=np.float64).reshape(len(cids), -1)
                 pmat = np.asarray(pflat, dtype=np.float64).reshape(len(skus), -1)
+                order = np.argsort(skus)
+                skus, pmat = skus[order], pmat[order]
+                bought = np.asarray(bought, dtype=np.int64)
+                column = np.minimum(np.searchsorted(skus, bought), len(skus) - 1)
+                known = skus[column] == bought
+                row, column = np.repeat(np.arange(len(cids)), np.asarray(n_bought, dtype=np.int64))[known], column[known]
                 for c0 in range(0, len(cids), customer_chunk):
-                    rows, rank, best, scores = _best_products(cmat[c0 : c0 + customer_chunk], skus, pmat, min(n, len(skus)), product_chunk)
+                    own = slice(*np.searchsorted(row, [c0, c0 + customer_chunk]))
+                    left_out = row[own] - c0, column[own]
+                    rows, rank, best, scores = _best_products(cmat[c0 : c0 + customer_chunk], skus, pmat, min(n, len(skus)), product_chunk, left_out)
                     yield pd.DataFrame(
                         {"customer_id": cids[c0 + rows], "rank": (rank + 1).astype(np.int32), "sku": best, "score": scores}
                     )
@@ -133,9 +145,12 @@ def top_n_products(
     n: int = 10,
     block: int = BLOCK,
     product_block: int = PRODUCT_BLOCK,
+    without: DataFrame | None = None,
 ) -> DataFrame:
     """The ``n`` best products of every customer: customer_id, rank, sku, score.
 
+    ``without`` has (customer_id, sku) pairs that are not recommended, such as
+    past purchases; those of one customer are at most the catalogue.
     Rank 1 is the highest score; equal scores go to the smaller sku.
     Products are cut into blocks of about ``product_block`` (one block for most
     catalogues) and customers into blocks of ``block``, or of a product block's
@@ -152,12 +167,19 @@ def top_n_products(
     # keeps the product data shipped per task no larger than its customers.
     block = max(block, min(math.ceil(n_prod / pb), product_block))
     cb = max(1, math.ceil(n_cust / block))
-    cblocks = customer_factors.groupBy(F.pmod(F.xxhash64("customer_id"), F.lit(cb)).alias("cb")).agg(
-        F.collect_list(F.struct("customer_id", "features")).alias("rows")
+    if without is None:
+        customers = customer_factors.withColumn("bought", F.array().cast("array<bigint>"))
+    else:
+        bought = without.groupBy("customer_id").agg(F.collect_set("sku").alias("bought"))
+        customers = customer_factors.join(bought, "customer_id", "left").withColumn("bought", F.coalesce("bought", F.array().cast("array<bigint>")))
+    cblocks = customers.groupBy(F.pmod(F.xxhash64("customer_id"), F.lit(cb)).alias("cb")).agg(
+        F.collect_list(F.struct("customer_id", "features", "bought")).alias("rows")
     ).select(
         "cb",
         F.transform("rows", lambda r: r["customer_id"]).alias("cids"),
         F.flatten(F.transform("rows", lambda r: r["features"])).alias("cflat"),
+        F.flatten(F.transform("rows", lambda r: r["bought"])).alias("bought"),
+        F.transform("rows", lambda r: F.size(r["bought"])).alias("n_bought"),
     )
     pblocks = product_factors.groupBy(F.pmod(F.xxhash64("sku"), F.lit(pb)).alias("pb")).agg(
         F.collect_list(F.struct("sku", "features")).alias("rows")

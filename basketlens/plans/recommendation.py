@@ -40,6 +40,15 @@ def train_factor_model(ratings: DataFrame, seed: int = 42, implicit: bool = True
     return model, split
 
 
+def _ratings(lines: DataFrame, model_location: str, rating: str, on_error: str, rejects_path: str | None, bucket: str) -> DataFrame:
+    """Implicit ratings of the training lines; bad lines are kept beside the model unless a path is given."""
+    if not model_location:
+        raise ValueError("a model location is required")
+    folder = task_lines(lines, "Recommendations", "Training", bucket).select("path", "value")
+    rejects_path = rejects_path or f"{model_location.rstrip('/')}/rejects"
+    return implicit_ratings(interactions_from_lines(folder, on_error, rejects_path), rating=rating)
+
+
 def train_recommender(
     spark: SparkSession,
     lines: DataFrame,
@@ -55,11 +64,7 @@ def train_recommender(
 
     ``bucket`` is the root the lines' paths start with.
     """
-    if not model_location:
-        raise ValueError("a model location is required")
-    folder = task_lines(lines, "Recommendations", "Training", bucket).select("path", "value")
-    rejects_path = rejects_path or f"{model_location.rstrip('/')}/rejects"  # bad lines are kept beside the model
-    ratings = implicit_ratings(interactions_from_lines(folder, on_error, rejects_path), rating=rating)
+    ratings = _ratings(lines, model_location, rating, on_error, rejects_path, bucket)
     model, split = train_factor_model(ratings, seed=seed, implicit=implicit)
     test = split.where(F.col("side") == "test").select("customer_id", "sku", "rating")
     metrics = holdout_metrics(test, customer_factor_table(model), product_factor_table(model))
@@ -70,6 +75,55 @@ def train_recommender(
     return factor_rows(model)
 
 
+def tune_recommender(
+    spark: SparkSession,
+    lines: DataFrame,
+    model_location: str,
+    ranks: tuple[int, ...] = (5, 10, 20),
+    regularizations: tuple[float, ...] = (0.01, 0.1),
+    n: int = 10,
+    seed: int = 42,
+    on_error: str = "quarantine",
+    rejects_path: str | None = None,
+    bucket: str = DEFAULT_BUCKET,
+) -> DataFrame:
+    """Fits a model per setting and saves the one whose top ``n`` finds the most held-out purchases.
+
+    One row per setting.  ``customers`` have training pairs and held-out pairs
+    with a positive rating; ``hits`` are such pairs among their ``n`` best
+    products outside their own training pairs; ``precision`` is the share of hits
+    in all products recommended.  Ties go to the smaller rank, then to the
+    smaller regularization.  The saved model is replaced once all fits are done.
+    """
+    split = materialize(split_ratings(_ratings(lines, model_location, "quantity", on_error, rejects_path, bucket), seed=seed))
+    train = split.where("side = 'train'").select("customer_id", "sku", "rating")
+    wanted = split.where("side = 'test' AND rating > 0").select("customer_id", "sku")
+    wanted = materialize(wanted.join(train, "customer_id", "left_semi"))
+    customers = materialize(wanted.select("customer_id").distinct())
+    n_customers = customers.count()
+    bought = materialize(train.select("customer_id", "sku").join(customers, "customer_id", "left_semi"))
+
+    rows, best = [], None
+    for rank in sorted(ranks):
+        for reg in sorted(regularizations):
+            model = fit_als(train, rank=rank, reg=reg, seed=seed)
+            factors = customer_factor_table(model).join(customers, "customer_id", "left_semi")
+            top = top_n_products(factors, product_factor_table(model), n, without=bought)
+            hits = top.join(wanted, ["customer_id", "sku"], "left_semi").count()
+            rows.append((rank, reg, n_customers, hits, hits / (n * n_customers) if n_customers else 0.0))
+            if best is None or hits > best[0]:
+                best = (hits, len(rows) - 1, model)
+    result = spark.createDataFrame(
+        [(*row, i == best[1]) for i, row in enumerate(rows)],
+        "rank int, regularization double, customers bigint, hits bigint, precision double, selected boolean",
+    )
+    version = new_version_dir(model_location)
+    best[2].write().save(f"{version}/als")
+    result.coalesce(1).write.parquet(f"{version}/settings")
+    commit_version(spark, model_location, version)
+    return result
+
+
 def load_factor_model(spark: SparkSession, model_location: str):
     from pyspark.ml.recommendation import ALSModel
 
