@@ -3,6 +3,10 @@
 Each stage takes the documents that its predecessor kept and returns those that
 it keeps; the last one returns the mix.  ``run`` writes every stage's result to
 the shared folder and reads it again, so a failure repeats one stage at most.
+
+Ids may repeat or be null: a document is known by its id and text together, so
+what one of them does never removes another.  Columns beyond id, text, source
+and length are passed on unread.  An empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -14,11 +18,15 @@ from basketlens.llm import decontamination, mixing, near_duplicates, quality_cla
 from basketlens.session import materialize, run_dir
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not in ``ids``; those without an id stay.  Texts are only shuffled for very many ids."""
-    ids = materialize(ids.toDF("_id").distinct())
-    ids = F.broadcast(ids) if ids.count() <= near_duplicates.BROADCAST_IDS else ids
-    return docs.join(ids, F.col("doc_id") == F.col("_id"), "left_anti")
+def _keyed(docs: DataFrame) -> DataFrame:
+    """(doc, key): each row as one value, so that no column's name matters, and a hash of id and text that only repeated rows share."""
+    return docs.select(F.struct("*").alias("doc"), F.xxhash64("doc_id", F.lit(0), "text").alias("key"))
+
+
+def _small(keys: DataFrame) -> DataFrame:
+    """Distinct keys, to be sent to all executors unless there are very many; only then are texts shuffled."""
+    keys = materialize(keys.toDF("key").distinct())
+    return F.broadcast(keys) if keys.count() <= near_duplicates.BROADCAST_IDS else keys
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,29 +37,36 @@ def good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def clean_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that many documents of their source share."""
-    judged = quality_rules.quality_rules(docs).filter("kept").select(F.col("id").alias("_id"), F.col("version").alias("_version"), "removed").distinct()
-    version = F.xxhash64(F.coalesce("text", F.lit("")))
-    joined = docs.join(judged, F.col("doc_id").eqNullSafe(F.col("_id")) & (version == F.col("_version")))
-    text = quality_rules.without_lines(F.col("text"), F.col("removed"))
-    return joined.withColumn("text", text).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    keyed = _keyed(docs)
+    judged = quality_rules.quality_rules(keyed, "key", "doc.text", "doc.source").filter("kept")
+    joined = keyed.join(judged.select(F.col("id").alias("key"), "removed").distinct(), "key")
+    joined = joined.withColumn("text", quality_rules.without_lines(F.col("doc.text"), F.col("removed")))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return joined.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs, threshold=0.8)
-    return _without(docs, groups.filter("id <> component_id").select("id"))
+    """One document of each group of near duplicates; a repeated row stays once."""
+    keyed = _keyed(docs)
+    groups = materialize(near_duplicates.near_duplicates(keyed, "key", "doc.text", threshold=0.8))
+    kept = keyed.join(_small(groups.filter("id <> component_id").select("id")), "key", "left_anti")
+    repeated = _small(groups.filter("id = component_id AND n_shingles > 0").groupBy("id").count().filter("count > 1").select("id"))
+    once = kept.join(repeated, "key", "left_semi").dropDuplicates(["key"])
+    return kept.join(repeated, "key", "left_anti").unionByName(once).select("doc.*")
 
 
 def unseen_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
-    found = decontamination.benchmark_overlaps(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return _without(docs, found.select("id"))
+    keyed = _keyed(docs)
+    found = decontamination.benchmark_overlaps(keyed, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), "key", "doc.text")
+    return keyed.join(_small(found.select("id")), "key", "left_anti").select("doc.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The mix of all sources, a row per copy taken."""
-    sized = docs.withColumn("size", mixing.word_count(F.col("text")))
-    return mixing.emit_copies(mixing.mix_sources(sized)).select(*docs.columns, "copy")
+    """The mix of all sources, a row per copy taken, numbered by ``copy``."""
+    sized = docs.select(F.struct("*").alias("doc"), "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    mix = mixing.emit_copies(mixing.mix_sources(sized))
+    return mix.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != "copy"], "copy")
 
 
 STAGES = [
