@@ -48,21 +48,13 @@ def line_key(line: Column) -> Column:
 
 
 def _lines(rows: DataFrame) -> DataFrame:
-    """(id, version, line, host_line, chars, others) of every line with a word.
-
-    ``others`` stands for the document in counts: the smallest hash among its
-    other lines.  Copies of a text share it, edited ones mostly, so a document
-    that was copied a thousand times doesn't make its own lines common.
-    """
+    """(id, version, line, host_line, chars) of every line with a word."""
     lines = F.transform(
         F.filter(F.split("text", "\n"), lambda x: F.rlike(x, F.lit(WORD))),
         lambda x: F.struct(line_key(x).alias("line"), F.length(x).alias("chars")),
     )
-    rows = rows.select("id", "version", "host", lines.alias("lines"))
-    rows = rows.withColumn("first", F.slice(F.sort_array(F.array_distinct("lines.line")), 1, 2))
-    rows = rows.select("id", "version", "host", "first", F.inline("lines"))
-    others = F.when(F.col("line") == F.get("first", F.lit(0)), F.get("first", F.lit(1))).otherwise(F.get("first", F.lit(0)))
-    return rows.select("id", "version", "line", F.xxhash64("host", "line").alias("host_line"), "chars", others.alias("others"))
+    rows = rows.select("id", "version", "host", F.inline(lines))
+    return rows.select("id", "version", "line", F.xxhash64("host", "line").alias("host_line"), "chars")
 
 
 def quality_rules(
@@ -79,7 +71,8 @@ def quality_rules(
 
     ``base_failed``: fewer than ``min_words`` words, or over ``max_repeated`` of
     them in repeated three-word windows.  ``removed``: hashes of the row's lines
-    that more than ``max_documents`` distinct documents of its host have.
+    that more than ``max_documents`` distinct documents of its host have; exact
+    copies of a text count as one document.
     ``kept`` is false if ``base_failed`` or if less than ``min_left`` of the
     text is left without those lines.
 
@@ -90,7 +83,7 @@ def quality_rules(
     rows = docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.coalesce(text_col, F.lit("")).alias("text"))
     rows = rows.withColumn("version", F.xxhash64("text"))
     lines = materialize(_lines(rows))
-    common = lines.select("host_line", "others").distinct().groupBy("host_line").count().filter(F.col("count") > max_documents)
+    common = lines.select("host_line", "version").distinct().groupBy("host_line").count().filter(F.col("count") > max_documents)
     lost = lines.join(common, "host_line").groupBy("id", "version", "line").agg(F.sum("chars").alias("chars"))
     lost = lost.groupBy("id", "version").agg(F.sum("chars").alias("lost_chars"), F.collect_set("line").alias("removed"))
     copies = lines.groupBy("id", "version").agg(F.sum("chars").alias("all_chars"))  # repeated rows add up here as they do in lost_chars

@@ -86,6 +86,15 @@ def test_common_lines_are_removed_but_copies_count_once(spark):
     assert all(found[100 + i].removed is None and found[100 + i].kept for i in range(40))
 
 
+def test_documents_with_many_shared_lines_and_few_of_their_own(spark):
+    letters = lambda i: f"{chr(97 + i % 26)}{chr(97 + i // 26 % 26)}"
+    menu = "\n".join(f"menu{letters(j)} entry{letters(j)}" for j in range(30))
+    rows = [(i, f"{menu}\nown line {letters(i)}", "h") for i in range(100)] + [(200 + i, f"only notice\n{i}", "k") for i in range(30)]
+    found = {r.id: r for r in quality_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert all(len(found[i].removed) == 30 and not found[i].kept and not found[i].base_failed for i in range(100))
+    assert all(found[200 + i].removed for i in range(30))
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.net/en/x?y", "https://EXAMPLE.net/de", "http://notexample.net/", "ftp://x.org/fr/", "http://net", "x", None, "a://b.c.d/#/", "http://example.com/de/"]
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
