@@ -1,8 +1,9 @@
 """Rules on single texts, and removal of lines that many documents of a host share.
 
 Menus, notices and footers are lines that recur on one host.  Lines are
-normalised and hashed; a line above the limit of distinct documents on its host
+normalised and hashed; a line above the limits of distinct documents on its host
 is removed, and a document that loses most of its words that way is rejected.
+Lines without letters, such as numbers, rules and closing braces, always stay.
 """
 
 from __future__ import annotations
@@ -43,18 +44,27 @@ def text_figures(rows: DataFrame) -> DataFrame:
 
 
 def line_key(line: Column) -> Column:
-    """Hash of a line without regard to case, digits and punctuation."""
-    return F.xxhash64(F.lower(F.regexp_replace(line, r"[\d\p{Punct}]+", "")))
+    """Hash of a line without regard to case, digits and punctuation; null if it has no letters."""
+    return F.when(F.rlike(line, F.lit(r"\p{L}")), F.xxhash64(F.lower(F.regexp_replace(line, r"[\d\p{Punct}]+", ""))))
 
 
 def _lines(rows: DataFrame) -> DataFrame:
-    """(id, version, line, host_line, chars) of every line with a word."""
+    """(id, version, host, line, host_line, chars) of every line with a word; the host as a hash, no ``line`` and ``host_line`` without letters."""
     lines = F.transform(
         F.filter(F.split("text", "\n"), lambda x: F.rlike(x, F.lit(WORD))),
         lambda x: F.struct(line_key(x).alias("line"), F.length(x).alias("chars")),
     )
     rows = rows.select("id", "version", "host", F.inline(lines))
-    return rows.select("id", "version", "line", F.xxhash64("host", "line").alias("host_line"), "chars")
+    host_line = F.when(F.col("line").isNotNull(), F.xxhash64("host", "line"))
+    return rows.select("id", "version", F.xxhash64("host").alias("host"), "line", host_line.alias("host_line"), "chars")
+
+
+def _common(lines: DataFrame, max_documents: int, max_share: float) -> DataFrame:
+    """(host_line) of the lines that more documents of their host have than both limits allow."""
+    counts = lines.filter("line IS NOT NULL").select("host", "host_line", "version").distinct().groupBy("host", "host_line").count()
+    sizes = lines.select("host", "version").distinct().groupBy("host").agg(F.count("*").alias("documents"))
+    found = counts.filter(F.col("count") > max_documents).join(sizes, "host")
+    return found.filter(F.col("count") > max_share * F.col("documents")).select("host_line")
 
 
 def quality_rules(
@@ -63,6 +73,7 @@ def quality_rules(
     text_col: str = "text",
     host_col: str = "source",
     max_documents: int = 20,
+    max_share: float = 0.05,
     min_left: float = 0.3,
     min_words: int = 50,
     max_repeated: float = 0.5,
@@ -71,8 +82,9 @@ def quality_rules(
 
     ``base_failed``: fewer than ``min_words`` words, or over ``max_repeated`` of
     them in repeated three-word windows.  ``removed``: hashes of the row's lines
-    that more than ``max_documents`` distinct documents of its host have; exact
-    copies of a text count as one document.
+    that more than ``max_documents`` distinct documents of its host have, and
+    more than ``max_share`` of them, as ordinary short lines recur by chance on a
+    large host.  Exact copies of a text count as one document.
     ``kept`` is false if ``base_failed`` or if less than ``min_left`` of the
     text is left without those lines.
 
@@ -83,7 +95,7 @@ def quality_rules(
     rows = docs.select(F.col(id_col).alias("id"), F.col(host_col).alias("host"), F.coalesce(text_col, F.lit("")).alias("text"))
     rows = rows.withColumn("version", F.xxhash64("text"))
     lines = materialize(_lines(rows))
-    common = lines.select("host_line", "version").distinct().groupBy("host_line").count().filter(F.col("count") > max_documents)
+    common = _common(lines, max_documents, max_share)
     lost = lines.join(common, "host_line").groupBy("id", "version", "line").agg(F.sum("chars").alias("chars"))
     lost = lost.groupBy("id", "version").agg(F.sum("chars").alias("lost_chars"), F.collect_set("line").alias("removed"))
     copies = lines.groupBy("id", "version").agg(F.sum("chars").alias("all_chars"))  # repeated rows add up here as they do in lost_chars
@@ -98,5 +110,5 @@ def quality_rules(
 
 def without_lines(text: Column, removed: Column) -> Column:
     """The text without the lines whose hashes are in ``removed``; unchanged if that is null."""
-    kept = F.filter(F.split(text, "\n"), lambda x: ~F.array_contains(removed, line_key(x)))
+    kept = F.filter(F.split(text, "\n"), lambda x: ~F.coalesce(F.array_contains(removed, line_key(x)), F.lit(False)))
     return F.when(removed.isNull(), text).otherwise(F.array_join(kept, "\n"))

@@ -95,6 +95,17 @@ def test_documents_with_many_shared_lines_and_few_of_their_own(spark):
     assert all(found[200 + i].removed for i in range(30))
 
 
+def test_lines_without_letters_and_chance_repeats_stay(spark):
+    own = lambda i: "\n".join(f"{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + j)} value" for j in range(20))
+    rows = [(i, f"{own(i)}\n}}\n\n---\n{i}.5\nFooter {i}" + "\nYes." * (i < 25), "h") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    judged = quality_rules.quality_rules(docs, min_words=1).withColumnRenamed("id", "doc_id")
+    left = docs.join(judged, "doc_id").select("doc_id", "kept", quality_rules.without_lines(F.col("text"), F.col("removed")).alias("text")).collect()
+    assert {r.doc_id: r.text for r in left} == {i: text.replace(f"\nFooter {i}", "") for i, text, _ in rows}
+    numbers = [(i, "\n".join(f"{i}{j}.5" for j in range(60)) + "\nFooter", "n") for i in range(30)]
+    assert all(r.kept for r in quality_rules.quality_rules(spark.createDataFrame(numbers, docs.schema)).collect())
+
+
 def test_url_rules(spark):
     urls = ["http://a.example.net/en/x?y", "https://EXAMPLE.net/de", "http://notexample.net/", "ftp://x.org/fr/", "http://net", "x", None, "a://b.c.d/#/", "http://example.com/de/"]
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
