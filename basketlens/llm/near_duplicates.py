@@ -135,7 +135,8 @@ def near_duplicates(
         F.col("id").alias("node"), F.col("n_shingles").alias("n"), F.size("sketch").alias("size"), "sketch"
     )
 
-    share = F.when(F.col("n") > k, threshold - SKETCH_MARGIN).otherwise(threshold)
+    # A similar text has up to n / threshold shingles; if that is more than k, its sketch may lack some of the common ones.
+    share = F.when(F.col("n") > threshold * k, threshold - SKETCH_MARGIN).otherwise(threshold)
     index = _rarest(nodes.select("node", "n", "size", F.explode("sketch").alias("value")), F.ceil(share * F.col("size") - 1e-9))
     index = materialize(index.drop("head"))
     lists = index.groupBy("value").agg(F.max(F.struct("weight", (-F.col("node")).alias("last"))).alias("top"), F.countDistinct("node").alias("members"))

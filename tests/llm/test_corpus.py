@@ -145,6 +145,20 @@ def test_near_duplicates(docs, none):
     assert near_duplicates.near_duplicates(none).count() == 0
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.85])
+def test_near_duplicates_around_the_sketch_size(spark, threshold):
+    texts, linked = [], []
+    for i, n in enumerate(range(50, 81)):
+        for j in range(4):
+            most = math.floor(n / threshold + 1e-9)  # the text of n shingles is contained in one of so many
+            words = [f"w{i}x{j}x{w}" for w in range(most + 5)]
+            texts += [" ".join(words[: n + 4]), " ".join(words[: most + 4])]
+            linked.append(len(texts) - 2)
+    rows = near_duplicates.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), threshold=threshold).collect()
+    found = {r.id: r.component_id for r in rows}
+    assert [i for i in linked if found[i + 1] != i] == []
+
+
 def test_benchmark_passages_with_replaced_words(spark, docs, none):
     item = [f"q{i * 7 % 31}" for i in range(30)]
     changed = [w if i % 9 != 8 else "new" for i, w in enumerate(item)]
