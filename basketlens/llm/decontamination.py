@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.words import WordHasher, mix, slices
 
-#: 1: the word counts, 0: any word may stand here.  No mask is longer than the shortest overlap.
-MASKS = ("11101111", "1101101101", "1011100111")
+#: 1: the word counts, 0: any word may stand here.  Every stretch that ``_overlap`` accepts with ten or more equal words has one of these.
+MASKS = ("1111011", "110100111", "1101010011", "101010010011", "100100100111")
 #: Benchmark words searched for in one pass over the documents; more are searched in further passes.
 BLOCK_WORDS = 4_000_000
 _FILTER_BITS = 23
@@ -41,10 +41,12 @@ class BenchmarkIndex:
         self.words, self.at = WordHasher()(texts)
         self.item_of = np.repeat(np.arange(len(ids)), np.diff(self.at))
         self.seeds = []
-        for mask in MASKS:
+        sizes = np.diff(self.at)
+        short = [n for n in np.unique(sizes).tolist() if 0 < n < min_overlap]
+        for mask, of_size in [(m, sizes >= min_overlap) for m in MASKS] + [("1" * n, sizes == n) for n in short]:
             seeds = _seeds(self.words, mask)
             inside = np.flatnonzero(self.item_of[: len(seeds)] == self.item_of[len(mask) - 1 :]) if len(seeds) else np.zeros(0, np.int64)
-            inside = inside[np.diff(self.at)[self.item_of[inside]] >= min_overlap]
+            inside = inside[of_size[self.item_of[inside]]]
             order = inside[np.argsort(seeds[inside], kind="stable")]
             present = np.zeros(1 << _FILTER_BITS, bool)
             present[seeds[order] >> np.uint64(64 - _FILTER_BITS)] = True
@@ -62,7 +64,10 @@ class BenchmarkIndex:
             there = places[np.repeat(first - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
             item = self.item_of[there]
             inside = doc_of[here] == doc_of[here + len(mask) - 1]
-            found.append(np.stack([doc_of[here], item, here - (there - self.at[item])], 1)[inside])
+            hits = np.stack([doc_of[here], item, here - (there - self.at[item])], 1)[inside]
+            if "0" not in mask:  # whole short items, of which the first place in a document is enough
+                hits = hits[np.unique(hits[:, :2], axis=0, return_index=True)[1]]
+            found.append(hits)
         return np.unique(np.concatenate(found), axis=0)
 
     def search(self, words: np.ndarray, at: np.ndarray) -> list[tuple[int, int, int, int, int]]:
@@ -72,7 +77,7 @@ class BenchmarkIndex:
             a, b = max(start, int(at[doc])), min(start + int(self.at[item + 1] - self.at[item]), int(at[doc + 1]))
             shift = int(self.at[item]) - start
             common, first, last = _overlap(words[a:b] == self.words[a + shift : b + shift])
-            if common >= self.min_overlap and common > best.get((doc, item), (0,))[0]:
+            if common >= min(self.min_overlap, int(self.at[item + 1] - self.at[item])) and common > best.get((doc, item), (0,))[0]:
                 best[doc, item] = (common, a + first - int(at[doc]), a + last - int(at[doc]))
         return [(*pair, *overlap) for pair, overlap in best.items()]
 
@@ -114,8 +119,9 @@ def benchmark_overlaps(
 
     ``overlap`` counts the equal words of the longest common stretch, in which
     up to a third of the words may be replaced; it is ``min_overlap`` or more.
+    None is missed if ``min_overlap`` is at least 10.  Items of fewer words are
+    found where they stand as a whole, without replacements.
     Words are split at white space, ASCII capitals count as small letters.
-    Items of fewer words are too short to tell from chance and are not searched.
     Null and empty texts match nothing.  Repeated documents or items give a row
     each; other columns are not read.  Without documents, items or overlaps the
     result is empty.

@@ -5,10 +5,13 @@ import hashlib
 import math
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from basketlens.llm import chat_format, decontamination, language_model, licenses, mixing, near_duplicates, quality_classifier, quality_rules, url_filters, web_archive
+from basketlens.llm.words import WordHasher
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 PROSE = " ".join(f"word{i * i % 97} of{i % 13}" for i in range(60))
@@ -169,6 +172,24 @@ def test_benchmark_passages_with_replaced_words(spark, docs, none):
     assert decontamination.benchmark_overlaps(none, bench).count() == 0
 
 
+@pytest.mark.parametrize("n", range(10, 17))
+def test_no_pattern_of_replaced_words_is_missed(n):
+    index = decontamination.BenchmarkIndex([1], pa.array([" ".join(f"q{i}" for i in range(n))]), 10)
+    equal = (np.arange(1 << n)[:, None] >> np.arange(n)) & 1 == 1
+    equal = equal[equal.sum(1) >= 10]
+    words = np.where(equal, index.words, np.arange(equal.size, dtype=np.uint64).reshape(equal.shape))
+    found = {doc for doc, *_ in index.search(words.ravel(), np.arange(len(equal) + 1) * n)}
+    assert found == {i for i, row in enumerate(equal) if decontamination._overlap(row)[0] >= 10}
+
+
+def test_every_fourth_word_replaced_and_short_items():
+    item = [f"q{i}" for i in range(60)]
+    index = decontamination.BenchmarkIndex([1, 2, 3], pa.array([" ".join(item), "Who wrote it?", "yes"]), 10)
+    changed = " ".join(w if i % 4 != 3 else "new" for i, w in enumerate(item))
+    texts = pa.array([changed, "so who wrote it? yes and yes", "who wrote this? it?"])
+    assert sorted(index.search(*WordHasher()(texts))) == [(0, 0, 45, 0, 58), (1, 1, 3, 1, 3), (1, 2, 1, 4, 4)]
+
+
 def test_licenses(spark, docs, none):
     texts = ["Under the MIT-License. under the mit license", "Redistribution and use in source and binary forms, with or without modification, are permitted", "mit license apache", None]
     found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("id").collect()
