@@ -3,7 +3,8 @@
 The index holds, for every known notice, the words that the fewest documents of
 the corpus have, with their places in the notice.  A text looks up those of its
 words, and where several stand at the same distances as in the notice, it may
-hold that notice.  It does if the notice's key phrases stand there too.
+hold that notice.  It does if the notice's key phrases stand there too, and are
+not part of a longer key phrase of another notice found there.
 """
 
 from __future__ import annotations
@@ -21,6 +22,17 @@ from basketlens.llm.words import NOT_ALPHANUMERIC, WordHasher, slices
 #: Phrases that name a licence wherever they stand.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
+#: Conditions of the Creative Commons licences, in their usual spellings.
+_NC, _SA, _ND = ("noncommercial", "non commercial"), ("sharealike", "share alike"), ("noderivatives", "noderivs", "no derivatives", "no derivs")
+_CONDITIONS = (
+    ("cc-by", ("",)),
+    ("cc-by-sa", _SA),
+    ("cc-by-nd", _ND),
+    ("cc-by-nc", _NC),
+    ("cc-by-nc-sa", tuple(f"{a} {b}" for a in _NC for b in _SA)),
+    ("cc-by-nc-nd", tuple(f"{a} {b}" for a in _NC for b in _ND)),
+)
+
 #: Usual notices: (label, text, phrases that must stand in it).
 NOTICES = (
     (
@@ -52,7 +64,34 @@ NOTICES = (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
         ("mozilla public license",),
     ),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License", ("creative commons attribution",)),
+    (
+        "lgpl",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by "
+        "the Free Software Foundation",
+        ("gnu lesser general public license",),
+    ),
+    (
+        "agpl",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by "
+        "the Free Software Foundation",
+        ("gnu affero general public license",),
+    ),
+    (
+        "isc",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+        ("for any purpose with or without fee is hereby granted",),
+    ),
+    (
+        "cc0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work",
+        ("all copyright and related or neighboring rights",),
+    ),
+    ("unlicense", "This is free and unencumbered software released into the public domain", ("free and unencumbered software",)),
+    *(
+        (label, f"This work is licensed under a Creative Commons Attribution {x} 4.0 International License", (f"creative commons attribution {x}",))
+        for label, spellings in _CONDITIONS
+        for x in spellings
+    ),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0", ("cc by nc",)),
 )
 #: Words of each notice that are looked up, the rarest first, and how many of them must stand as in the notice.
@@ -118,13 +157,20 @@ class NoticeIndex:
             for i in range(*(int(np.searchsorted(self.words, words[place], side)) for side in ("left", "right"))):
                 notice, position, idf = self.postings[i]
                 votes.setdefault((notice, place - int(position)), {})[int(position)] = float(idf)
-        found: dict[str, float] = {}
+        hits = []  # (label, score, (first word, end) of the key phrases)
         for (notice, start), agreeing in votes.items():
             label, size, least, total, keys = self.notices[notice]
             if len(agreeing) >= least:
-                near = words[max(0, start - SLACK) : start + size + SLACK]
-                if all(len(_find(near, key)) for key in keys):
-                    found[label] = max(found.get(label, 0.0), min(1.0, sum(agreeing.values()) / total))
+                begin = max(0, start - SLACK)
+                near = words[begin : start + size + SLACK]
+                at = [(begin + int(i), begin + int(i) + len(key)) for key in keys for i in _find(near, key)[:1]]
+                if len(at) == len(keys):
+                    hits.append((label, min(1.0, sum(agreeing.values()) / total), at))
+        spans = {span for _, _, at in hits for span in at}
+        found: dict[str, float] = {}
+        for label, score, at in hits:
+            if not all(any(a <= first and end <= b and (a, b) != (first, end) for a, b in spans) for first, end in at):
+                found[label] = max(found.get(label, 0.0), score)
         return found
 
 

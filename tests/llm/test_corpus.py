@@ -199,6 +199,22 @@ def test_licenses(spark, docs, none):
     assert licenses.scan_licenses(docs).count() == len(TEXTS) and licenses.scan_licenses(none).count() == 0
 
 
+@pytest.mark.parametrize(
+    "label, text",
+    [
+        *((f"cc-by{x}", f"This work is licensed under a Creative Commons Attribution{name} 4.0 International License") for x, name in {"": "", "-nc": "-NonCommercial", "-sa": "-ShareAlike", "-nd": "-NoDerivatives", "-nc-sa": "-NonCommercial-ShareAlike", "-nc-nd": "-Non-Commercial-NoDerivs"}.items()),
+        *((x, f"you can redistribute it and/or modify it under the terms of the GNU {name}General Public License as published by the Free Software Foundation") for x, name in {"gpl": "", "lgpl": "Lesser ", "agpl": "Affero "}.items()),
+        ("isc", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted"),
+        ("cc0", "To the extent possible under law, Jo Doe has waived all copyright and related or neighboring rights to this work"),
+        ("unlicense", "This is free and unencumbered software released into the public domain."),
+    ],
+)
+def test_each_notice_has_its_own_label(label, text):
+    words = WordHasher(licenses.NOT_ALPHANUMERIC).words(f"Some words before. {text} and after")
+    index = licenses.NoticeIndex({}, 1000)
+    assert set(index.notices_in(words, index.lookup(words))) == {label}
+
+
 def test_word_model_sums_to_one_and_counts(spark, docs, none):
     model = language_model.train(docs)
     tokens = collections.Counter(w for _, t, _ in TEXTS for w in [*WORD.findall(lower(t)), None])
