@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm import decontamination, language_model, licenses, mixing, near_duplicates, quality_classifier, quality_rules, url_filters, web_archive
+from basketlens.llm import (
+    decontamination,
+    importance,
+    language_model,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality_classifier,
+    quality_rules,
+    source_audit,
+    toxicity,
+    url_filters,
+    web_archive,
+)
 from basketlens.session import materialize
 
 #: Rules for web addresses: (host, path, verdict).
@@ -80,3 +93,22 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that contain passages of benchmark items; one row per document and item."""
     found = decontamination.benchmark_overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
     return found.withColumnRenamed("id", "doc_id")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the typical words of each."""
+    return source_audit.audit_sources(_table(spark, tables_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document by a lexicon learned from three quarters of the labelled ones."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, tables_dir, "labels").filter(_fold("doc_id", 4) != 2)
+    scores = toxicity.score_toxicity(docs, toxicity.train(docs, labels))
+    return scores.select(F.col("id").alias("doc_id"), (_fold("id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by their likeness to the benchmark's texts; one row per document."""
+    drawn = importance.draw_like_target(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return drawn.withColumnRenamed("id", "doc_id")
