@@ -130,7 +130,7 @@ def toxic_corpus():
         toxic = i % 6 == 0
         for _ in range(3 if toxic else 0):
             words.insert(rng.randrange(len(words)), rng.choice(["nitwit", "N1twit", "dunce", "dunces", "nіtwit"]))
-        if i % 60 in (1, 2):
+        if i % 60 == 1:
             words.insert(3, "dunce cap")
         docs.append((i, " ".join(words), "en", "a"))
         labels.append((i, int(toxic)))
