@@ -1,7 +1,7 @@
 """Conversations of any known layout as one text with marked turns.
 
-The nested field paths of a table are hashed; the hash selects the declared
-mapping that turns its columns into turns of (role, text).  The template then
+The nested paths of the fields that a row fills are hashed; the hash selects the
+declared mapping that turns them into turns of (role, text).  The template then
 marks the turns and escapes control strings inside texts, so that no text can
 end its turn or begin another, and every text can be read back as it was.
 """
@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +47,7 @@ def _layout(paths: str, turns: str, per_turn: bool = False) -> Layout:
     return Layout(frozenset(paths.split()), turns, per_turn)
 
 
-#: Known layouts; of several that fit a table, the first is taken.
+#: Known layouts; a row that fills the fields of several goes by the first.
 LAYOUTS = (
     _layout("messages[].role messages[].content", "transform(messages, m -> struct(m.role as role, m.content as text))"),
     _layout(
@@ -60,31 +62,57 @@ LAYOUTS = (
     _layout("instruction output", "array(struct('user' as role, instruction as text), struct('assistant' as role, output as text))"),
     _layout("prompt completion", "array(struct('user' as role, prompt as text), struct('assistant' as role, completion as text))"),
 )
-_BY_FINGERPRINT = {fingerprint(x.paths): x for x in LAYOUTS}
 
 
-def select_layout(schema: T.StructType) -> Layout:
-    """The layout whose fingerprint the table has, without regard to columns that the layout does not name."""
-    paths = field_paths(schema)
-    for layout in LAYOUTS:
-        if found := _BY_FINGERPRINT.get(fingerprint(paths & layout.paths)):
-            return found
-    raise ValueError(f"no layout is known for the fields {', '.join(sorted(paths))}")
+def _layouts_by_fingerprint(columns: dict[str, frozenset[str]], layouts: list[Layout]) -> dict[str, int]:
+    """The layout's number for every set of filled columns that has one.
+
+    It is the first whose fields are all filled, else the first that names all
+    filled fields.
+    """
+    found = {}
+    for n in range(len(columns) + 1):
+        for filled in combinations(sorted(columns), n):
+            paths = frozenset().union(*(columns[c] for c in filled))
+            fits = [i for i, x in enumerate(layouts) if x.paths <= paths] + [i for i, x in enumerate(layouts) if paths <= x.paths]
+            if fits:
+                found[fingerprint(paths)] = fits[0]
+    return found
 
 
 def canonical_turns(rows: DataFrame, id_col: str) -> DataFrame:
     """(id, turns) of every conversation, ``turns`` an array of (role, text) without nulls.
 
+    Each row goes by the layout of the fields that it fills, so a table may mix
+    layouts; one that fills no field goes by the first layout of the table.  A row
+    that fills parts of several layouts and none of them whole fails the job.
     Rows that hold one turn each are put in order of turn, then role and text;
     null turns come first and repeated rows stay.  Null roles and texts are
-    empty, a null list of turns has none.  Columns that the layout does not name
-    are ignored.
+    empty, a null list of turns has none.  Columns that no layout of the table
+    names are ignored.
     """
-    layout = select_layout(rows.schema)
-    turns = F.expr(layout.turns).alias("turns")
-    rows = rows.groupBy(F.col(id_col).alias("id")).agg(turns) if layout.per_turn else rows.select(F.col(id_col).alias("id"), turns)
+    paths = field_paths(rows.schema)
+    layouts = [x for x in LAYOUTS if x.paths <= paths]
+    if not layouts:
+        raise ValueError(f"no layout is known for the fields {', '.join(sorted(paths))}")
+    named = frozenset().union(*(x.paths for x in layouts))
+    columns = {f.name: own for f in rows.schema.fields if (own := field_paths(f.dataType, f.name) & named)}
     text = lambda x: F.coalesce(x.cast("string"), F.lit(""))
-    return rows.select("id", F.transform(F.coalesce("turns", F.array()), lambda t: F.struct(text(t["role"]).alias("role"), text(t["text"]).alias("text"))).alias("turns"))
+    turns = lambda x: F.transform(F.coalesce(F.expr(x.turns), F.array()), lambda t: F.struct(text(t["role"]).alias("role"), text(t["text"]).alias("text")))
+    if len(layouts) == 1:
+        chosen = F.lit(0)
+    else:
+        filled = F.flatten(F.array(*(F.when(F.col(c).isNotNull(), F.array(*map(F.lit, sorted(own)))).otherwise(F.array().cast("array<string>")) for c, own in columns.items())))
+        numbers = F.create_map(*(F.lit(x) for pair in _layouts_by_fingerprint(columns, layouts).items() for x in pair))
+        chosen = F.try_element_at(numbers, F.sha2(F.array_join(F.array_sort(filled), "\n").cast("binary"), 256))
+        chosen = F.coalesce(chosen, F.raise_error(F.concat(F.lit("no layout is known for a row with the fields "), F.array_join(filled, ", "))).cast("int"))
+    rows = rows.select(F.col(id_col).alias("_id"), *columns, chosen.alias("_layout"))
+    of = lambda i: F.col("_layout") == i
+    whole = [(i, x) for i, x in enumerate(layouts) if not x.per_turn]
+    parts = [rows.filter(of(i)).groupBy(F.col("_id").alias("id")).agg(turns(x).alias("turns")) for i, x in enumerate(layouts) if x.per_turn]
+    if whole:
+        parts.append(rows.filter(F.col("_layout").isin([i for i, _ in whole])).select(F.col("_id").alias("id"), F.coalesce(*(F.when(of(i), turns(x)) for i, x in whole)).alias("turns")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def escape(text: Column) -> Column:

@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.words import WordHasher, mix, slices
 
-#: 1: the word counts, 0: any word may stand here.  Every stretch that ``_overlap`` accepts with ten or more equal words has one of these.
-MASKS = ("1111011", "110100111", "1101010011", "101010010011", "100100100111")
+#: 1: the word counts, 0: any word may stand here.  Every stretch of ten or more equal words with at most a third replaced has one of these.
+MASKS = ("1111", "100111", "101011", "1010011")
 #: Benchmark words searched for in one pass over the documents; more are searched in further passes.
 BLOCK_WORDS = 4_000_000
 _FILTER_BITS = 23
@@ -36,13 +36,13 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
 class BenchmarkIndex:
     """Seeds of benchmark items: sorted hashes with the word positions they start at."""
 
-    def __init__(self, ids: list[int | None], texts: pa.Array, min_overlap: int):
+    def __init__(self, ids: list[int | None], texts: pa.Array, min_overlap: int, least_item_words: int = 1):
         self.ids, self.min_overlap = ids, min_overlap
         self.words, self.at = WordHasher()(texts)
         self.item_of = np.repeat(np.arange(len(ids)), np.diff(self.at))
         self.seeds = []
         sizes = np.diff(self.at)
-        short = [n for n in np.unique(sizes).tolist() if 0 < n < min_overlap]
+        short = [n for n in np.unique(sizes).tolist() if max(1, least_item_words) <= n < min_overlap]
         for mask, of_size in [(m, sizes >= min_overlap) for m in MASKS] + [("1" * n, sizes == n) for n in short]:
             seeds = _seeds(self.words, mask)
             inside = np.flatnonzero(self.item_of[: len(seeds)] == self.item_of[len(mask) - 1 :]) if len(seeds) else np.zeros(0, np.int64)
@@ -83,15 +83,16 @@ class BenchmarkIndex:
 
 
 def _overlap(equal: np.ndarray) -> tuple[int, int, int]:
-    """(equal words, first, last) of the stretch with the most equal words, where each other word costs two."""
-    total = np.concatenate([[0], np.cumsum(np.where(equal, 1, -2))])
-    gain = total - np.minimum.accumulate(total)
-    last = int(gain.argmax())
-    first = last - 1 - int(total[: last + 1][::-1][1:].argmin()) if last else 0
-    return int(equal[first:last].sum()), first, last - 1
+    """(equal words, first, last) of the stretch with the most equal words among those with at most a third replaced."""
+    total = np.concatenate([[0], np.cumsum(np.where(equal, 1, -2))])  # a stretch qualifies if it does not fall
+    begin = np.searchsorted(-np.minimum.accumulate(total), -total)  # the first place that is no higher than each end
+    count = np.concatenate([[0], np.cumsum(equal)])
+    end = int(np.argmax(count - count[begin]))
+    same = begin[end] + np.flatnonzero(equal[begin[end] : end])
+    return (len(same), int(same[0]), int(same[-1])) if len(same) else (0, 0, -1)
 
 
-def _blocks(benchmark: DataFrame, min_overlap: int) -> Iterator[BenchmarkIndex]:
+def _blocks(benchmark: DataFrame, *limits: int) -> Iterator[BenchmarkIndex]:
     ids: list[int | None] = []
     texts: list[str] = []
     size = 0
@@ -100,10 +101,10 @@ def _blocks(benchmark: DataFrame, min_overlap: int) -> Iterator[BenchmarkIndex]:
         texts.append(row[1] or "")
         size += len(texts[-1]) // 5 + 1
         if size > BLOCK_WORDS:
-            yield BenchmarkIndex(ids, pa.array(texts, pa.large_string()), min_overlap)
+            yield BenchmarkIndex(ids, pa.array(texts, pa.large_string()), *limits)
             ids, texts, size = [], [], 0
     if ids:
-        yield BenchmarkIndex(ids, pa.array(texts, pa.large_string()), min_overlap)
+        yield BenchmarkIndex(ids, pa.array(texts, pa.large_string()), *limits)
 
 
 def benchmark_overlaps(
@@ -114,13 +115,15 @@ def benchmark_overlaps(
     item_col: str = "item_id",
     item_text_col: str = "text",
     min_overlap: int = 10,
+    least_item_words: int = 1,
 ) -> DataFrame:
     """(id, item_id, overlap, item_words, first_word, last_word) of every document and item with a common passage.
 
     ``overlap`` counts the equal words of the longest common stretch, in which
     up to a third of the words may be replaced; it is ``min_overlap`` or more.
     None is missed if ``min_overlap`` is at least 10.  Items of fewer words are
-    found where they stand as a whole, without replacements.
+    found where they stand as a whole, without replacements; those of fewer than
+    ``least_item_words`` are not searched for.
     Words are split at white space, ASCII capitals count as small letters.
     Null and empty texts match nothing.  Repeated documents or items give a row
     each; other columns are not read.  Without documents, items or overlaps the
@@ -133,7 +136,7 @@ def benchmark_overlaps(
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "id long, item_id long, overlap long, item_words long, first_word long, last_word long"
     found = None
-    for block in _blocks(benchmark.select(F.col(item_col).cast("long"), item_text_col), min_overlap):
+    for block in _blocks(benchmark.select(F.col(item_col).cast("long"), item_text_col), min_overlap, least_item_words):
         shared = spark.sparkContext.broadcast(block)
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:

@@ -66,12 +66,14 @@ def mix_sources(
     source_col: str = "source",
     size_col: str = "size",
     seed: int = 0,
+    tie_col: str | None = None,
 ) -> DataFrame:
     """``docs`` with ``source_size``, ``target`` and ``copies``, how often the mix takes the row.
 
     ``size_col`` is the row's size in words or tokens (null: 0).  Rows of a null
     source form a source of their own.  Rows that repeat an id are ranked side
-    by side and each counts.  A source of size 0 has the target 0 and is not
+    by side and each counts; those of one size go by ``tie_col``, such as a hash
+    of the text, and in any order without it.  A source of size 0 has the target 0 and is not
     taken.  The same rows and seed give the same mix, however they are
     partitioned.  The three new names must be free in ``docs``.  An empty table
     gives an empty result.
@@ -91,7 +93,7 @@ def mix_sources(
     before = F.sum("_n").over(Window.partitionBy("_s").orderBy("_c", "_h")) - F.col("_n")
     counts = counts.withColumn("_before", before)
     same = group[0].eqNullSafe(F.col("_s")) & (group[1] == F.col("_c")) & (group[2] == F.col("_h"))
-    ranked = docs.withColumn("_rank", F.row_number().over(Window.partitionBy(*group).orderBy(id_col, size_col))).join(counts, same)
+    ranked = docs.withColumn("_rank", F.row_number().over(Window.partitionBy(*group).orderBy(id_col, size_col, *([tie_col] if tie_col else [])))).join(counts, same)
     ranked = ranked.join(sources, F.col(source_col).eqNullSafe(F.col("_source")))
 
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)

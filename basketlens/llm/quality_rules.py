@@ -44,8 +44,8 @@ def text_figures(rows: DataFrame) -> DataFrame:
 
 
 def line_key(line: Column) -> Column:
-    """Hash of a line without regard to case, digits and punctuation; null if it has no letters."""
-    return F.when(F.rlike(line, F.lit(r"\p{L}")), F.xxhash64(F.lower(F.regexp_replace(line, r"[\d\p{Punct}]+", ""))))
+    """Hash of a line without regard to case, digits, punctuation and white space; null if it has no letters."""
+    return F.when(F.rlike(line, F.lit(r"\p{L}")), F.xxhash64(F.lower(F.regexp_replace(line, r"[\d\p{Punct}\s]+", ""))))
 
 
 def _lines(rows: DataFrame) -> DataFrame:

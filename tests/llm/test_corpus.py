@@ -3,6 +3,7 @@
 import collections
 import hashlib
 import math
+import random
 import re
 
 import numpy as np
@@ -83,7 +84,7 @@ def test_quality_figures(docs, none):
 
 def test_common_lines_are_removed_but_copies_count_once(spark):
     own = lambda i: "\n".join(f"{w} own{chr(97 + i % 26)}{chr(97 + i // 26)}{chr(97 + j)} text" for j, w in enumerate(["x"] * 20))
-    rows = [(i, f"{own(i)}\nShared notice {i}", "h") for i in range(30)] + [(100 + i, own(900), "h") for i in range(40)]
+    rows = [(i, f"{own(i)}\n{' ' * (i % 3)}Shared{' ' * (1 + i % 2)}notice {i}", "h") for i in range(30)] + [(100 + i, own(900), "h") for i in range(40)]
     found = {r.id: r for r in quality_rules.quality_rules(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert all(len(found[i].removed) == 1 for i in range(30))
     assert all(found[100 + i].removed is None and found[100 + i].kept for i in range(40))
@@ -139,6 +140,25 @@ def test_layouts_give_the_same_turns(spark, columns):
     assert [tuple(t) for t in turns] == [("user", "q"), ("assistant", "a")]
 
 
+def test_a_table_of_mixed_layouts_gives_all_turns(spark):
+    columns = "key int, messages array<struct<role string, content string>>, prompt string, completion string, turn int, role string, text string, note int"
+    rows = [
+        (1, [("user", "q"), ("assistant", "a")], None, None, None, None, None, 1),
+        (2, None, "q", "a", None, None, None, None),
+        (3, None, None, None, 1, "assistant", "a", 5),
+        (3, None, None, None, 0, "user", "q", None),
+        (4, None, "q", None, None, None, None, None),
+        (5, [("user", "kept")], "q", "a", None, None, None, None),
+        (6, None, None, None, None, None, None, None),
+    ]
+    turns = {r.id: [tuple(t) for t in r.turns] for r in chat_format.canonical_turns(spark.createDataFrame(rows, columns), "key").collect()}
+    both = [("user", "q"), ("assistant", "a")]
+    assert turns == {1: both, 2: both, 3: both, 4: [("user", "q"), ("assistant", "")], 5: [("user", "kept")], 6: []}
+    neither = spark.createDataFrame([(7, None, "q", None, None, "user", None, None)], columns)
+    with pytest.raises(Exception, match="no layout is known for a row"):
+        chat_format.canonical_turns(neither, "key").collect()
+
+
 def test_near_duplicates(docs, none):
     found = {r.id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs, threshold=0.8).collect()}
     assert found[1] == (0, 1) and found[2] == (0, 2) and found[3] == (0, 3) and found[4] == (1, 4)
@@ -172,14 +192,59 @@ def test_benchmark_passages_with_replaced_words(spark, docs, none):
     assert decontamination.benchmark_overlaps(none, bench).count() == 0
 
 
-@pytest.mark.parametrize("n", range(10, 17))
-def test_no_pattern_of_replaced_words_is_missed(n):
-    index = decontamination.BenchmarkIndex([1], pa.array([" ".join(f"q{i}" for i in range(n))]), 10)
-    equal = (np.arange(1 << n)[:, None] >> np.arange(n)) & 1 == 1
-    equal = equal[equal.sum(1) >= 10]
-    words = np.where(equal, index.words, np.arange(equal.size, dtype=np.uint64).reshape(equal.shape))
-    found = {doc for doc, *_ in index.search(words.ravel(), np.arange(len(equal) + 1) * n)}
-    assert found == {i for i, row in enumerate(equal) if decontamination._overlap(row)[0] >= 10}
+def longest_overlap(one, other):
+    """Most equal words of any stretch of any alignment of two word lists with at most a third replaced, by trying all."""
+    best = 0
+    for shift in range(1 - len(other), len(one)):
+        equal = [one[i] == other[i - shift] for i in range(max(0, shift), min(len(one), len(other) + shift))]
+        for a in range(len(equal)):
+            same = 0
+            for n, e in enumerate(equal[a:], 1):
+                same += e
+                if 3 * (n - same) <= n:
+                    best = max(best, same)
+    return best
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_overlaps_equal_those_of_all_stretches(seed):
+    rng = random.Random(seed)
+    items = [[f"q{rng.randrange(12)}" for _ in range(rng.randrange(10, 40))] for _ in range(12)]
+    texts = []
+    for _ in range(60):
+        item = rng.choice(items)
+        part = item[rng.randrange(len(item) // 2) :]
+        changed = [w if rng.random() < rng.choice([0.6, 0.7, 0.9]) else "new" for w in part]
+        texts.append([f"q{rng.randrange(12)}" for _ in range(rng.randrange(9))] + changed + ["end"] * rng.randrange(3))
+    index = decontamination.BenchmarkIndex(list(range(12)), pa.array([" ".join(i) for i in items]), 10)
+    found = {(doc, item): common for doc, item, common, _, _ in index.search(*WordHasher()(pa.array([" ".join(t) for t in texts])))}
+    wanted = {(d, i): longest_overlap(t, item) for d, t in enumerate(texts) for i, item in enumerate(items)}
+    assert found == {pair: common for pair, common in wanted.items() if common >= 10}
+
+
+def test_masks_meet_every_stretch():
+    """Follows all patterns of equal and replaced words without a seed: none reaches ten equal words with a third replaced.
+
+    A longer stretch has a part of fewer than 20 equal words that qualifies too.
+    """
+    span = max(map(len, decontamination.MASKS)) - 1
+    seeds = [int(m[:-1], 2) for m in decontamination.MASKS]
+    states = {(0, 0, 0)}  # last words as bits, equal words, equal ones less twice the replaced ones
+    for _ in range(29):
+        states = {
+            state
+            for last, equal, rise in states
+            for state in ([(last << 1 & (1 << span) - 1, equal, rise - 2)] + [((last << 1 | 1) & (1 << span) - 1, min(10, equal + 1), rise + 1)] * all(last & s != s for s in seeds))
+            if state[2] >= -18
+        }
+        assert not any(equal == 10 and rise >= 0 for _, equal, rise in states)
+
+
+def test_weak_end_of_a_passage_does_not_hide_it():
+    item = [f"q{i}" for i in range(40)]
+    changed = [w if i not in (3, 8, 14, 15, 16, 17, 18, 19, 20) and i < 30 else f"new{i}" for i, w in enumerate(item)]
+    index = decontamination.BenchmarkIndex([1], pa.array([" ".join(item)]), 10)
+    assert [r[2] for r in index.search(*WordHasher()(pa.array([" ".join(changed)])))] == [longest_overlap(changed, item)]
 
 
 def test_every_fourth_word_replaced_and_short_items():
