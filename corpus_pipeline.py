@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from basketlens.llm import decontamination, mixing, near_duplicates, quality_classifier, quality_rules
 from basketlens.session import materialize, run_dir
 
+#: Benchmark items of fewer words stand in many texts by chance, so they remove none.
+LEAST_ITEM_WORDS = 8
+
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """(doc, key): each row as one value, so that no column's name matters, and a hash of id and text that only repeated rows share."""
@@ -58,14 +61,15 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def unseen_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of the benchmark."""
     keyed = _keyed(docs)
-    found = decontamination.benchmark_overlaps(keyed, spark.read.parquet(f"{tables_dir}/benchmark.parquet"), "key", "doc.text")
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    found = decontamination.benchmark_overlaps(keyed, benchmark, "key", "doc.text", least_item_words=LEAST_ITEM_WORDS)
     return keyed.join(_small(found.select("id")), "key", "left_anti").select("doc.*")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The mix of all sources, a row per copy taken, numbered by ``copy``."""
-    sized = docs.select(F.struct("*").alias("doc"), "doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
-    mix = mixing.emit_copies(mixing.mix_sources(sized))
+    sized = docs.select(F.struct("*").alias("doc"), "doc_id", "source", mixing.word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("tie"))
+    mix = mixing.emit_copies(mixing.mix_sources(sized, tie_col="tie"))
     return mix.select(*[F.col("doc")[c].alias(c) for c in docs.columns if c != "copy"], "copy")
 
 
