@@ -30,7 +30,7 @@ def tables(spark):
     table(spark, [(i, prose(i), "ab"[i % 2]) for i in range(80)] + junk).write.parquet(f"{folder}/documents.parquet")
     labels = [(i, 1, 0) for i in range(80)] + [(1000 + i, 0, 0) for i in range(80)] + [(None, 1, 0), (5, None, None)]
     spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
-    spark.createDataFrame([(1, ITEM), (2, None)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    spark.createDataFrame([(1, ITEM), (2, None), (3, "yes"), (4, prose(6)[:12])], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return folder
 
 
