@@ -9,6 +9,7 @@ from basketlens.functions.columns import timestamp_lit
 from basketlens.jobs.landing import ingest_csv_transactions
 from basketlens.operators import rfm as rfm_ops
 from basketlens.plans.loading import load_transactions, read_transactions
+from basketlens.plans.profile_update import ProfileStore
 from basketlens.plans.snapshot import RfmSnapshot
 from basketlens.session import ensure_utc, run_dir
 from basketlens.sinks.documents import rating_document
@@ -43,6 +44,17 @@ def rfm_snapshot_merge(spark: SparkSession, tables_dir: str, cutoff: str = SNAPS
     return prof.select("customer_id", "last_ts", "frequency", "monetary", "recency")
 
 
+def update_customer_profiles(spark: SparkSession, tables_dir: str, root: str | None = None, last_run: str = SNAPSHOT_CUTOFF,
+                             as_of: str = rfm_ops.DEFAULT_AS_OF) -> DataFrame:
+    """Profiles and new segments of the customers in files landed since ``last_run``, when the stored profiles were built."""
+    from basketlens.jobs.segments import saved_segment_model
+
+    lines, model = read_table(spark, tables_dir, "landed_lines"), saved_segment_model(spark, tables_dir)
+    store = ProfileStore(spark, root or run_dir(spark, "customer-profiles"))
+    store.update(lines, model, last_run, landed_before=last_run)
+    return store.update(lines, model, as_of, index_sink={"transport": "file", "path": run_dir(spark, "segment-index")})
+
+
 def _scored_live_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     from basketlens.operators.factors import score_pairs
 

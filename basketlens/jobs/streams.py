@@ -17,9 +17,11 @@ from basketlens.operators import rfm as rfm_ops
 from basketlens.operators.churn import churn_labels
 from basketlens.operators.trim import bounds_dict, rfm_bounds, trim_outliers
 from basketlens.plans.churn import churn_prediction, load_churn_model
-from basketlens.plans.segmentation import fit_hashed_segments, load_hashed_segments
+from basketlens.plans.segmentation import fit_hashed_segments, load_hashed_segments, refresh_segments, save_centers
+from basketlens.plans.snapshot import RfmSnapshot
 from basketlens.session import ensure_utc, materialize, run_dir
 from basketlens.sources.tables import read_purchases
+from basketlens.streaming import aging, retrained
 from basketlens.streaming import churn as churn_stream
 from basketlens.streaming import segments as seg_stream
 from basketlens.streaming import topic as topic_stream
@@ -27,6 +29,8 @@ from basketlens.streaming.common import read_batches, read_keyed
 from basketlens.jobs.segments import saved_segment_model
 
 AS_OF = rfm_ops.DEFAULT_AS_OF
+#: Sales received earlier are history, later ones come from the topic.
+LIVE_SINCE = "2020-11-02 00:00:00"
 
 
 def topic_capture_path(tables_dir: str) -> str:
@@ -94,14 +98,25 @@ def stream_segment_per_event(spark: SparkSession, tables_dir: str, as_of: str =
     return spark.read.parquet(out)
 
 
-def stream_churn_scoring(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, live_since: str = "2020-11-02 00:00:00",
+def _history(spark: SparkSession, sales: DataFrame) -> RfmSnapshot:
+    """The stored state of the sales that were received before the topic's records."""
+    history = RfmSnapshot(spark, run_dir(spark, "history"))
+    history.create(sales, "history")
+    return history
+
+
+def _received_before(spark: SparkSession, tables_dir: str, moment: str) -> DataFrame:
+    return read_purchases(spark, tables_dir, ["received_at"]).where(F.col("received_at") < timestamp_lit(moment)).drop("received_at")
+
+
+def stream_churn_scoring(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, live_since: str = LIVE_SINCE,
                          cutoff: str = "2020-05-01 00:00:00", model_location: str | None = None) -> DataFrame:
     """Churn risk of every customer of the topic stream, over their live sales and those received before ``live_since``.
 
     The model is the one saved at ``model_location``; without a location, one is
     trained on the history first.  Customers at risk go to the churn index.
     """
-    sales = read_purchases(spark, tables_dir, ["received_at"]).where(F.col("received_at") < timestamp_lit(live_since)).drop("received_at")
+    sales = _received_before(spark, tables_dir, live_since)
     if not model_location:
         model_location = run_dir(spark, "churn-model")
         churn_prediction(spark, churn_labels(sales, cutoff), model_location)
@@ -109,9 +124,43 @@ def stream_churn_scoring(spark: SparkSession, tables_dir: str, as_of: str = AS_O
     records = _records(spark, tables_dir)
     rejects = seg_stream.start_topic_rejects(records, run_dir(spark, "churn-rejects"), run_dir(spark, "churn-rejects-ck"))
     table, index = run_dir(spark, "churn-table"), {"transport": "file", "path": run_dir(spark, "churn-index")}
+    history = _history(spark, sales)
     scoring = churn_stream.start_churn_scoring(
-        records, materialize(rfm_ops.rfm_state(sales)), model, table, run_dir(spark, "churn-ck"), as_of, index_sink=index, write_time=as_of
+        records, history, model, table, run_dir(spark, "churn-ck"), as_of, index_sink=index, write_time=as_of
     )
     scoring.awaitTermination()
     rejects.awaitTermination()
     return read_keyed(spark, table, ["customer_id"])
+
+
+def stream_retrained_segments(spark: SparkSession, tables_dir: str, as_of: str = AS_OF, live_since: str = LIVE_SINCE,
+                              takeovers: tuple[str, ...] = ("2020-11-16 00:00:00", "2020-12-16 00:00:00")) -> DataFrame:
+    """Segments of all customers of the topic stream, each sale under the model in force when it was produced.
+
+    The saved model is number 1.  At each of ``takeovers`` a model retrained on the
+    sales received by then takes over, starting from the centres of the one before.
+    """
+    location = run_dir(spark, "segment-models")
+    save_centers(spark, saved_segment_model(spark, tables_dir), location, live_since)
+    for moment in takeovers:
+        refresh_segments(spark, _received_before(spark, tables_dir, moment), location, moment, moment, keep_without_customers=True)
+    records = _records(spark, tables_dir)
+    rejects = seg_stream.start_topic_rejects(records, run_dir(spark, "retrained-rejects"), run_dir(spark, "retrained-rejects-ck"))
+    table, index = run_dir(spark, "retrained-segments"), {"transport": "file", "path": run_dir(spark, "segment-index")}
+    history = _history(spark, _received_before(spark, tables_dir, live_since))
+    scoring = retrained.start_retrained_scoring(records, history, location, table, run_dir(spark, "retrained-ck"), as_of, index, write_time=as_of)
+    scoring.awaitTermination()
+    rejects.awaitTermination()
+    return read_keyed(spark, table, retrained.KEY)
+
+
+def stream_segment_changes(spark: SparkSession, tables_dir: str, first: str = "2020-11-02", until: str = "2021-01-01") -> DataFrame:
+    """Every customer's changes of segment from midnight to midnight, also those of customers who stopped buying."""
+    records = _records(spark, tables_dir)
+    rejects = seg_stream.start_topic_rejects(records, run_dir(spark, "changes-rejects"), run_dir(spark, "changes-rejects-ck"))
+    root, index = run_dir(spark, "segment-changes"), {"transport": "file", "path": run_dir(spark, "segment-index")}
+    history = _history(spark, _received_before(spark, tables_dir, LIVE_SINCE))
+    model = saved_segment_model(spark, tables_dir)
+    aging.start_segment_changes(records, history, model, root, run_dir(spark, "changes-ck"), first, until, index, write_time=AS_OF).awaitTermination()
+    rejects.awaitTermination()
+    return aging.read_changes(aging.changes_table(spark, root))

@@ -137,6 +137,19 @@ def segment_model_drift(spark: SparkSession, tables_dir: str, as_of: str = AS_OF
     return drift(saved, fresh, rfm_ops.customer_rfm(sales, as_of))
 
 
+def refresh_segment_model(spark: SparkSession, tables_dir: str, model_location: str | None = None, as_of: str = AS_OF) -> DataFrame:
+    """The saved segment model retrained on today's sales from its own centres, so that every segment keeps its number.
+
+    Without a location, the exported model is first saved to a new one.
+    """
+    from basketlens.jobs.segments import saved_segment_model
+
+    if not model_location:
+        model_location = run_dir(spark, "segment-model")
+        seg_plan.save_centers(spark, saved_segment_model(spark, tables_dir), model_location)
+    return seg_plan.refresh_segments(spark, read_purchases(spark, tables_dir), model_location, as_of)
+
+
 def train_hashed_segments(spark: SparkSession, tables_dir: str, model_location: str | None = None) -> DataFrame:
     """Whole legacy segmentation training on the landed KMeans/Training lines: hashed features, lowest cost."""
     where = model_location or run_dir(spark, "hashed-model")

@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.columns import line_value_exact, line_value_large, spend, total_value, whole_days
 
 DEFAULT_AS_OF = "2021-01-01 00:00:00"
 RFM_COLUMNS = ["customer_id", "recency", "frequency", "monetary"]
+#: Columns of a state that add up.
+STATE_SUMS = ("frequency_count", "monetary_exact", "monetary_large")
 
 AsOf = str | datetime | Column
 
@@ -57,21 +59,22 @@ def rfm_state(sales: DataFrame, extra_group: list[str] | None = None) -> DataFra
     )
 
 
-def merge_states(states: DataFrame) -> DataFrame:
+def merge_states(states: DataFrame, extra_group: list[str] | None = None) -> DataFrame:
     """One state per customer from the rows of several, given as a union.
 
     They are summed, not added: adding two decimals of this size would round them.
     """
-    return states.groupBy("customer_id").agg(
-        F.max("last_ts").alias("last_ts"),
-        F.sum("frequency_count").alias("frequency_count"),
-        F.sum("monetary_exact").alias("monetary_exact"),
-        F.sum("monetary_large").alias("monetary_large"),
-    )
+    return states.groupBy("customer_id", *(extra_group or [])).agg(F.max("last_ts").alias("last_ts"), *(F.sum(c).alias(c) for c in STATE_SUMS))
+
+
+def running_state(states: DataFrame, order: str) -> DataFrame:
+    """Every row's state together with those of the customer's rows before it, in the order of a column."""
+    so_far = Window.partitionBy("customer_id").orderBy(order)
+    return states.withColumns({"last_ts": F.max("last_ts").over(so_far), **{c: F.sum(c).over(so_far) for c in STATE_SUMS}})
 
 
-def rfm_from_state(state: DataFrame, as_of: AsOf = DEFAULT_AS_OF, keep_last_ts: bool = False) -> DataFrame:
-    """Profiles from per-customer state."""
+def rfm_from_state(state: DataFrame, as_of: AsOf = DEFAULT_AS_OF, keep_last_ts: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Profiles from per-customer state, with the columns ``keep``."""
     cols = [
         "customer_id",
         unit_recency(F.col("last_ts"), as_of).alias("recency"),
@@ -80,7 +83,7 @@ def rfm_from_state(state: DataFrame, as_of: AsOf = DEFAULT_AS_OF, keep_last_ts:
     ]
     if keep_last_ts:
         cols.insert(1, "last_ts")
-    return state.select(*cols)
+    return state.select(*cols, *keep)
 
 
 def customer_rfm(sales: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> DataFrame:
@@ -120,7 +123,6 @@ def customer_rfm_literal(sales: DataFrame, as_of: AsOf = DEFAULT_AS_OF) -> DataF
     return sales.groupBy("customer_id").agg(
         whole_days(as_of, F.min("ts")).cast("double").alias("recency"),
         F.count(F.lit(1)).cast("double").alias("frequency"),
-        F.sum(F.col("quantity").cast("bigint") * F.col("unit_price").cast("bigint"))
-        .cast("double")
-        .alias("monetary"),
+        # The remainder has the sign of the price, so this truncates toward zero at any size.
+        spend(F.col("quantity"), F.col("unit_price") - F.col("unit_price") % 1).alias("monetary"),
     )

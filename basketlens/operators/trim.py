@@ -40,12 +40,12 @@ def rfm_bounds(rfm: DataFrame, exact: bool = True) -> DataFrame:
 
 
 def bounds_dict(bounds: DataFrame) -> dict[str, tuple[float, float]]:
-    """The (at most three) bound rows as a dict metric -> (p5, p95)."""
+    """The (at most three) bound rows as a dict metric -> (p5, p95); empty without customers."""
     rows = bounds.limit(len(METRICS) + 1).collect()
     if len(rows) > len(METRICS):
         raise ValueError("bounds must have one row per metric")
-    if {r["metric"] for r in rows} != set(METRICS):
-        raise ValueError("no customer profiles to take outlier bounds from")
+    if rows and {r["metric"] for r in rows} != set(METRICS):
+        raise ValueError("bounds must cover every metric")
     return {r["metric"]: (float(r["p5"]), float(r["p95"])) for r in rows}
 
 
@@ -53,10 +53,10 @@ def trim_outliers(rfm: DataFrame, bounds: dict[str, tuple[float, float]], inclus
     """Keep customers strictly inside (or, ``inclusive``, within) all bounds.
 
     A customer equal to a bound is dropped by default, so a constant metric
-    empties the result.
+    empties the result.  Without bounds there were no customers to begin with.
     """
-    cond = F.lit(True)
-    for m in METRICS:
+    cond = F.lit(bool(bounds))
+    for m in bounds:
         lo, hi = bounds[m]
         if inclusive:
             cond = cond & (F.col(m) >= F.lit(lo)) & (F.col(m) <= F.lit(hi))

@@ -1,104 +1,43 @@
 """A stored per-customer RFM state kept current by upserts.
 
-The snapshot holds the order-independent state (latest sale, row count,
-exact spend) per customer.  An increment of newly received sales is reduced
-to the same state per customer and merged by customer: new customers are
-inserted, known ones updated.  Because the state is a monoid, the merged
-snapshot equals one pass over all rows.
-
-Layout: ``<root>/v<NNNNNN>-<attempt>/`` holds one complete version as
-Parquet; a version counts only once its ``_applied.json`` (the increments it
-contains) is written, which happens after the data.  Nothing is overwritten
-or removed.  Applying an increment whose id a
-version already lists changes nothing, so reruns are safe.
+The snapshot holds the order-independent state (latest sale, row count, exact
+spend) per customer.  An increment of newly received sales is reduced to the
+same state per customer and merged by customer: new customers are inserted,
+known ones updated, and parts of the table without any of them stay unread.
+Because the states add up in any order, the merged snapshot equals one pass
+over all rows.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.operators import rfm as rfm_ops
+from basketlens.plans.keyed_table import PARTS, KeyedTable
 
-STATE_COLUMNS = ["customer_id", "last_ts", "frequency_count", "monetary_exact", "monetary_large"]
+STATE_SCHEMA = "customer_id bigint, last_ts timestamp, frequency_count bigint, monetary_exact decimal(38,12), monetary_large double"
 
 
 class RfmSnapshot:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._jvm = jvm
-        self._fs = jvm.org.apache.hadoop.fs.Path(self.root).getFileSystem(
-            spark.sparkContext._jsc.hadoopConfiguration()
-        )
-
-    def _path(self, p: str):
-        return self._jvm.org.apache.hadoop.fs.Path(p)
-
-    def _versions(self) -> list[int]:
-        root = self._path(self.root)
-        if not self._fs.exists(root):
-            return []
-        out = []
-        for status in self._fs.listStatus(root):
-            name = status.getPath().getName()
-            number = name[1:].split("-", 1)[0]
-            if name.startswith("v") and number.isdigit():
-                if self._fs.exists(self._path(f"{self.root}/{name}/_applied.json")):
-                    out.append((int(number), name))
-        return sorted(out)
+    def __init__(self, spark: SparkSession, root: str, parts: int = PARTS):
+        self.table = KeyedTable(spark, root, "customer_id", STATE_SCHEMA, parts)
 
-    def _version_dir(self, v) -> str:
-        return f"{self.root}/{v[1]}"
-
-    def applied(self) -> list[str]:
-        versions = self._versions()
-        if not versions:
-            return []
-        stream = self._fs.open(self._path(f"{self._version_dir(versions[-1])}/_applied.json"))
-        try:
-            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-            return json.loads(reader.readLine())
-        finally:
-            stream.close()
-
-    def _commit(self, state: DataFrame, version: int, applied: list[str]) -> None:
-        # A fresh folder per attempt: an attempt that failed before its
-        # ``_applied.json`` is never read and never overwritten.
-        target = f"{self.root}/v{version:06d}-{uuid.uuid4().hex[:8]}"
-        state.select(*STATE_COLUMNS).write.parquet(target)
-        out = self._fs.create(self._path(f"{target}/_applied.json"), True)
-        try:
-            out.write(bytearray(json.dumps(applied).encode("utf-8")))
-        finally:
-            out.close()
-
-    def state(self) -> DataFrame:
-        versions = self._versions()
-        if not versions:
-            raise FileNotFoundError(f"no snapshot at {self.root}")
-        return self.spark.read.parquet(self._version_dir(versions[-1]))
+    def state(self, customers: DataFrame | None = None) -> DataFrame:
+        """The state of every customer, or of those in ``customers``."""
+        return self.table.read() if customers is None else self.table.read_keys(customers)
 
     def create(self, sales: DataFrame, snapshot_id: str) -> None:
-        """Write the first version from a batch of sales."""
-        if self._versions():
-            return
-        self._commit(rfm_ops.rfm_state(sales), 0, [snapshot_id])
+        """Store the state of a first batch of sales; a snapshot that is there already stays as it is."""
+        if not self.table.written:
+            self.upsert(sales, snapshot_id)
 
     def upsert(self, sales: DataFrame, increment_id: str) -> bool:
         """Merge newly received sales; returns False when ``increment_id`` was applied before."""
-        versions = self._versions()
-        if not versions:
-            raise FileNotFoundError(f"no snapshot at {self.root}; create it first")
-        applied = self.applied()
-        if increment_id in applied:
-            return False
-        merged = rfm_ops.merge_states(self.state().unionByName(rfm_ops.rfm_state(sales)))
-        self._commit(merged, versions[-1][0] + 1, applied + [increment_id])
-        return True
+        return self.add(rfm_ops.rfm_state(sales), increment_id)
+
+    def add(self, state: DataFrame, increment_id: str) -> bool:
+        """:meth:`upsert` with sales that are already summed per customer."""
+        return self.table.update(state, increment_id, rfm_ops.merge_states)
 
     def profiles(self, as_of=rfm_ops.DEFAULT_AS_OF) -> DataFrame:
         """The current state as profiles (with the latest sale time)."""

@@ -6,9 +6,12 @@ import os
 import tempfile
 import time
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlens.functions.columns import to_micros
+
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
@@ -134,15 +137,23 @@ def new_version_dir(location: str) -> str:
     return f"{location.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def commit_version(spark: SparkSession, location: str, version_dir: str) -> None:
+def commit_version(spark: SparkSession, location: str, version_dir: str, since: datetime | None = None) -> None:
     """Make a fully written version current by adding a pointer file.
 
-    Nothing is overwritten or removed: older versions stay readable, and a
-    failed write never gets a pointer, so readers keep the previous version.
+    It holds from now on, or from the UTC time ``since``.  Nothing is overwritten
+    or removed: older versions stay readable, and a failed write never gets a
+    pointer, so readers keep the previous version.
     """
     name = version_dir.rstrip("/").rsplit("/", 1)[1]
-    stamp = f"{time.time_ns():020d}"
-    write_text_file(spark, f"{location.rstrip('/')}/current-{stamp}-{uuid.uuid4().hex[:8]}.txt", name)
+    stamp = to_micros(since) * 1000 if since else time.time_ns()
+    write_text_file(spark, f"{location.rstrip('/')}/current-{stamp:020d}-{uuid.uuid4().hex[:8]}.txt", name)
+
+
+def versions(spark: SparkSession, location: str) -> list[tuple[int, str]]:
+    """(microseconds since 1970 from which it holds, folder) of every committed version, oldest first."""
+    location = location.rstrip("/")
+    pointers = [n for n in list_names(spark, location) if n.startswith("current-") and n.endswith(".txt")]
+    return [(int(n.split("-")[1]) // 1000, f"{location}/{read_text_file(spark, f'{location}/{n}').strip()}") for n in pointers]
 
 
 def current_version(spark: SparkSession, location: str) -> str | None:

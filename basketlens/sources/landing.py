@@ -15,9 +15,13 @@ Two entry points give the same ``(path, value, modified_at)`` shape:
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.session import exists, qualify
+
 DEFAULT_BUCKET = "s3a://shop-landing-zone"
 TASKS = ("KMeans", "Churn", "Recommendations")
 PHASES = ("Training", "Process")
@@ -70,8 +74,6 @@ def task_and_phase(path: Column, bucket: str = DEFAULT_BUCKET) -> tuple[Column,
     One regular expression splits the path; the rest below the folder must
     have no hidden or temporary name, as in :func:`in_folder`.
     """
-    import re
-
     pattern = "^" + re.escape(bucket.rstrip("/") + "/") + f"({'|'.join(TASKS)})/({'|'.join(PHASES)})/(.+)$"
     below = F.regexp_extract(path, pattern, 3)
     ok = (F.length(below) > 0) & ~below.rlike(r"(^|/)[._]")
@@ -80,23 +82,39 @@ def task_and_phase(path: Column, bucket: str = DEFAULT_BUCKET) -> tuple[Column,
     return task, phase
 
 
+def list_landed_files(spark: SparkSession, root: str, task: str, phase: str) -> DataFrame:
+    """(path, location, modified_at) of the files of one task folder in storage, from the file listing alone; none is opened.
+
+    ``path`` is the one that :func:`read_landed_files` gives to lines, ``location``
+    the one to read the file by.
+    """
+    root = qualify(spark, root)
+    folder = folder_prefix(task, phase, root)
+    if not exists(spark, folder):
+        return spark.createDataFrame([], "path string, location string, modified_at timestamp")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    files = files.select(F.col("_metadata.file_path").alias("path"), F.col("path").alias("location"), F.col("modificationTime").alias("modified_at"))
+    return files.where(in_folder(F.col("path"), task, phase, root))
+
+
 def read_landed_files(spark: SparkSession, root: str, task: str, phase: str) -> DataFrame:
     """Scan one task folder in storage into ``(path, value, modified_at)`` lines.
 
     ``root`` is the bucket or folder URI holding the task folders.  Hidden and
     temporary names are skipped by the file listing and again by the path rule.
     """
-    from basketlens.session import qualify
-
     root = qualify(spark, root)
     folder = folder_prefix(task, phase, root)
-    return (
-        spark.read.option("recursiveFileLookup", "true")
-        .text(folder)
-        .select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("value"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-        )
-        .where(in_folder(F.col("path"), task, phase, root))
-    )
+    lines = _lines_of(spark.read.option("recursiveFileLookup", "true").text(folder))
+    return lines.where(in_folder(F.col("path"), task, phase, root))
+
+
+def read_listed_files(spark: SparkSession, locations: list[str]) -> DataFrame:
+    """Lines of some files of :func:`list_landed_files`, in the form of :func:`read_landed_files`."""
+    if not locations:
+        return spark.createDataFrame([], "path string, value string, modified_at timestamp")
+    return _lines_of(spark.read.text([re.sub(r"([\\\[\]{}*?,])", r"\\\1", x) for x in locations]))  # names are not patterns
+
+
+def _lines_of(text: DataFrame) -> DataFrame:
+    return text.select(F.col("_metadata.file_path").alias("path"), "value", F.col("_metadata.file_modification_time").alias("modified_at"))

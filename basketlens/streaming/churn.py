@@ -14,13 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from basketlens.operators.churn import with_churn_probability
 from basketlens.operators.rfm import DEFAULT_AS_OF, merge_states, rfm_from_state
 from basketlens.plans.churn import publish_at_risk
+from basketlens.plans.snapshot import RfmSnapshot
 from basketlens.streaming.common import batch_write_time, write_keyed_batch
 from basketlens.streaming.segments import running_state
 
 
 def start_churn_scoring(
     records: DataFrame,
-    history: DataFrame,
+    history: RfmSnapshot,
     model,
     table: str,
     checkpoint: str,
@@ -32,9 +33,9 @@ def start_churn_scoring(
 ) -> StreamingQuery:
     """Keep the churn risk of every customer with live sales current in a keyed table.
 
-    ``history`` is the state of :func:`basketlens.operators.rfm.rfm_state` over
-    stored sales that the topic does not hold; customers without any are scored
-    on their live sales.  Without ``as_of``, recency counts to the current time.
+    ``history`` holds the state of stored sales that the topic does not hold; a
+    micro-batch reads only the parts of it with customers of the batch.  Those
+    without history are scored on their live sales.  Without ``as_of``, recency counts to the current time.
     Customers with a probability of ``at_risk`` or more go to the churn index of
     the day when ``index_sink`` is given.
     """
@@ -43,8 +44,7 @@ def start_churn_scoring(
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            known = history.join(batch.select("customer_id"), "customer_id", "left_semi")
-            profiles = rfm_from_state(merge_states(batch.unionByName(known)), as_of or F.current_timestamp())
+            profiles = rfm_from_state(merge_states(batch.unionByName(history.state(batch))), as_of or F.current_timestamp())
             scored = with_churn_probability(model, profiles).withColumn("at_risk", F.col("probability") >= at_risk).persist()
             try:
                 write_keyed_batch(scored, table, ["customer_id"], batch_id)
