@@ -6,10 +6,10 @@ shop's defaults, reads the stored tables it needs and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from basketlens.functions.columns import double_text, integer_text, iso_millis_text
+from basketlens.functions.columns import double_text, integer_text, iso_millis_text, line_value_exact, line_value_large, total_value
 from basketlens.operators import rfm as rfm_ops
 from basketlens.operators.features import fit_scaler, hashed_features
 from basketlens.operators.percentiles import exact_percentiles
@@ -159,3 +159,15 @@ def rfm_hashed_features(spark: SparkSession, tables_dir: str, as_of: str = AS_OF
     """The legacy hashed feature vector of each kept customer."""
     _, kept = trimmed_profiles(spark, tables_dir, as_of)
     return hashed_features(kept)
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the customers who first bought in a month, how many buy in each later month, and for how much."""
+    month = F.trunc("ts", "month").alias("month")
+    value = (F.col("quantity"), F.col("unit_price"))
+    active = _sales(spark, tables_dir).groupBy("customer_id", month).agg(F.sum(line_value_exact(*value)).alias("exact"), F.sum(line_value_large(*value)).alias("large"))
+    active = active.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    months = active.groupBy("cohort", "month").agg(F.count("*").alias("customers"), total_value(F.sum("exact"), F.sum("large")).alias("revenue"))
+    members = F.first("customers").over(Window.partitionBy("cohort").orderBy("month"))
+    later = F.months_between("month", "cohort").cast("int")
+    return months.select("cohort", later.alias("months_later"), "customers", (F.col("customers") / members).alias("retention"), "revenue")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlens.functions.columns import timestamp_lit
 from basketlens.jobs.landing import ingest_csv_transactions
 from basketlens.operators import rfm as rfm_ops
+from basketlens.plans.dashboard import SalesDashboard
 from basketlens.plans.loading import load_transactions, read_transactions
 from basketlens.plans.profile_update import ProfileStore
 from basketlens.plans.snapshot import RfmSnapshot
@@ -55,6 +56,17 @@ def update_customer_profiles(spark: SparkSession, tables_dir: str, root: str | N
     return store.update(lines, model, as_of, index_sink={"transport": "file", "path": run_dir(spark, "segment-index")})
 
 
+def sales_dashboard(spark: SparkSession, tables_dir: str, root: str | None = None, last_run: str = SNAPSHOT_CUTOFF) -> DataFrame:
+    """Sales figures of every day, month and year, kept up to date in two runs: sales received before ``last_run``, then the others."""
+    sales = read_purchases(spark, tables_dir, extra=["received_at"])
+    before = F.col("received_at") < timestamp_lit(last_run)
+    board = SalesDashboard(spark, root or run_dir(spark, "sales-dashboard"))
+    index = {"transport": "file", "path": run_dir(spark, "dashboard-index")}
+    board.add(sales.where(before), f"before {last_run}", index)
+    board.add(sales.where(~before), f"from {last_run}", index)
+    return board.figures()
+
+
 def _scored_live_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     from basketlens.operators.factors import score_pairs
 

@@ -26,6 +26,7 @@ from basketlens.streaming import churn as churn_stream
 from basketlens.streaming import segments as seg_stream
 from basketlens.streaming import topic as topic_stream
 from basketlens.streaming.common import read_batches, read_keyed
+from basketlens.streaming.offsets import SeenOffsets, start_topic_audit, topic_audit
 from basketlens.jobs.segments import saved_segment_model
 
 AS_OF = rfm_ops.DEFAULT_AS_OF
@@ -45,8 +46,10 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_topic_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded, de-duplicated sales of the topic stream."""
+    ensure_utc(spark)
     out, rejects, ck = run_dir(spark, "topic-sales"), run_dir(spark, "topic-rejects"), run_dir(spark, "topic-ck")
-    topic_stream.start_topic_transactions(_records(spark, tables_dir), out, ck, rejects).awaitTermination()
+    records = topic_stream.read_captured(spark, topic_capture_path(tables_dir), repeats=True)
+    topic_stream.start_topic_transactions(records, out, ck, rejects, seen=SeenOffsets(spark, run_dir(spark, "topic-seen"))).awaitTermination()
     return read_batches(spark, out).drop("batch_id")
 
 
@@ -164,3 +167,11 @@ def stream_segment_changes(spark: SparkSession, tables_dir: str, first: str = "2
     aging.start_segment_changes(records, history, model, root, run_dir(spark, "changes-ck"), first, until, index, write_time=AS_OF).awaitTermination()
     rejects.awaitTermination()
     return aging.read_changes(aging.changes_table(spark, root))
+
+
+def stream_topic_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good, rejected, repeated and missing records of the topic, by partition and day."""
+    ensure_utc(spark)
+    records, root = topic_stream.read_captured(spark, topic_capture_path(tables_dir), repeats=True), run_dir(spark, "topic-audit")
+    start_topic_audit(records, root, run_dir(spark, "topic-audit-ck")).awaitTermination()
+    return topic_audit(spark, root)

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MAX_BUCKETS = 256
@@ -158,3 +158,22 @@ def approx_percentiles(
         F.element_at(F.array(*[F.lit(float(p)) for p in ps]), F.col("i") + 1).alias("p"),
         "value",
     )
+
+
+#: Accuracy of stored sketches: percentiles are off by about 0.3% of the ranks.
+SKETCH_SIZE = 1024
+
+
+def value_sketch(value: Column) -> Column:
+    """Aggregate: a sketch of the values that can be stored and merged with others."""
+    return F.kll_sketch_agg_double(value.cast("double"), SKETCH_SIZE)
+
+
+def merge_sketches(sketch: str) -> Column:
+    """Aggregate: the sketch of all values of several sketches."""
+    return F.kll_merge_agg_double(sketch, SKETCH_SIZE)
+
+
+def sketch_percentiles(sketch: Column, ps: list[float]) -> Column:
+    """Array of percentiles of a sketch's values."""
+    return F.kll_sketch_get_quantile_double(sketch, F.array(*(F.lit(p / 100.0) for p in ps)))

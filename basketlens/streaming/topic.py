@@ -5,7 +5,9 @@ captured records with the same columns (:func:`read_captured`).  A topic
 position counts once.  Kafka hands out each position once and the query's
 checkpoint holds the next one, so nothing else is remembered.  Captures may
 repeat a position; their reader therefore de-duplicates on (topic, partition,
-offset) in the query's state, which grows with the capture.
+offset) in the query's state, which grows with the capture.  A stream that
+remembers intervals of offsets instead (:mod:`basketlens.streaming.offsets`)
+needs memory only for gaps.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.sources.topic import DECODED_COLUMNS, TOPIC_KEY, parse_topic_values
 from basketlens.streaming.common import ANY_AGE, write_batch
+from basketlens.streaming.offsets import SeenOffsets
 
 RECORD_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
@@ -37,12 +40,15 @@ def read_kafka(spark: SparkSession, bootstrap_servers: str, topic: str = "transa
     return reader.load().select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
 
 
-def read_captured(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Captured topic records stored as Parquet files, read as a stream; each topic position comes once."""
+def read_captured(spark: SparkSession, path: str, max_files_per_trigger: int | None = None, repeats: bool = False) -> DataFrame:
+    """Captured topic records stored as Parquet files, read as a stream.
+
+    Each topic position comes once, or with ``repeats`` as often as it was captured.
+    """
     reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path).dropDuplicates(TOPIC_KEY)
+    return reader.parquet(path) if repeats else reader.parquet(path).dropDuplicates(TOPIC_KEY)
 
 
 def valid_transactions(records: DataFrame) -> DataFrame:
@@ -56,16 +62,22 @@ def start_topic_transactions(
     checkpoint: str,
     rejects: str | None = None,
     trigger: dict | None = None,
+    seen: SeenOffsets | None = None,
 ) -> StreamingQuery:
-    """Decode the topic into a table of sales; undecodable records go to ``rejects``."""
+    """Decode the topic into a table of sales; undecodable records go to ``rejects``.
+
+    ``records`` may repeat positions if ``seen`` remembers them from batch to batch.
+    """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        batch = (seen.fresh(batch) if seen else batch).persist()
         try:
             write_batch(batch.where("valid").select(*DECODED_COLUMNS), output, batch_id)
             if rejects:
                 bad = batch.where(~F.col("valid")).select(*TOPIC_KEY, "produced_at", "line", "reason")
                 write_batch(bad, rejects, batch_id)
+            if seen:  # last, so that a batch cut off before finds the same positions new again
+                seen.add(batch, f"batch {batch_id}")
         finally:
             batch.unpersist()
 

@@ -28,6 +28,8 @@ def _norm(v):
         t = pd.Timestamp(v)
         t = t.tz_convert("UTC").tz_localize(None) if t.tzinfo is not None else t
         return t.isoformat()
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, bool):
