@@ -20,6 +20,7 @@ from basketlens.sources.formats import (
     whole_object,
     columns_by_format,
     enforce,
+    json_fields,
     parse_csv_transactions,
     parse_json_transactions,
     parse_lines,
@@ -110,7 +111,8 @@ def ingest_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = tagged.where(F.col("task").isNotNull())
     fmt = F.when(F.col("task") == "Recommendations", F.when(F.col("phase") == "Training", "ratings").otherwise("csv"))
     tagged = tagged.withColumn("fmt", fmt.otherwise("json"))
-    cols = columns_by_format(F.col("fmt"), F.col("value"))
+    tagged = tagged.withColumn("parsed", json_fields(F.when(F.col("fmt") == "json", F.col("value"))))
+    cols = columns_by_format(F.col("fmt"), F.col("value"), F.col("parsed"))
     parsed = tagged.select(
         "task", "phase", "path", "modified_at", cols["valid"].alias("valid"), cols["ts"].alias("ts")
     )

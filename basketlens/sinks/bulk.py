@@ -188,16 +188,23 @@ class _HttpTransport:
         return None
 
 
+def file_system(uri: str):
+    """(Arrow file system, path) of a URI as Spark writes it; ``s3a`` and ``s3n`` are Hadoop's names for ``s3``."""
+    from pyarrow import fs
+
+    if uri.startswith("file:"):
+        uri = "/" + uri[len("file:"):].lstrip("/")
+    if uri.startswith("/"):
+        return fs.LocalFileSystem(), uri
+    scheme, rest = uri.split("://", 1)
+    return fs.FileSystem.from_uri(f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}")
+
+
 class _FileTransport:
     """Writes requests as JSON lines to one hidden file, published on close."""
 
     def __init__(self, s: BulkSettings, partition: int):
-        from pyarrow import fs
-
-        folder = s.path.rstrip("/")
-        if folder.startswith("file:"):
-            folder = "/" + folder[len("file:"):].lstrip("/")
-        self.fs, folder = (fs.LocalFileSystem(), folder) if folder.startswith("/") else fs.FileSystem.from_uri(folder)
+        self.fs, folder = file_system(s.path.rstrip("/"))
         self.fs.create_dir(folder, recursive=True)
         name = f"part-{partition:05d}-{uuid.uuid4().hex}.json"
         self.final, self.temp = f"{folder}/{name}", f"{folder}/.{name}.inprogress"

@@ -64,15 +64,21 @@ def whole_object(text: Column, schema: T.StructType) -> Column:
     return F.when(alone, F.get(found, F.lit(0)))
 
 
-def json_columns(text: Column, truncate_price: bool = False) -> dict[str, Column]:
+def json_fields(text: Column) -> Column:
+    """The typed fields of a JSON transaction line as one value, null if it is no JSON object."""
+    return whole_object(text, _JSON_SCHEMA)
+
+
+def json_columns(text: Column, truncate_price: bool = False, parsed: Column | None = None) -> dict[str, Column]:
     """Typed fields and fault reason of a JSON transaction line.
 
     Integers must be JSON integers (no fraction, exponent or quotes), the
     price a JSON number (an integer is fine; NaN and infinities are not),
     the date a string in basic ISO-8601 with fraction and offset.
-    ``truncate_price`` drops the cents, as the legacy reader did.
+    ``truncate_price`` drops the cents, as the legacy reader did.  ``parsed``
+    holds :func:`json_fields` of the text if a column has them already.
     """
-    parsed = whole_object(text, _JSON_SCHEMA)
+    parsed = json_fields(text) if parsed is None else parsed
     keys = F.json_object_keys(text)
     ts = parse_basic_iso(parsed["date"])
     price = parsed["unitPrice"]
@@ -204,20 +210,14 @@ def parse_rating_lines(df: DataFrame, value: str = "value") -> DataFrame:
     return _with_fields(df, rating_columns(F.col(value)), keep_price=False)
 
 
-def columns_for(line_format: str, text: Column) -> dict[str, Column]:
-    if line_format == "json":
-        return json_columns(text)
-    if line_format == "csv":
-        return csv_columns(text)
-    if line_format == "ratings":
-        return rating_columns(text)
-    raise ValueError(f"unknown line format {line_format!r}")
-
+def columns_by_format(line_format: Column, text: Column, parsed: Column) -> dict[str, Column]:
+    """Fields of a line whose format is given per row; only the matching parser runs.
 
-def columns_by_format(line_format: Column, text: Column) -> dict[str, Column]:
-    """Fields of a line whose format is given per row; only the matching parser runs."""
+    ``parsed`` is a column with :func:`json_fields` of the JSON lines: inside the
+    choice between formats Spark would parse the object again for every field.
+    """
     out: dict[str, Column] = {}
-    per = {f: columns_for(f, text) for f in ("json", "csv", "ratings")}
+    per = {"json": json_columns(text, parsed=parsed), "csv": csv_columns(text), "ratings": rating_columns(text)}
     for name in ("customer_id", "sku", "quantity", "ts", "unit_price", "reason", "valid"):
         expr = F.lit(None)
         for f, cols in per.items():

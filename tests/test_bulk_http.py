@@ -59,3 +59,20 @@ def test_indexes_are_refreshed_once_after_all_tasks(server):
     answers += [{}, {}]
     bulk._refresh(transport.s, [bulk.BulkCommit(1, 1, {"a"}), None, bulk.BulkCommit(1, 1, {"a", "b"})])
     assert [url for url, _ in seen] == ["http://search/a/_refresh", "http://search/b/_refresh"]
+
+
+def test_hadoop_names_of_object_stores(monkeypatch):
+    from pyarrow import fs
+
+    from basketlens.sinks.bulk import file_system
+
+    asked = []
+
+    class FileSystem:
+        from_uri = staticmethod(lambda uri: asked.append(uri))
+
+    monkeypatch.setattr(fs, "FileSystem", FileSystem)
+    for uri in ("s3a://bucket/a b", "s3n://bucket/x", "hdfs://name:9000/x"):
+        file_system(uri)
+    assert asked == ["s3://bucket/a b", "s3://bucket/x", "hdfs://name:9000/x"]
+    assert [file_system(uri)[1] for uri in ("/x/y", "file:/x/y", "file:///x/y")] == ["/x/y"] * 3
