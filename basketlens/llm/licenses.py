@@ -33,6 +33,23 @@ _CONDITIONS = (
     ("cc-by-nc-nd", tuple(f"{a} {b}" for a in _NC for b in _ND)),
 )
 
+#: Names that stand in "SPDX-License-Identifier" lines, without their versions.
+_IDENTIFIERS = (
+    ("MIT", "mit"),
+    ("Apache", "apache-2"),
+    ("BSD", "bsd"),
+    ("GPL", "gpl"),
+    ("LGPL", "lgpl"),
+    ("AGPL", "agpl"),
+    ("MPL", "mpl-2"),
+    ("ISC", "isc"),
+    ("CC0", "cc0"),
+    ("Unlicense", "unlicense"),
+    ("BSL", "boost"),
+    ("EPL", "eclipse"),
+    ("OFL", "open-font"),
+)
+
 #: Usual notices: (label, text, phrases that must stand in it).
 NOTICES = (
     (
@@ -92,7 +109,12 @@ NOTICES = (
         for label, spellings in _CONDITIONS
         for x in spellings
     ),
-    ("cc-by-nc", "Licensed under CC BY-NC 4.0", ("cc by nc",)),
+    *(("cc-by", f"CC BY {version}", (f"cc by {version[0]}",)) for version in ("4.0", "3.0", "2.5", "2.0")),
+    *((f"cc-by-{x}", f"CC BY {x} 4.0", (f"cc by {x.replace('-', ' ')}",)) for x in ("nc", "sa", "nd", "nc-sa", "nc-nd")),
+    *((label, f"SPDX-License-Identifier: {name}", (f"spdx license identifier {name.lower()}",)) for name, label in _IDENTIFIERS),
+    ("boost", "Distributed under the Boost Software License, Version 1.0", ("boost software license",)),
+    ("eclipse", "made available under the terms of the Eclipse Public License", ("eclipse public license",)),
+    ("open-font", "This Font Software is licensed under the SIL Open Font License, Version 1.1", ("sil open font license",)),
 )
 #: Words of each notice that are looked up, the rarest first, and how many of them must stand as in the notice.
 LOOKED_UP, AGREEING = 8, 3

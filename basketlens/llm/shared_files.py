@@ -11,23 +11,19 @@ import uuid
 import numpy as np
 from pyarrow import fs
 
-
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith("file:"):
-        uri = "/" + uri[len("file:") :].lstrip("/")
-    return (fs.LocalFileSystem(), uri) if uri.startswith("/") else fs.FileSystem.from_uri(uri)
+from basketlens.sinks.bulk import file_system
 
 
 def write_stream(folder: str, suffix: str):
     """(path, binary stream) of a new file.  A task that runs again writes another file, so no reader sees half of one."""
-    system, path = _open(folder)
+    system, path = file_system(folder)
     system.create_dir(path, recursive=True)
     name = f"{uuid.uuid4().hex}{suffix}"
     return f"{folder}/{name}", system.open_output_stream(f"{path}/{name}")
 
 
 def read_stream(uri: str):
-    system, path = _open(uri)
+    system, path = file_system(uri)
     return system.open_input_stream(path)
 
 
@@ -44,7 +40,7 @@ _copies: dict[str, str] = {}
 
 def _local(uri: str) -> str:
     """A path that can be mapped: the file's own in a mounted folder, else a copy that this process deletes when it ends."""
-    system, path = _open(uri)
+    system, path = file_system(uri)
     if isinstance(system, fs.LocalFileSystem):
         return path
     if uri not in _copies:

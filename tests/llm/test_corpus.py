@@ -255,6 +255,26 @@ def test_every_fourth_word_replaced_and_short_items():
     assert sorted(index.search(*WordHasher()(texts))) == [(0, 0, 45, 0, 58), (1, 1, 3, 1, 3), (1, 2, 1, 4, 4)]
 
 
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        ("Licensed under CC BY 4.0.", "cc-by"),
+        ("see CC BY-SA 4.0", "cc-by-sa"),
+        ("CC BY-NC-SA 4.0", "cc-by-nc,cc-by-nc-sa"),
+        ("# SPDX-License-Identifier: MIT", "mit"),
+        ("// SPDX-License-Identifier: GPL-2.0-only", "gpl"),
+        ("Distributed under the Boost Software License, Version 1.0. (See file)", "boost"),
+        ("under the terms of the Eclipse Public License v. 2.0", "eclipse"),
+        ("licensed under the SIL Open Font License, Version 1.1.", "open-font"),
+        ("stand by 4 of us, by no license", ""),
+    ],
+)
+def test_short_notices(text, labels):
+    index, words = licenses.NoticeIndex({}, 100), WordHasher(licenses.NOT_ALPHANUMERIC).words(text)
+    found = set(index.notices_in(words, index.lookup(words))) | {label for *_, label in index.base(words)}
+    assert ",".join(sorted(found)) == labels
+
+
 def test_licenses(spark, docs, none):
     texts = ["Under the MIT-License. under the mit license", "Redistribution and use in source and binary forms, with or without modification, are permitted", "mit license apache", None]
     found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("id").collect()
