@@ -9,8 +9,10 @@
 3. Each list compares its members with one centre, the member whose values are
    the most common.  The union of two sketches estimates the similarity, and
    pairs that come near the threshold are verified on the full sets.
-4. Lists whose members are not all connected by then are settled by the full
-   sets: the same rule on all shingles, with the exact bounds that follow from
+4. Lists whose members are not all connected by then are compared with further
+   centres, a few times.  Edited copies of one text that the first centre does
+   not resemble enough thus find their group without being compared in pairs.
+5. What is still apart is settled by the full sets: the same rule on all shingles, with the exact bounds that follow from
    set sizes and from the shingles nobody else has, leaves few pairs to verify.
 
 A group of copies is thus never expanded into all its pairs.
@@ -34,6 +36,8 @@ from basketlens.session import materialize
 BROADCAST_IDS = 1_000_000
 #: Values that each entry of an inverted list carries along to recognise repeated pairs.
 HEAD = 32
+#: Further centres that a list is compared with while its members are apart.
+TURNS = 3
 #: Share of a full sketch that similar documents have in common, over five standard deviations below the threshold.
 SKETCH_MARGIN = 0.25
 
@@ -84,8 +88,9 @@ def _rarest(values: DataFrame, needed: Column) -> DataFrame:
     ``values`` has (node, n, size, value), one row per value; ``needed`` is the
     number of values that a similar node shares at least.  Also returns
     ``shared``, the number of the node's values that any other node has,
-    ``weight``, how often all nodes have them, and ``head``, the values of its
-    first entries, in an order that is the same for all nodes.
+    ``weight``, how often all nodes have them, ``place``, how many of its values
+    come before the entry's, and ``head``, the values of its first entries, in an
+    order that is the same for all nodes.
     """
     common = values.groupBy("value").agg(F.count("*").alias("df")).filter("df > 1")
     lists = values.join(common, "value").groupBy("node", "n", "size").agg(
@@ -94,7 +99,7 @@ def _rarest(values: DataFrame, needed: Column) -> DataFrame:
     lists = lists.withColumn("shared", F.size("found")).withColumn("keep", F.col("shared") - needed + 1).filter("keep > 0")
     kept = F.slice("found", 1, F.col("keep").cast("int")).getField("value").alias("kept")
     lists = lists.select("node", "n", "shared", "weight", kept)
-    return lists.select("node", "n", "shared", "weight", F.slice("kept", 1, HEAD).alias("head"), F.explode("kept").alias("value"))
+    return lists.select("node", "n", "shared", "weight", F.slice("kept", 1, HEAD).alias("head"), F.posexplode("kept").alias("place", "value"))
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, n: int, threshold: float) -> DataFrame:
@@ -138,7 +143,7 @@ def near_duplicates(
     # A similar text has up to n / threshold shingles; if that is more than k, its sketch may lack some of the common ones.
     share = F.when(F.col("n") > threshold * k, threshold - SKETCH_MARGIN).otherwise(threshold)
     index = _rarest(nodes.select("node", "n", "size", F.explode("sketch").alias("value")), F.ceil(share * F.col("size") - 1e-9))
-    index = materialize(index.drop("head"))
+    index = materialize(index.drop("head", "place"))
     lists = index.groupBy("value").agg(F.max(F.struct("weight", (-F.col("node")).alias("last"))).alias("top"), F.countDistinct("node").alias("members"))
     lists = lists.filter("members > 1").select("value", (-F.col("top.last")).alias("a"))
     met = materialize(index.join(lists, "value").select("value", "a", F.col("node").alias("b")))
@@ -146,14 +151,26 @@ def near_duplicates(
     texts = materialize(_only(docs.withColumnRenamed("id", "node"), "node", members).dropDuplicates(["node"]))
 
     sketch = _only(nodes.select("node", "sketch"), "node", members).dropDuplicates(["node"])
-    pairs = met.filter("a <> b").select("a", "b").distinct()
-    near = pairs.join(sketch.toDF("b", "y"), "b").join(sketch.toDF("a", "x"), "a")
-    union = F.slice(F.sort_array(F.array_union("x", "y")), 1, k)
-    near = near.withColumn("union", union).filter(
-        F.size(F.array_intersect(F.array_intersect("union", "x"), "y")) >= (threshold - SKETCH_MARGIN) * F.size("union")
-    )
-    links = materialize(_verified(near.select("a", "b"), texts, shingle, threshold))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        near = pairs.join(sketch.toDF("b", "y"), "b").join(sketch.toDF("a", "x"), "a")
+        union = F.slice(F.sort_array(F.array_union("x", "y")), 1, k)
+        near = near.withColumn("union", union).filter(
+            F.size(F.array_intersect(F.array_intersect("union", "x"), "y")) >= (threshold - SKETCH_MARGIN) * F.size("union")
+        )
+        return materialize(_verified(near.select("a", "b"), texts, shingle, threshold))
+
+    links = linked(met.filter("a <> b").select("a", "b").distinct())
     labels = materialize(connected_components(links))
+    for turn in range(TURNS):
+        apart = _apart(met, labels)
+        centres = apart.groupBy("value").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "b"), F.col("b").alias("a"), F.col("label").alias("own"))).alias("c"))
+        pairs = apart.join(centres.select("value", "c.a", "c.own"), "value").filter("label <> own").select("a", "b")
+        found = linked(pairs.distinct())
+        if found.isEmpty():
+            break
+        links = links.union(found)
+        labels = materialize(connected_components(found.union(labels.filter("node <> label"))))
 
     links = links.union(_settled(met, labels, texts, shingle, threshold))
     labels = connected_components(links.union(labels.filter("node <> label")))
@@ -161,12 +178,16 @@ def near_duplicates(
     return sketches.join(final, key, "left").select("id", "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
 
+def _apart(met: DataFrame, labels: DataFrame) -> DataFrame:
+    """(value, b, label) of all entries of lists whose members are not all connected."""
+    known = met.join(labels.toDF("b", "label"), "b", "left").select("value", "b", F.coalesce("label", "b").alias("label"))
+    open_lists = known.groupBy("value").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x <> y").select("value")
+    return materialize(known.join(open_lists, "value", "left_semi"))
+
+
 def _settled(met: DataFrame, labels: DataFrame, texts: DataFrame, shingle: int, threshold: float) -> DataFrame:
     """Links between members of one list that the comparisons with its centre have not connected."""
-    label = labels.toDF("b", "label")
-    known = met.join(label, "b", "left").withColumn("label", F.coalesce("label", "b"))
-    open_lists = known.groupBy("value").agg(F.min("label").alias("x"), F.max("label").alias("y")).filter("x <> y").select("value")
-    left = materialize(known.join(open_lists, "value", "left_semi").select(F.col("b").alias("node"), "label").distinct())
+    left = materialize(_apart(met, labels).select(F.col("b").alias("node"), "label").distinct())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
@@ -178,9 +199,10 @@ def _settled(met: DataFrame, labels: DataFrame, texts: DataFrame, shingle: int,
 
     values = _only(texts, "node", left.select("node")).mapInArrow(run, "node long, n long, value long")
     index = _rarest(values.withColumn("size", F.col("n")), F.ceil(threshold * F.col("n") - 1e-9))
-    index = materialize(index.join(left, "node").select("value", "head", "node", "n", "shared", "label"))
+    index = materialize(index.join(left, "node").select("value", "place", "head", "node", "n", "shared", "label"))
     a, b = index.alias("a"), index.alias("b")
-    most = F.least("a.shared", "b.shared")
+    # By the first value that a pair shares, it can have no more in common than what follows in both orders.
+    most = F.least(F.col("a.shared") - F.col("a.place"), F.col("b.shared") - F.col("b.place"))
     possible = most >= threshold * (F.col("a.n") + F.col("b.n") - most) - 1e-9
     apart = (F.col("a.node") < F.col("b.node")) & (F.col("a.label") != F.col("b.label"))
     # A pair leaves by the first value that it shares; one that shares none of the heads may leave repeatedly.
