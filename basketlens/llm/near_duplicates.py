@@ -9,11 +9,10 @@
 3. Each list compares its members with one centre, the member whose values are
    the most common.  The union of two sketches estimates the similarity, and
    pairs that come near the threshold are verified on the full sets.
-4. Lists whose members are not all connected by then are compared with further
-   centres, a few times.  Edited copies of one text that the first centre does
-   not resemble enough thus find their group without being compared in pairs.
-5. What is still apart is settled by the full sets: the same rule on all shingles, with the exact bounds that follow from
-   set sizes and from the shingles nobody else has, leaves few pairs to verify.
+4. Lists whose members are not all connected by then are settled by the full
+   sets: the same rule on all shingles, with the exact bounds that follow from
+   set sizes, from the shingles nobody else has and from the place of the first
+   common one, leaves few pairs to verify.
 
 A group of copies is thus never expanded into all its pairs.
 """
@@ -36,8 +35,6 @@ from basketlens.session import materialize
 BROADCAST_IDS = 1_000_000
 #: Values that each entry of an inverted list carries along to recognise repeated pairs.
 HEAD = 32
-#: Further centres that a list is compared with while its members are apart.
-TURNS = 3
 #: Share of a full sketch that similar documents have in common, over five standard deviations below the threshold.
 SKETCH_MARGIN = 0.25
 
@@ -162,15 +159,6 @@ def near_duplicates(
 
     links = linked(met.filter("a <> b").select("a", "b").distinct())
     labels = materialize(connected_components(links))
-    for turn in range(TURNS):
-        apart = _apart(met, labels)
-        centres = apart.groupBy("value").agg(F.min(F.struct(F.xxhash64(F.lit(turn), "b"), F.col("b").alias("a"), F.col("label").alias("own"))).alias("c"))
-        pairs = apart.join(centres.select("value", "c.a", "c.own"), "value").filter("label <> own").select("a", "b")
-        found = linked(pairs.distinct())
-        if found.isEmpty():
-            break
-        links = links.union(found)
-        labels = materialize(connected_components(found.union(labels.filter("node <> label"))))
 
     links = links.union(_settled(met, labels, texts, shingle, threshold))
     labels = connected_components(links.union(labels.filter("node <> label")))
