@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.columns import timestamp_lit
 from basketlens.jobs.segments import audience_members
-from basketlens.operators import factors
+from basketlens.operators import co_purchases, factors
+from basketlens.operators.churn import DEFAULT_CUTOFF, churn_labels
 from basketlens.operators.factors import catalogue_coverage, holdout_metrics, score_pairs, top_n_products
+from basketlens.operators.rfm import DEFAULT_AS_OF
+from basketlens.plans import offers
+from basketlens.plans.churn import score_churn_risk
 from basketlens.plans.recommendation import campaign_messages
 from basketlens.session import ensure_utc, materialize, run_dir
 from basketlens.sources.tables import read_purchases, read_table
@@ -78,3 +82,24 @@ def email_campaign_messages(spark: SparkSession, tables_dir: str, n: int = 10, s
     known = cf.select("customer_id", F.col("features").cast("array<double>").alias("features"))
     sink = sink_options or {"transport": "file", "path": run_dir(spark, "campaign-messages")}
     return campaign_messages(audience_members(spark, tables_dir), known.union(_new_customers(spark, tables_dir)), pf, sink, n)
+
+
+def also_bought(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` products that a product's buyers most typically also buy, straight from the sales."""
+    return co_purchases.also_bought(read_purchases(spark, tables_dir).filter("quantity > 0"), n)
+
+
+def churn_offers(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF, previous: str = "2020-12-01 00:00:00",
+                 model_location: str | None = None, sink_options: dict | None = None) -> DataFrame:
+    """One offer per customer who came to be at risk of leaving since the ``previous`` run.
+
+    The churn model is the one saved at ``model_location``; without a location,
+    one is trained first.
+    """
+    sales = read_purchases(spark, tables_dir)
+    where = model_location or run_dir(spark, "churn-model")
+    labels = None if model_location else churn_labels(sales, DEFAULT_CUTOFF)
+    before = score_churn_risk(spark, sales, where, previous, labels, retrain=not model_location)
+    customers = offers.newly_at_risk(score_churn_risk(spark, sales, where, as_of), before)
+    sink = sink_options or {"transport": "file", "path": run_dir(spark, "churn-offers")}
+    return offers.churn_offers(customers, sales, *_factors(spark, tables_dir), sink, as_of)

@@ -20,8 +20,8 @@ from basketlens.plans.churn import churn_prediction, load_churn_model
 from basketlens.plans.segmentation import fit_hashed_segments, load_hashed_segments, refresh_segments, save_centers
 from basketlens.plans.snapshot import RfmSnapshot
 from basketlens.session import ensure_utc, materialize, run_dir
-from basketlens.sources.tables import read_purchases
-from basketlens.streaming import aging, retrained
+from basketlens.sources.tables import read_purchases, read_table
+from basketlens.streaming import aging, recommendations, retrained
 from basketlens.streaming import churn as churn_stream
 from basketlens.streaming import segments as seg_stream
 from basketlens.streaming import topic as topic_stream
@@ -175,3 +175,16 @@ def stream_topic_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     records, root = topic_stream.read_captured(spark, topic_capture_path(tables_dir), repeats=True), run_dir(spark, "topic-audit")
     start_topic_audit(records, root, run_dir(spark, "topic-audit-ck")).awaitTermination()
     return topic_audit(spark, root)
+
+
+def stream_recommendations(spark: SparkSession, tables_dir: str, live_since: str = LIVE_SINCE, n: int = 10) -> DataFrame:
+    """The ``n`` best products of every customer of the topic stream, renewed with each purchase."""
+    records = _records(spark, tables_dir)
+    rejects = seg_stream.start_topic_rejects(records, run_dir(spark, "products-rejects"), run_dir(spark, "products-rejects-ck"))
+    bought = recommendations.BoughtProducts(spark, run_dir(spark, "bought-products"))
+    bought.add(_received_before(spark, tables_dir, live_since), "history")
+    table, index = run_dir(spark, "live-products"), {"transport": "file", "path": run_dir(spark, "products-index")}
+    products = read_table(spark, tables_dir, "product_factors")
+    recommendations.start_recommendations(records, bought, products, table, run_dir(spark, "products-ck"), n, index, write_time=AS_OF).awaitTermination()
+    rejects.awaitTermination()
+    return recommendations.read_recommendations(spark, table)
