@@ -10,6 +10,7 @@ from basketlens.plans.offers import newly_at_risk
 from basketlens.session import run_dir
 from basketlens.sinks.bulk import read_file_index
 from basketlens.sources.tables import read_purchases, read_table
+from basketlens.streaming.recommendations import BoughtProducts
 
 
 def _also_bought(sales, n):
@@ -68,3 +69,12 @@ def test_live_products_equal_one_pass_over_all_sales(spark, sf0001):
     assert found.keys() == want.keys()
     assert np.allclose([found[k][1] for k in want], [want[k][1] for k in want])
     assert np.mean([found[k][0] == want[k][0] for k in want]) > 0.999
+
+
+def test_a_replayed_batch_counts_no_sale_twice(spark):
+    bought = BoughtProducts(spark, run_dir(spark, "bought-test"), parts=4)
+    sales = spark.createDataFrame([(1, 7, 2), (1, 7, 1), (2, 7, 5), (1, 8, -1)], "customer_id bigint, sku bigint, quantity int")
+    assert bought.add(sales, "batch 0") and not bought.add(sales, "batch 0")
+    assert bought.add(sales.filter("sku = 7"), "batch 1")
+    found = bought.of(spark.createDataFrame([(1,)], "customer_id bigint")).collect()
+    assert sorted((r.customer_id, r.sku, r.quantity) for r in found) == [(1, 7, 6), (1, 8, -1)]
