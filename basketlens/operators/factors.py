@@ -12,7 +12,8 @@ summed in double in index order.
   blocks of at least ``BLOCK`` and at least a product block's size, so the
   product data shipped with each task is no larger than its customers and no
   task scores more than a fixed number of pairs.  A task scans its products in
-  chunks with a running top-N and emits N rows per customer.  No customer x
+  chunks with a running top-N, longest factors first, stops when no other
+  product can be among the best, and emits N rows per customer.  No customer x
   product pair is ever materialised as a row.
 * Similar products are the top-N of the catalogue against itself, on factors
   of length 1.
@@ -36,6 +37,8 @@ from basketlens.functions.columns import dot_double
 BLOCK = 4096
 #: Products per block, and customers where there are as many: a task scores about the square of it at most.
 PRODUCT_BLOCK = 50_000
+#: Products with the longest factors that every customer is scored with before others are passed over.
+FIRST_PRODUCTS = 1024
 
 
 def score_pairs(pairs: DataFrame, customer_factors: DataFrame, product_factors: DataFrame) -> DataFrame:
@@ -78,26 +81,37 @@ def _ranked(rows: np.ndarray, scores: np.ndarray, skus: np.ndarray, take: int) -
     return order[rank < take], rank[rank < take]
 
 
-def _best_products(cmat: np.ndarray, skus: np.ndarray, pmat: np.ndarray, take: int, chunk: int, left_out: tuple[np.ndarray, np.ndarray]):
+def _best_products(cmat: np.ndarray, skus: np.ndarray, pmat: np.ndarray, by_sku: np.ndarray, take: int, chunk: int, left_out: tuple[np.ndarray, np.ndarray]):
     """(customer row, rank from 0, sku, score) of each customer's ``take`` best products.
 
     ``left_out`` holds the (customer rows, product rows) that are not ranked.
-    A matrix product finds the entries that may be among the best; only those
-    are summed again in index order, as a dot product in SQL, and ranked.
+    Products come with the longest factors first; ``by_sku`` has their rows in
+    the order of their skus.  No score exceeds the product
+    of both lengths, so a customer is done once that is below their ``take``-th
+    best score.  A matrix product finds the entries that may be among the best;
+    only those are summed again in index order, as a dot product in SQL, and ranked.
     """
-    rows, best_s, best_k = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
-    lengths = np.sqrt((cmat**2).sum(axis=1))
+    rows, rank, best_s, best_k = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+    lengths, p_lengths = np.sqrt((cmat**2).sum(axis=1)), np.sqrt((pmat**2).sum(axis=1))
     lowest = np.finfo(np.float64).min  # above the -inf of those left out
     least = np.full(len(cmat), lowest)
-    for p0 in range(0, len(skus), chunk):
-        pm = pmat[p0 : p0 + chunk]
-        rough = cmat @ pm.T
-        here = (left_out[1] >= p0) & (left_out[1] < p0 + len(pm))
-        rough[left_out[0][here], left_out[1][here] - p0] = -np.inf
-        rounding = 1e-13 * cmat.shape[1] * lengths * np.sqrt((pm**2).sum(axis=1)).max()
+    some = cmat.any(axis=1)
+    p0, p1 = 0, min(chunk, FIRST_PRODUCTS)
+    while p0 < len(skus):
+        pm = pmat[p0:p1]
+        rounding = 1e-13 * cmat.shape[1] * lengths * p_lengths[p0]
+        open_rows = np.flatnonzero(some & (lengths * p_lengths[p0] + rounding >= least))
+        if not len(open_rows):
+            break
+        rough = cmat[open_rows] @ pm.T
+        place = np.full(len(cmat), -1)
+        place[open_rows] = np.arange(len(open_rows))
+        here = (left_out[1] >= p0) & (left_out[1] < p1) & (place[left_out[0]] >= 0)
+        rough[place[left_out[0][here]], left_out[1][here] - p0] = -np.inf
         if len(pm) > take and p0 == 0:
-            least = np.maximum(np.partition(rough, len(pm) - take, axis=1)[:, len(pm) - take], lowest)
-        r, c = np.nonzero(rough >= (least - rounding)[:, None])
+            least[open_rows] = np.maximum(np.partition(rough, len(pm) - take, axis=1)[:, len(pm) - take], lowest)
+        r, c = np.nonzero(rough >= (least - rounding)[open_rows, None])
+        r = open_rows[r]
         scores = np.zeros(len(r))
         for d in range(cmat.shape[1]):
             scores += cmat[r, d] * pm[c, d]
@@ -106,6 +120,13 @@ def _best_products(cmat: np.ndarray, skus: np.ndarray, pmat: np.ndarray, take: i
         rows, best_s, best_k = rows[keep], best_s[keep], best_k[keep]
         full = rank == take - 1
         least[rows[full]] = best_s[full]
+        p0, p1 = p1, p1 + chunk
+    for row in np.flatnonzero(~some):  # all scores are 0, so the smallest skus are the best
+        own = left_out[1][left_out[0] == row]
+        first = by_sku[: take + len(own)]
+        first = first[~np.isin(first, own)][:take]
+        rows, rank = np.append(rows, np.full(len(first), row)), np.append(rank, np.arange(len(first)))
+        best_s, best_k = np.append(best_s, np.zeros(len(first))), np.append(best_k, skus[first])
     return rows, rank, best_k, best_s
 
 
@@ -127,11 +148,14 @@ def _top_n_block(n: int, customer_chunk: int = 256, product_chunk: int = 8192):
                 bought = np.asarray(bought, dtype=np.int64)
                 column = np.minimum(np.searchsorted(skus, bought), len(skus) - 1)
                 known = skus[column] == bought
+                longest = np.argsort(-(pmat**2).sum(axis=1), kind="stable")
+                by_sku = np.argsort(longest)
+                skus, pmat, column = skus[longest], pmat[longest], by_sku[column]
                 row, column = np.repeat(np.arange(len(cids)), np.asarray(n_bought, dtype=np.int64))[known], column[known]
                 for c0 in range(0, len(cids), customer_chunk):
                     own = slice(*np.searchsorted(row, [c0, c0 + customer_chunk]))
                     left_out = row[own] - c0, column[own]
-                    rows, rank, best, scores = _best_products(cmat[c0 : c0 + customer_chunk], skus, pmat, min(n, len(skus)), product_chunk, left_out)
+                    rows, rank, best, scores = _best_products(cmat[c0 : c0 + customer_chunk], skus, pmat, by_sku, min(n, len(skus)), product_chunk, left_out)
                     yield pd.DataFrame(
                         {"customer_id": cids[c0 + rows], "rank": (rank + 1).astype(np.int32), "sku": best, "score": scores}
                     )

@@ -10,6 +10,8 @@ fit and the write succeeded.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,8 @@ from basketlens.sources.landing import DEFAULT_BUCKET, task_lines
 
 DEFAULT_WRITE_TIME = "2021-01-01 23:59:59"
 CAMPAIGN_INDEX = "idx-campaign-messages"
+#: Settings of the recommender tried at a time: one fit alone leaves cores idle between its many short steps.
+FITS_AT_ONCE = 3
 
 
 def interactions_from_lines(lines: DataFrame, on_error: str = "quarantine", rejects_path: str | None = None) -> DataFrame:
@@ -103,13 +107,16 @@ def tune_recommender(
     n_customers = customers.count()
     bought = materialize(train.select("customer_id", "sku").join(customers, "customer_id", "left_semi"))
 
+    def fit(setting: tuple[int, float]):
+        rank, reg = setting
+        model = fit_als(train, rank=rank, reg=reg, seed=seed)
+        factors = customer_factor_table(model).join(customers, "customer_id", "left_semi")
+        top = top_n_products(factors, product_factor_table(model), n, without=bought)
+        return rank, reg, model, top.join(wanted, ["customer_id", "sku"], "left_semi").count()
+
     rows, best = [], None
-    for rank in sorted(ranks):
-        for reg in sorted(regularizations):
-            model = fit_als(train, rank=rank, reg=reg, seed=seed)
-            factors = customer_factor_table(model).join(customers, "customer_id", "left_semi")
-            top = top_n_products(factors, product_factor_table(model), n, without=bought)
-            hits = top.join(wanted, ["customer_id", "sku"], "left_semi").count()
+    with ThreadPoolExecutor(max_workers=FITS_AT_ONCE) as pool:
+        for rank, reg, model, hits in pool.map(fit, [(k, g) for k in sorted(ranks) for g in sorted(regularizations)]):
             rows.append((rank, reg, n_customers, hits, hits / (n * n_customers) if n_customers else 0.0))
             if best is None or hits > best[0]:
                 best = (hits, len(rows) - 1, model)

@@ -1,9 +1,11 @@
 """Top products without past purchases, and the choice of the recommender's settings."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from basketlens.jobs import landing, training
+from basketlens.operators import factors
 from basketlens.operators.als import customer_factor_table, product_factor_table
 from basketlens.operators.factors import top_n_products
 from basketlens.plans.recommendation import load_factor_model
@@ -25,6 +27,28 @@ def test_past_purchases_are_left_out(spark, product_block):
     assert {(r.customer_id, r["rank"], r.sku, r.score) for r in found} == want and len(found) == len(want)
 
 
+def test_products_that_cannot_be_among_the_best_are_passed_over(monkeypatch):
+    rng = np.random.default_rng(5)
+    skus = rng.permutation(6000)
+    x = rng.normal(size=(30, 4)).astype(np.float32)
+    x[7] = 0  # all products tie at 0
+    y = (rng.normal(size=(6000, 4)) / (1 + skus[:, None] % 997) ** 2).astype(np.float32)
+    bought = [set(rng.choice(6000, 5 * c, replace=False).tolist()) | {0, 2} for c in range(30)]
+    chunks, ranked = [], factors._ranked
+    monkeypatch.setattr(factors, "_ranked", lambda *a: chunks.append(1) or ranked(*a))
+    blocks = pd.DataFrame({
+        "cids": [np.arange(30)], "cflat": [x.ravel()], "bought": [np.array([p for b in bought for p in b])],
+        "n_bought": [np.array([len(b) for b in bought])], "skus": [skus], "pflat": [y.ravel()],
+    })
+    found = pd.concat(factors._top_n_block(10, product_chunk=100)([blocks]))
+    scores = sum(x[:, d, None].astype(float) * y[:, d].astype(float) for d in range(4))
+    for c in range(30):
+        want = sorted((-scores[c, i], p) for i, p in enumerate(skus.tolist()) if p not in bought[c])[:10]
+        got = found[found.customer_id == c].sort_values("rank")
+        assert list(zip(-got.score, got.sku)) == want and list(got["rank"]) == list(range(1, 11))
+    assert len(chunks) < 30  # of 60
+
+
 def test_settings_are_chosen_by_held_out_purchases(spark, sf0001):
     where = run_dir(spark, "tuning")
     rows = training.tune_recommender(spark, sf0001, where).collect()
