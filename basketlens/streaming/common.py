@@ -121,9 +121,9 @@ def batch_write_time(spark: SparkSession, table: str, batch_id: int, fixed: str
 def run_batches(query: StreamingQuery, batches: int, timeout_s: float = 600.0) -> None:
     """Let a running query complete ``batches`` micro-batches, then stop it.
 
-    The stop waits briefly for a gap between triggers, so a batch in flight
-    usually finishes; one that is cut off is replayed on restart and its
-    partial output is never read (see :func:`write_batch`).
+    The stop does not wait for a gap between micro-batches, of which a busy
+    stream has none.  The next one may have begun: if it is cut off, a restart
+    replays it and its partial output is never read (see :func:`write_batch`).
     """
     deadline = time.time() + timeout_s
     done: set[int] = set()  # recentProgress forgets all but the last 100 reports
@@ -131,8 +131,5 @@ def run_batches(query: StreamingQuery, batches: int, timeout_s: float = 600.0) -
         done |= {p["batchId"] for p in query.recentProgress}
         if len(done) >= batches:
             break
-        time.sleep(0.2)
-    settle = time.time() + 10.0
-    while query.isActive and query.status.get("isTriggerActive") and time.time() < settle:
         time.sleep(0.05)
     query.stop()

@@ -86,6 +86,7 @@ def start_rating_scoring(
     """
     spark = lines.sparkSession
     factors_c, factors_p = customer_factors, product_factors
+    outputs = sum(map(bool, (predictions, scored_table, index_sink)))  # a single one needs no cache
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_csv_transactions(batch).persist()
@@ -93,7 +94,9 @@ def start_rating_scoring(
             if rejects:
                 write_batch(parsed.where(~F.col("valid")).select("path", "value", "reason"), rejects, batch_id)
             valid = parsed.where("valid").select("path", "value", "customer_id", "sku")
-            scored = _score_with_ids(valid, factors_c, factors_p).persist()
+            scored = _score_with_ids(valid, factors_c, factors_p)
+            if outputs > 1:
+                scored.persist()
             try:
                 if predictions:
                     out = scored.select(rating_line(F.col("customer_id"), F.col("sku"), F.col("rating")).alias("value"))
