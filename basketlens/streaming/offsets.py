stream_topic_transactions: read and parse each topic record once

Symptom: the topic stream read and parsed every record twice for one output.
Evidence: of 562,828 captured records, two stages read and parsed all of them, with 10 and 11 CPU seconds. The first only looked up which parts of the table of seen positions to open, and in a first micro-batch that table is still empty.
Fix: while no positions are remembered, repeats within the micro-batch are dropped and nothing else is looked up or sorted. Later micro-batches keep their parsed records on disk until both looks at them are done.
Effect: at 1 GB of input CPU 757 -> 624 s, shuffle 1.19 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.46 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 185 -> 151 MB; at 6 GB of input CPU 2530 -> 1821 s, shuffle 7.14 -> 3.83 GB, spill 0.00 -> 0.01 GB, read 20.86 -> 20.52 GB, longest task 40 -> 44 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 740 -> 628 s, shuffle 1.19 -> 0.64 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 3.46 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 185 -> 151 MB.

@@ -44,8 +44,14 @@ class SeenOffsets:
         self.table = KeyedTable(spark, root, "block", INTERVALS)
 
     def fresh(self, records: DataFrame) -> DataFrame:
-        """One row of each position that is new; ``records`` has :data:`TOPIC_KEY`."""
-        rows = records.dropDuplicates(TOPIC_KEY).withColumn("block", _block())
+        """One row of each position that is new; ``records`` has :data:`TOPIC_KEY`.
+
+        ``records`` are looked through twice once there are earlier positions.
+        """
+        rows = records.dropDuplicates(TOPIC_KEY)
+        if not self.table.written:
+            return rows
+        rows = rows.withColumn("block", _block())
         known = self.table.read_keys(rows).select("block", F.col("first").alias("offset"), F.col("last").alias("_last"))
         # Intervals sort before the positions that they hold.
         order = Window.partitionBy("block").orderBy("offset", F.col("_last").isNull())

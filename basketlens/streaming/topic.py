@@ -12,6 +12,7 @@ needs memory only for gaps.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -70,7 +71,10 @@ def start_topic_transactions(
     """
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = (seen.fresh(batch) if seen else batch).persist()
+        parsed = batch
+        if seen and seen.table.written:  # else its records would be read and parsed for every look at them
+            parsed.persist(StorageLevel.DISK_ONLY)
+        batch = (seen.fresh(parsed) if seen else parsed).persist()
         try:
             write_batch(batch.where("valid").select(*DECODED_COLUMNS), output, batch_id)
             if rejects:
@@ -80,6 +84,7 @@ def start_topic_transactions(
                 seen.add(batch, f"batch {batch_id}")
         finally:
             batch.unpersist()
+            parsed.unpersist()
 
     writer = parse_topic_values(records).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()

@@ -12,8 +12,9 @@ from basketlens.plans.dashboard import SalesDashboard
 from basketlens.session import run_dir
 from basketlens.sinks.bulk import read_file_index
 from basketlens.sources.tables import read_purchases
+from basketlens.streaming.common import read_batches
 from basketlens.streaming.offsets import SeenOffsets, start_topic_audit, topic_audit
-from basketlens.streaming.topic import read_captured
+from basketlens.streaming.topic import read_captured, start_topic_transactions
 
 STARTS = {"day": lambda d: d, "month": lambda d: d.replace(day=1), "year": lambda d: d.replace(month=1, day=1)}
 
@@ -101,3 +102,22 @@ def test_memory_of_positions_grows_with_gaps(spark, monkeypatch):
     # Gaps at 700, 1400, 2100 and 2800, and cuts at 1000 and 2000.
     assert seen.table.read().count() == 7
     assert seen.missing().agg(F.sum("missing")).first()[0] == 4
+
+
+def test_topic_sales_read_each_record_once(spark, sf0001):
+    table = spark.read.parquet(f"{sf0001}/topic_records.parquet").limit(900)
+    captured, out, bad, ck = (run_dir(spark, f"once-{name}") for name in ("captured", "sales", "rejects", "ck"))
+    table.coalesce(1).write.parquet(captured)
+    table.filter("offset % 2 = 0").coalesce(1).write.mode("append").parquet(captured)  # seen before, or for the first time
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("binary")
+    def counted(value):
+        read.add(1)
+        return value
+
+    records = read_captured(spark, captured, 1, repeats=True).withColumn("value", counted("value"))
+    start_topic_transactions(records, out, ck, bad, seen=SeenOffsets(spark, run_dir(spark, "once-seen"))).awaitTermination()
+    assert read.value == spark.read.parquet(captured).count()
+    positions = [(r.partition, r.offset) for part in (out, bad) for r in read_batches(spark, part).collect()]
+    assert sorted(positions) == sorted({(r.partition, r.offset) for r in table.collect()})
