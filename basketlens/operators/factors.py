@@ -81,10 +81,11 @@ def _ranked(rows: np.ndarray, scores: np.ndarray, skus: np.ndarray, take: int) -
     return order[rank < take], rank[rank < take]
 
 
-def _best_products(cmat: np.ndarray, skus: np.ndarray, pmat: np.ndarray, by_sku: np.ndarray, take: int, chunk: int, left_out: tuple[np.ndarray, np.ndarray]):
+def _best_products(cmat: np.ndarray, skus: np.ndarray, pmat: np.ndarray, by_sku: np.ndarray, take: int, chunk: int, left_out: tuple[np.ndarray, np.ndarray], least: np.ndarray):
     """(customer row, rank from 0, sku, score) of each customer's ``take`` best products.
 
-    ``left_out`` holds the (customer rows, product rows) that are not ranked.
+    ``left_out`` holds the (customer rows, product rows) that are not ranked, and
+    ``least`` a score for each customer below which no product is wanted.
     Products come with the longest factors first; ``by_sku`` has their rows in
     the order of their skus.  No score exceeds the product
     of both lengths, so a customer is done once that is below their ``take``-th
@@ -93,8 +94,6 @@ def _best_products(cmat: np.ndarray, skus: np.ndarray, pmat: np.ndarray, by_sku:
     """
     rows, rank, best_s, best_k = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
     lengths, p_lengths = np.sqrt((cmat**2).sum(axis=1)), np.sqrt((pmat**2).sum(axis=1))
-    lowest = np.finfo(np.float64).min  # above the -inf of those left out
-    least = np.full(len(cmat), lowest)
     some = cmat.any(axis=1)
     p0, p1 = 0, min(chunk, FIRST_PRODUCTS)
     while p0 < len(skus):
@@ -109,8 +108,9 @@ def _best_products(cmat: np.ndarray, skus: np.ndarray, pmat: np.ndarray, by_sku:
         here = (left_out[1] >= p0) & (left_out[1] < p1) & (place[left_out[0]] >= 0)
         rough[place[left_out[0][here]], left_out[1][here] - p0] = -np.inf
         if len(pm) > take and p0 == 0:
-            least[open_rows] = np.maximum(np.partition(rough, len(pm) - take, axis=1)[:, len(pm) - take], lowest)
-        r, c = np.nonzero(rough >= (least - rounding)[open_rows, None])
+            least[open_rows] = np.maximum(np.partition(rough, len(pm) - take, axis=1)[:, len(pm) - take], least[open_rows])
+        # In one dimension: np.nonzero on two takes longer than the matrix product.
+        r, c = np.divmod(np.flatnonzero(rough >= (least - rounding)[open_rows, None]), len(pm))
         r = open_rows[r]
         scores = np.zeros(len(r))
         for d in range(cmat.shape[1]):
@@ -130,10 +130,30 @@ def _best_products(cmat: np.ndarray, skus: np.ndarray, pmat: np.ndarray, by_sku:
     return rows, rank, best_k, best_s
 
 
-def _top_n_block(n: int, customer_chunk: int = 256, product_chunk: int = 8192):
+def _least_wanted(cmat: np.ndarray, bought: np.ndarray, n_bought: np.ndarray, n: int, leading: tuple[np.ndarray, np.ndarray] | None) -> np.ndarray:
+    """A score for each customer that their ``n`` best products reach, from some products of the whole catalogue.
+
+    ``leading`` has the skus in order and the factors of those products, and
+    ``bought`` the skus that are not ranked, ``n_bought`` for each customer.
+    """
+    lowest = np.finfo(np.float64).min  # above the -inf of those left out
+    if leading is None or len(leading[0]) < n:
+        return np.full(len(cmat), lowest)
+    skus, pmat = leading
+    scores = cmat @ pmat.T
+    first, end = np.searchsorted(skus, bought), np.searchsorted(skus, bought, "right")
+    for row, a, b in zip(*(x[end > first] for x in (np.repeat(np.arange(len(cmat)), n_bought), first, end))):
+        scores[row, a:b] = -np.inf
+    rounding = 1e-13 * cmat.shape[1] * np.sqrt((cmat**2).sum(axis=1) * (pmat**2).sum(axis=1).max())
+    return np.maximum(np.partition(scores, len(skus) - n, axis=1)[:, len(skus) - n] - rounding, lowest)
+
+
+def _top_n_block(n: int, customer_chunk: int = 256, product_chunk: int = 8192, leading: tuple[np.ndarray, np.ndarray] | None = None):
     """Score pairs of a customer and a product block; keep each customer's best ``n``.
 
-    Memory is bounded by the chunk sizes, not by the catalogue.
+    With the ``leading`` products of the whole catalogue, those that cannot be
+    among a customer's best of all blocks are passed over.  Memory is bounded by
+    the chunk sizes, not by the catalogue.
     """
 
     def run(batches):
@@ -151,11 +171,15 @@ def _top_n_block(n: int, customer_chunk: int = 256, product_chunk: int = 8192):
                 longest = np.argsort(-(pmat**2).sum(axis=1), kind="stable")
                 by_sku = np.argsort(longest)
                 skus, pmat, column = skus[longest], pmat[longest], by_sku[column]
-                row, column = np.repeat(np.arange(len(cids)), np.asarray(n_bought, dtype=np.int64))[known], column[known]
+                n_bought = np.asarray(n_bought, dtype=np.int64)
+                ends = np.append(0, np.cumsum(n_bought))
+                row, column = np.repeat(np.arange(len(cids)), n_bought)[known], column[known]
                 for c0 in range(0, len(cids), customer_chunk):
                     own = slice(*np.searchsorted(row, [c0, c0 + customer_chunk]))
                     left_out = row[own] - c0, column[own]
-                    rows, rank, best, scores = _best_products(cmat[c0 : c0 + customer_chunk], skus, pmat, by_sku, min(n, len(skus)), product_chunk, left_out)
+                    some = slice(c0, c0 + customer_chunk)
+                    least = _least_wanted(cmat[some], bought[ends[c0] : ends[min(some.stop, len(cids))]], n_bought[some], n, leading)
+                    rows, rank, best, scores = _best_products(cmat[some], skus, pmat, by_sku, min(n, len(skus)), product_chunk, left_out, least)
                     yield pd.DataFrame(
                         {"customer_id": cids[c0 + rows], "rank": (rank + 1).astype(np.int32), "sku": best, "score": scores}
                     )
@@ -163,6 +187,14 @@ def _top_n_block(n: int, customer_chunk: int = 256, product_chunk: int = 8192):
     return run
 
 
+def _longest_factors(product_factors: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """(skus in order, factors) of the ``FIRST_PRODUCTS`` products with the longest factors."""
+    length = F.aggregate("features", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    finite = product_factors.select("sku", "features", length.alias("length")).filter(F.col("length") < float("inf"))
+    rows = sorted((r.sku, r.features) for r in finite.orderBy(F.desc("length"), "sku").limit(FIRST_PRODUCTS).collect())
+    return np.array([sku for sku, _ in rows], np.int64), np.array([x for _, x in rows], np.float64)
+
+
 def top_n_products(
     customer_factors: DataFrame,
     product_factors: DataFrame,
@@ -180,6 +212,7 @@ def top_n_products(
     catalogues) and customers into blocks of ``block``, or of a product block's
     size if that is more.  Each pair of blocks is one task of bounded work that
     emits ``n`` rows per customer; several product blocks are merged per customer.
+    Then a block emits only what may be among the best of the whole catalogue.
     """
     n_cust = customer_factors.count()
     n_prod = product_factors.count()
@@ -218,7 +251,8 @@ def top_n_products(
     # The task code needs only NumPy and pandas; ship it by value so
     # executors need no copy of this package.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    cands = block_pairs.mapInPandas(_top_n_block(n), "customer_id bigint, rank int, sku bigint, score double")
+    score = _top_n_block(n, leading=_longest_factors(product_factors)) if pb > 1 else _top_n_block(n)
+    cands = block_pairs.mapInPandas(score, "customer_id bigint, rank int, sku bigint, score double")
     if pb == 1:
         # One product block: each customer's rows come from one task, already ranked.
         return cands

@@ -49,6 +49,28 @@ def test_products_that_cannot_be_among_the_best_are_passed_over(monkeypatch):
     assert len(chunks) < 30  # of 60
 
 
+def test_blocks_emit_little_beyond_the_best_of_the_whole_catalogue(spark, monkeypatch):
+    monkeypatch.setattr(factors, "FIRST_PRODUCTS", 200)
+    rng = np.random.default_rng(6)
+    skus = rng.permutation(4000)
+    x, y = rng.normal(size=(30, 4)), rng.normal(size=(4000, 4)) / (1 + skus[:, None] % 97)
+    x[7] = 0  # all products tie at 0
+    length = (y**2).sum(axis=1)
+    bought = [set(skus[np.argsort(-length)[: 6 * c]].tolist()) for c in range(30)]  # up to 174 of the 200 leading products
+    catalogue = spark.createDataFrame([(int(s), v.tolist()) for s, v in zip(skus, y)] + [(9999, [float("nan")] * 4)], "sku bigint, features array<double>")
+    leading = factors._longest_factors(catalogue)
+    assert set(leading[0].tolist()) == set(skus[np.argsort(-length)[:200]].tolist())
+    customers = {"cids": [np.arange(30)], "cflat": [x.ravel()], "bought": [np.array([p for b in bought for p in b])], "n_bought": [np.array([len(b) for b in bought])]}
+    blocks = [pd.DataFrame(customers | {"skus": [skus[b::8]], "pflat": [y[b::8].ravel()]}) for b in range(8)]
+    found = pd.concat(factors._top_n_block(10, customer_chunk=7, leading=leading)(blocks))
+    scores = sum(x[:, d, None] * y[:, d] for d in range(4))
+    for c in range(30):
+        want = sorted((-scores[c, i], p) for i, p in enumerate(skus.tolist()) if p not in bought[c])[:10]
+        got = found[found.customer_id == c]
+        assert sorted(zip(-got.score, got.sku))[:10] == want
+    assert len(found) < 30 * 10 * 8 / 2
+
+
 def test_settings_are_chosen_by_held_out_purchases(spark, sf0001):
     where = run_dir(spark, "tuning")
     rows = training.tune_recommender(spark, sf0001, where).collect()
